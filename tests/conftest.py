@@ -8,21 +8,14 @@ import pytest
 from tests.support.results import AS_IF_LARGE, settings
 from tests.support.rough import write_rough_folder
 from tests.support.tables import write_folder
-from tillhouse.session import build_session
+from tillhouse.session import local_session
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.scratch import SHARED_FOLDER_SETTING
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    local = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.maxMetadataStringLength": "5000",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("tillhouse tests", local)
+    session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.sql.maxMetadataStringLength": "5000"})
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
         session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))

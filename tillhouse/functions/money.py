@@ -63,19 +63,27 @@ def _price_terms() -> tuple[Column, Column, Column, Column]:
     return price, qty, net, net + tax
 
 
-def net_base_sales() -> Column:
-    """What a sales line would have brought at its base price, net of the tax rate that the line implies.
-
-    That is ``price * qty * net / gross``, rounded half away from zero to four places; null where it is
-    undefined or too large. A plain decimal division would be rounded twice and the full product can need 54
-    digits, so the value is found by long division, cut off after eight places and then rounded once.
-    """
+def _net_base_sales_by_long_division() -> Column:
+    """The product can need 54 digits, so it is divided in two steps and cut off after eight places."""
     price, qty, net, gross = _price_terms()
     remainder = (price * qty) % gross
     quotient = F.try_divide(price * qty - remainder, gross).try_cast("decimal(24,0)")
     cut_off = F.try_add(F.try_multiply(quotient, net), F.call_function("div", remainder * net, gross))
-    value = cut_off.try_cast("decimal(24,0)") * F.lit(Decimal("0.00000001"))
-    return F.when((F.col("netsales") != 0) & (F.col("tax") != -F.col("netsales")), value.try_cast(BOOKED))
+    return cut_off.try_cast("decimal(24,0)") * F.lit(Decimal("0.00000001"))
+
+
+def net_base_sales() -> Column:
+    """What a sales line would have brought at its base price, net of the tax rate that the line implies.
+
+    That is ``price * qty * net / (net + tax)``, rounded once, half away from zero, to four places; null where
+    it is undefined or too large. Spark's decimal division would round twice. A double settles nearly all lines,
+    and those that it cannot settle, the huge ones and those close to a tie, are divided in whole numbers.
+    """
+    net = F.nullif("netsales", F.lit(0))
+    units = ratio(net, net + F.col("tax")) * F.col("ltbasesalesprice") * F.col("qty") * _UNITS_PER_ONE
+    is_beyond_doubt = (F.abs(units) < 1e12) & (F.abs(units - F.rint(units)) < 0.49)
+    rounded = F.rint(units).cast("bigint") * F.lit(Decimal("0.0001"))
+    return F.when(is_beyond_doubt, rounded).when(units.isNotNull(), _net_base_sales_by_long_division()).try_cast(BOOKED)
 
 
 def unit_discount() -> Column:

@@ -25,12 +25,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > min_rows)
-    largest = sizes.orderBy(F.desc("count")).take(MAX_LISTED)
-    if not largest:
-        return []
-    fair_share = rows.count() / shuffle_partitions(spark)
-    return [key for key, size in largest if size > fair_share]
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    # Two rows have no key: the sum of all small keys, and the grand total, which sorts first.
+    summary = sizes.rollup(F.when(F.col("count") > min_rows, F.col("key"))).agg(F.sum("count").alias("size"))
+    largest = summary.orderBy(F.desc("size")).take(MAX_LISTED + 2)
+    fair_share = largest[0]["size"] / shuffle_partitions(spark) if largest else 0
+    return [key for key, size in largest if key is not None and size > fair_share][:MAX_LISTED]
 
 
 def is_listed(keys: Sequence[str], hashes: Sequence[int]) -> Column:

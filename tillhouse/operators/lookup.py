@@ -32,18 +32,14 @@ def lookup(
     * otherwise every row is kept and the hot keys are salted. They are counted on ``rows``, or on ``sized_by``
       if that has the same keys and is cheaper to compute.
     """
-    on = list(on)
-    added = [name for name in dimension.columns if name not in on]
-    kept = [name for name in rows.columns if name not in added]
-    rows = rows.drop(*added)
+    rows = rows.drop(*(name for name in dimension.columns if name not in on))
     if _fits(dimension, max_bytes):
-        joined = rows.join(F.broadcast(dimension), on, "left")
-    elif sums:
-        grain = [name for name in kept if name not in sums]
-        joined = rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums)).join(dimension, on, "left")
-    else:
-        joined = _salted_join(rows, dimension, on, hot_keys(rows if sized_by is None else sized_by, on))
-    return joined.select(*kept, *added)
+        return _left_join(rows, F.broadcast(dimension), on)
+    if sums:
+        grain = [name for name in rows.columns if name not in sums]
+        return _left_join(rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums)), dimension, on)
+    hot = hot_keys(rows if sized_by is None else sized_by, on)
+    return _salted_join(rows, dimension, on, hot) if hot else _left_join(rows, dimension, on)
 
 
 def _fits(dimension: DataFrame, max_bytes: int | None) -> bool:
@@ -53,15 +49,20 @@ def _fits(dimension: DataFrame, max_bytes: int | None) -> bool:
     return dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], hot: Sequence[int]) -> DataFrame:
+def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Unlike a join by column names, this leaves the rows' columns in their order."""
+    theirs = {name: f"_dimension_{name}" for name in on}
+    matches = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    return rows.join(dimension.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
     """Spread the rows of hot keys over all tasks, and repeat only those keys' dimension rows to meet them.
 
     The salt is the row's input partition. It separates even identical copies, and unlike a random number it
     comes out the same when a lost task is run again.
     """
-    if not hot:
-        return rows.join(dimension, on, "left")
     salts = F.when(is_listed(on, hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(dimension, [*on, _SALT], "left")
+    return _left_join(rows, dimension, [*on, _SALT]).drop(_SALT)

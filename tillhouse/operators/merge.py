@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, gathered
 
 # Tables without a date are partitioned into hash buckets. The count is part of their layout and must not change.
 BUCKET = "bucket"
@@ -53,4 +53,4 @@ def upsert(
     """
     touched = partitions_of(changes, table) if partitions is None else partitions
     rows = table.read(touched).unionByName(changes) if table.exists else changes
-    table.replace_partitions(combine(rows), touched, **progress)
+    table.replace_partitions(gathered(combine(rows), table.partition_by), touched, **progress)

@@ -51,7 +51,7 @@ def build_fiscal_calendar(
     ``fiscalmonthposition`` counts months from that of ``as_of``; ``isweekend2`` marks Friday to Sunday.
     """
     table = StoredTable(spark, target or scratch_path(spark, "fiscal_calendar"))
-    days = table.replace(_days(Warehouse(spark, folder), as_of))
+    days = table.replace(_days(Warehouse(spark, folder), as_of)).read()
     publish(_months(days), view)
     return days
 

@@ -1,6 +1,7 @@
 """Keeping a sales table current from daily deliveries, which hold late and repeated lines."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,60 +11,77 @@ from tillhouse.functions.fiscal import MONTH_KEY, month_key, on_days
 from tillhouse.functions.money import totals, usd_totals
 from tillhouse.operators.merge import unseen_records
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, gathered
 from tillhouse.sources.warehouse import Warehouse
 
 
+class Delivery(NamedTuple):
+    """The sales lines that arrived on a range of days. A bound of None leaves that end open."""
+
+    number: int
+    first_arrival: date | None
+    last_arrival: date | None
+
+    def __str__(self) -> str:
+        return f"{self.number}: {self.first_arrival or ''}..{self.last_arrival or ''}"
+
+
+def completed_deliveries(table: StoredTable) -> list[str]:
+    """The deliveries that have been merged into the table in full, oldest first."""
+    return table.progress.get("deliveries", [])
+
+
+def _merge(wh: Warehouse, table: StoredTable, delivery: Delivery) -> None:
+    """Records never change, so a merge only inserts. The delivery is recorded in the same commit as its lines."""
+    arrived = wh.sales.where(on_days(delivery.first_arrival, delivery.last_arrival, column="sinkcreatedon"))
+    lines = (
+        unseen_records(arrived.withColumn(MONTH_KEY, month_key("trans_day")), table)
+        .transform(gathered, MONTH_KEY)
+        .transform(wh.with_usd, sales_usd="netsales")
+        .withColumn("delivery", F.lit(delivery.number))
+    )
+    table.append(lines, deliveries=list(dict.fromkeys([*completed_deliveries(table), str(delivery)])))
+
+
 def merge_delivery(
     spark: SparkSession,
     folder: str,
     *,
     target: str,
-    delivery: int,
+    number: int,
     first_arrival: date | None = None,
     last_arrival: date | None = None,
 ) -> DataFrame:
     """Merge the sales lines that arrived on some days into a stored table, and return the lines that were new.
 
-    Records never change, so the merge only inserts: each ``recid`` is stored once, under its own sales month,
-    and no stored row is rewritten. The delivery is recorded as complete in the same commit as its lines.
+    Each ``recid`` is stored once, under its own sales month however late it came. No stored row is rewritten.
     """
-    wh = Warehouse(spark, folder)
     table = StoredTable(spark, target, MONTH_KEY)
-    arrived = wh.sales.where(on_days(first_arrival, last_arrival, column="sinkcreatedon"))
-    lines = arrived.withColumns({MONTH_KEY: month_key("trans_day"), "delivery": F.lit(delivery)})
-    complete = sorted({*table.progress.get("deliveries", []), delivery})
-    table.append(wh.with_usd(unseen_records(lines, table), sales_usd="netsales"), deliveries=complete)
+    _merge(Warehouse(spark, folder), table, Delivery(number, first_arrival, last_arrival))
     return table.read(after_version=table.version - 1)
 
 
-def completed_deliveries(spark: SparkSession, target: str) -> list[int]:
-    """The numbers of the deliveries that have been merged in full."""
-    return StoredTable(spark, target).progress.get("deliveries", [])
-
-
 def transaction_fact_daily_merge(
     spark: SparkSession, folder: str, *, target: str | None = None, as_of: date = REPORTING_DAY
 ) -> DataFrame:
     """Bring a stored sales table up to date delivery by delivery, and return its totals per day and company.
 
     The deliveries are (1) the backlog, (2) the day before ``as_of``, (3) that day itself and (4) all later
-    arrivals. The reporting day is swept once more at the end, for lines of it that landed meanwhile.
+    arrivals; a restart skips those that are complete. The reporting day is swept once more at the end, for
+    lines of it that were stored late.
     """
-    target = target or scratch_path(spark, "merged_sales")
+    wh = Warehouse(spark, folder)
+    table = StoredTable(spark, target or scratch_path(spark, "merged_sales"), MONTH_KEY)
     day = timedelta(days=1)
-    arrivals = {1: (None, as_of - 2 * day), 2: (as_of - day, as_of - day), 3: (as_of, as_of), 4: (as_of + day, None)}
-    for delivery in (1, 2, 3, 4, 3):
-        first, last = arrivals[delivery]
-        merge_delivery(spark, folder, target=target, delivery=delivery, first_arrival=first, last_arrival=last)
-    return (
-        StoredTable(spark, target)
-        .read()
-        .groupBy("trans_day", "company")
-        .agg(
-            F.count("*").alias("line_count"),
-            *totals("qty"),
-            *usd_totals("sales_usd"),
-            F.max("delivery").alias("last_delivery"),
-        )
+    reporting_day = Delivery(3, as_of, as_of)
+    earlier = [Delivery(1, None, as_of - 2 * day), Delivery(2, as_of - day, as_of - day)]
+    for delivery in (*earlier, reporting_day, Delivery(4, as_of + day, None)):
+        if str(delivery) not in completed_deliveries(table):
+            _merge(wh, table, delivery)
+    _merge(Warehouse(spark, folder), table, reporting_day)
+    return table.read().groupBy("trans_day", "company").agg(
+        F.count("*").alias("line_count"),
+        *totals("qty"),
+        *usd_totals("sales_usd"),
+        F.max("delivery").alias("last_delivery"),
     )

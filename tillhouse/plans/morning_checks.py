@@ -32,7 +32,7 @@ def daily_validation_run(
     @inheritable_thread_target(spark)
     def run(name: str) -> DataFrame:
         result = CHECKS[name](spark, folder, as_of=as_of)
-        return publish(StoredTable(spark, f"{target}/{name}").replace(result), name)
+        return publish(StoredTable(spark, f"{target}/{name}").replace(result).read(), name)
 
     with ThreadPoolExecutor(len(CHECKS)) as pool:
         results = dict(zip(CHECKS, pool.map(run, CHECKS)))

@@ -12,22 +12,25 @@ from tillhouse.functions.periods import month_keys
 from tillhouse.operators.grouping import once_per_record
 from tillhouse.operators.like_for_like import NOT_COMPARED, compared_days, with_like_for_like
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, gathered
 from tillhouse.sources.warehouse import Warehouse
 
 
-def load_sales_table(spark: SparkSession, folder: str, *, target: str) -> DataFrame:
-    """Store all raw sales lines by fiscal month, with an empty like-for-like flag, in place of earlier content."""
-    lines = Warehouse(spark, folder).sales.withColumns({MONTH_KEY: month_key("trans_day"), "islfl": F.lit(NOT_COMPARED)})
-    return StoredTable(spark, target, MONTH_KEY).replace(lines)
+def _raw_lines(wh: Warehouse) -> DataFrame:
+    return gathered(wh.sales.withColumns({MONTH_KEY: month_key("trans_day"), "islfl": F.lit(NOT_COMPARED)}), MONTH_KEY)
 
 
 def _open(wh: Warehouse, target: str | None) -> StoredTable:
     """The stored sales table, loaded first if it is not there yet."""
-    target = target or scratch_path(wh.spark, "sales")
-    if not StoredTable(wh.spark, target).exists:
-        load_sales_table(wh.spark, wh.folder, target=target)
-    return StoredTable(wh.spark, target, MONTH_KEY)
+    table = StoredTable(wh.spark, target or scratch_path(wh.spark, "sales"), MONTH_KEY)
+    if not table.exists:
+        table.replace(_raw_lines(wh))
+    return table
+
+
+def load_sales_table(spark: SparkSession, folder: str, *, target: str) -> DataFrame:
+    """Store all raw sales lines by fiscal month, with an empty like-for-like flag, in place of earlier content."""
+    return StoredTable(spark, target, MONTH_KEY).replace(_raw_lines(Warehouse(spark, folder))).read()
 
 
 def flag_like_for_like(
@@ -59,7 +62,7 @@ def refresh_sales_store_attributes(spark: SparkSession, folder: str, *, target:
     wh = Warehouse(spark, folder)
     table = _open(wh, target)
     refreshed = wh.with_store(table.read(), "storename", F.col("shortname").alias("storeshortname"), "storetype")
-    return table.replace(refreshed).select("recid", "locationkey", "storename", "storeshortname", "storetype")
+    return table.replace(refreshed).read().select("recid", "locationkey", "storename", "storeshortname", "storetype")
 
 
 def net_base_sales_backfill(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
@@ -75,4 +78,4 @@ def net_base_sales_backfill(spark: SparkSession, folder: str, *, target: str | N
         .withColumn("origvspsales_usd", (F.col("origvspsales") * F.col("rate")).try_cast(BOOKED))
         .drop("rate")
     )
-    return table.replace(filled).select("recid", "origvspsales", "origvspsales_usd")
+    return table.replace(filled).read().select("recid", "origvspsales", "origvspsales_usd")

@@ -66,7 +66,7 @@ def _undated_outside(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _replace_periods(table: StoredTable, rows: DataFrame, delivered: DataFrame, partitions: set[int]) -> None:
     """Put the rows in place of all that the table holds for the periods of the delivered lines."""
-    if UNDATED in partitions & table.partitions:
+    if UNDATED in partitions & table.partitions():
         rows = rows.unionByName(_undated_outside(table.read([UNDATED]), delivered))
     table.replace_partitions(rows, partitions)
 
@@ -78,6 +78,12 @@ def store_final_lines(lines: DataFrame, history: str) -> None:
     _replace_periods(table, rows, rows, partitions_of(rows, table))
 
 
+def load_stock_history(spark: SparkSession, folder: str, *, history: str) -> DataFrame:
+    """Load all periods of the monthly feed into the history, in place of what it holds for them, and return it."""
+    store_final_lines(Warehouse(spark, folder).monthly_stock, history)
+    return StoredTable(spark, history).read()
+
+
 def _describe(stock: DataFrame, wh: Warehouse) -> DataFrame:
     """Give current stock the store and product attributes and the item group labels that the history shows."""
     storename = unless_blank(F.col("storename"), F.col("warehousename")).alias("storename")
@@ -99,11 +105,11 @@ def take_snapshot(
     period is replaced, and a period that is already final stays as it is. Returns the provisional rows.
     """
     wh = Warehouse(spark, folder)
-    stock = StoredTable(spark, backup).replace(wh.current_stock)
+    stock = StoredTable(spark, backup).replace(wh.current_stock).read()
     table = StoredTable(spark, history, PERIOD_KEY)
     lines = _with_period_key(stock)
     partitions = partitions_of(lines, table)
-    if partitions & table.partitions:
+    if partitions & table.partitions():
         final = table.read(partitions).where(~F.col("is_provisional"))
         partitions -= partitions_of(final, table) - {UNDATED}
         dated = lines.where(F.col(PERIOD_KEY).isin(*partitions - {UNDATED}))

@@ -14,7 +14,7 @@ from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
 def load_stock_table(spark: SparkSession, folder: str, *, target: str) -> DataFrame:
     """Store the current stock feed in place of the previous day's."""
-    return StoredTable(spark, target).replace(Warehouse(spark, folder).current_stock)
+    return StoredTable(spark, target).replace(Warehouse(spark, folder).current_stock).read()
 
 
 def _open(wh: Warehouse, target: str | None) -> StoredTable:
@@ -42,7 +42,7 @@ def refresh_stock_attributes(spark: SparkSession, folder: str, *, target: str |
         .withColumn("changed", audited != F.col("before"))
     )
     columns = dict.fromkeys([*table.read().columns, "storeshortname", "changed"])
-    stored = table.replace(refreshed.select(*columns))
+    stored = table.replace(refreshed.select(*columns)).read()
     return stored.select("lineid", "storeshortname", "storetype", "popgradeno", "changed")
 
 
@@ -56,5 +56,5 @@ def rtv_stock_labels(
     wh = Warehouse(spark, folder)
     table = _open(wh, target)
     stock = table.read()
-    stored = table.replace(with_rtv_label(stock, wh, graded_recommendations(wh, stock, as_of), as_of))
+    stored = table.replace(with_rtv_label(stock, wh, graded_recommendations(wh, stock, as_of), as_of)).read()
     return stored.where(F.col("rtv_label").isNotNull()).select("lineid", *PRODUCT, "lrd", "recommendation", "rtv_label")

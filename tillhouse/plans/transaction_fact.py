@@ -13,7 +13,7 @@ from tillhouse.functions.periods import Period
 from tillhouse.operators.like_for_like import with_like_for_like
 from tillhouse.sources.schemas import conform
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, gathered
 from tillhouse.sources.warehouse import HIERARCHY, Warehouse
 
 FACT_SCHEMA = """
@@ -47,7 +47,7 @@ _IN_USD = {
 
 
 def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFrame | None = None) -> DataFrame:
-    """Turn sales lines, as ``Warehouse.sales`` gives them, into as many rows of ``FACT_SCHEMA``."""
+    """Turn sales lines, as ``Warehouse.sales`` gives them, into as many rows of ``FACT_SCHEMA``, ready to store."""
     product = [
         "productid",
         *HIERARCHY,
@@ -61,7 +61,6 @@ def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFra
         "finyear": fiscal_year("trans_day"),
         "finmonth": F.monthname("trans_day"),
         "fiscalweek": fiscal_week("trans_day"),
-        MONTH_KEY: month_key("trans_day"),
         "country": country(F.col("company")),
         "dept2": division(F.col("department")),
         "margin": margin(),
@@ -70,6 +69,8 @@ def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFra
     }
     rows = (
         wh.with_product(lines, *product, sized_by=sized_by)
+        .withColumn(MONTH_KEY, month_key("trans_day"))
+        .transform(gathered, MONTH_KEY)
         .transform(wh.with_store, *store)
         .transform(wh.with_rate)
         .transform(with_like_for_like, wh.table("dimlfl"), as_of)
@@ -99,12 +100,9 @@ def build_transaction_fact(
     rebuilt = on_days(first_day, last_day)
     rows = enrich_sales(wh.sales.where(rebuilt), wh, as_of)
     if table.exists and (first_day or last_day):
-        months = {
-            key
-            for key in table.partitions
-            if (first_day is None or key >= Period.of(first_day).key)
-            and (last_day is None or key <= Period.of(last_day).key)
-        }
+        first_month = Period.of(first_day).key if first_day else 0
+        last_month = Period.of(last_day or date.max).key
+        months = {key for key in table.partitions() if first_month <= key <= last_month}
         table.replace_partitions(table.read(months).where(~rebuilt).unionByName(rows), months)
     else:
         table.replace(rows)

@@ -60,7 +60,7 @@ def fifo_categories(spark: SparkSession, folder: str, *, target: str | None = No
     items = categorised_products(Warehouse(spark, folder)).select(
         *ITEM, *HIERARCHY, "brand", F.col("productlifecyclestateid").alias("popgradeid"), "category"
     )
-    return StoredTable(spark, target or scratch_path(spark, "fifo_categories")).replace(items.distinct())
+    return StoredTable(spark, target or scratch_path(spark, "fifo_categories")).replace(items.distinct()).read()
 
 
 def _provision_rate(percentages: Mapping[str, Sequence[int | Decimal]]) -> Column:

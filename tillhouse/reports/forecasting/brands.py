@@ -128,7 +128,7 @@ def brand_sales_forecast(
     repeating last year and of forecasting nothing are logged.
     """
     table = StoredTable(spark, target or scratch_path(spark, "brand_forecast"))
-    stored = table.replace(_backtest(Warehouse(spark, folder), cutoff, days))
+    stored = table.replace(_backtest(Warehouse(spark, folder), cutoff, days)).read()
     for score in _errors(stored).collect():
         log.info("Held-out brand sales error: %s", score.asDict())
     return stored.drop("last_year_usd")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.fiscal import fiscal_month, fiscal_year
 from tillhouse.functions.money import or_zero, totals, usd_totals
 from tillhouse.operators.grouping import stack
+from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -35,10 +36,10 @@ def period_first_last(spark: SparkSession, folder: str) -> DataFrame:
 def company_year_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Show lines and net sales for every company with stores in every fiscal year, also where there were none."""
     wh = Warehouse(spark, folder)
-    cells = _daily_sales(wh).groupBy("company", "finyear").agg(F.sum("line_count").alias("lines"), *totals("netsales"))
-    years = wh.sales.select("trans_day").distinct().select(fiscal_year("trans_day").alias("finyear"))
+    by_year = _daily_sales(wh).groupBy("company", "finyear")
+    cells = checkpoint(by_year.agg(F.sum("line_count").alias("lines"), *totals("netsales")))
     # Both axes are short lists: the store table bounds the companies, and the calendar the years.
-    axes = stack(wh.stores.select("company"), years).agg(
+    axes = stack(wh.stores.select("company"), cells.select("finyear")).agg(
         F.collect_set("company").alias("companies"), F.collect_set("finyear").alias("years")
     )
     return (

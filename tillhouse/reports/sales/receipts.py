@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fiscal import fiscal_year
 from tillhouse.functions.money import margin, ratio, totals
-from tillhouse.operators.grouping import at_grains, once_per_record
+from tillhouse.operators.grouping import at_grains
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
 # Sketches have 2**14 buckets, for a standard error of 0.8%.
@@ -20,12 +20,18 @@ def store_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count receipts and known customers per store and day exactly, with units and USD per receipt."""
     wh = Warehouse(spark, folder)
     keys = ["trans_day", "company", "locationkey"]
+    # One shuffle finds the distinct receipts, customers and records together.
+    distinct = {
+        "receipt": [*keys, "transactionid"],
+        "customer": [*keys, "custaccount"],
+        "record": [*keys, "recid", "qty", "netsales"],
+    }
     return (
-        once_per_record(wh.sales, *keys, "transactionid", "custaccount", "qty", "netsales")
+        at_grains(wh.sales, distinct)
         .groupBy(*keys)
         .agg(
-            F.count_distinct("transactionid").alias("receipts"),
-            F.count_distinct("custaccount").alias("customers"),
+            F.count("transactionid").alias("receipts"),
+            F.count("custaccount").alias("customers"),
             *totals("netsales", units="qty"),
         )
         .transform(wh.with_usd, sales_usd="netsales")

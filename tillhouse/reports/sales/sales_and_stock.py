@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.classes import sales_level, stock_level
-from tillhouse.functions.fiscal import fiscal_week, fiscal_year, on_days
+from tillhouse.functions.fiscal import fiscal_week, fiscal_year, fiscal_year_start, on_days
 from tillhouse.functions.money import totals, usd_totals
 from tillhouse.functions.periods import shift_months, year_start
 from tillhouse.operators.grouping import stack
@@ -26,10 +26,13 @@ _STOCK_MEASURES = {
 }
 
 
-def _sales_and_stock(wh: Warehouse, as_of: date, past_years: int) -> DataFrame:
+def _recent_sales(wh: Warehouse, as_of: date, past_years: int) -> DataFrame:
+    return wh.sales.where(on_days(shift_months(year_start(as_of), -12 * past_years)))
+
+
+def _with_stock(lines: DataFrame, wh: Warehouse, as_of: date) -> DataFrame:
     sales = (
-        wh.sales.where(on_days(shift_months(year_start(as_of), -12 * past_years)))
-        .withColumnRenamed("primaryvendorid", "supplier")
+        lines.withColumnRenamed("primaryvendorid", "supplier")
         .transform(wh.with_store, "warehouseid")
         .select(*_GRAIN, "qty", "tax", *profit_measures())
         .groupBy(*_GRAIN)
@@ -67,7 +70,8 @@ def sales_stock_union(
     Sales cover this fiscal year and ``past_years`` before it; stock is dated ``as_of``. The published view also
     has fiscal month and week, store and product attributes and all measures in local currency.
     """
-    rows = publish(_sales_and_stock(Warehouse(spark, folder), as_of, past_years), view)
+    wh = Warehouse(spark, folder)
+    rows = publish(_with_stock(_recent_sales(wh, as_of, past_years), wh, as_of), view)
     described = ["kind", *_GRAIN, "sales_level", "finyear", "department", "vendorgroup"]
     return rows.select(*described, "qty_sold", "netsales", *PROFIT_USD, "oh_qty", "oh_usd", "prov_usd")
 
@@ -76,6 +80,8 @@ def sales_stock_totals(
     spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY, past_years: int = 2
 ) -> DataFrame:
     """Total the stacked sales and stock by fiscal year, company, level and vendor group, to prove the stack."""
-    rows = _sales_and_stock(Warehouse(spark, folder), as_of, past_years)
-    by_group = rows.groupBy("finyear", "company", "sales_level", "vendorgroup")
+    wh = Warehouse(spark, folder)
+    # Days do not matter here, so the stack is built with one day per year and shuffles far fewer rows.
+    lines = _recent_sales(wh, as_of, past_years).withColumn("trans_day", fiscal_year_start("trans_day"))
+    by_group = _with_stock(lines, wh, as_of).groupBy("finyear", "company", "sales_level", "vendorgroup")
     return by_group.agg(*usd_totals(*PROFIT_USD), *totals("oh_usd", "prov_usd"))

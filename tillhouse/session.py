@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs. Results never depend on them, only speed does."""
+"""Spark sessions with the settings that suit these jobs. Results never depend on them, only speed does."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing folders is quicker than starting a job to do so, and even small shuffles gain from all cores.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on this machine alone, by default on all of its cores."""
+    cores = cores or os.cpu_count()
+    machine = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_SETTINGS, **machine, **(settings or {})})

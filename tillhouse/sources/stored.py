@@ -10,13 +10,22 @@ table. Readers see the old table or the new one, never a mix. Nothing is ever de
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together before a write, so that it makes a few large files, not many small ones.
+
+    Spark splits a large partition over several tasks.
+    """
+    return rows.hint("rebalance", partition_by)
+
+
 class StoredTable:
     """A table at ``path``, optionally partitioned by a whole-number column that is never null.
 
@@ -44,16 +53,16 @@ class StoredTable:
     def partition_by(self) -> str | None:
         return self._manifest["partition_by"]
 
-    @property
-    def partitions(self) -> set[int]:
-        """The partition values that hold rows."""
-        return {folder["partition"] for folder in self._manifest["folders"]}
-
     @property
     def progress(self) -> Mapping[str, Any]:
         """What jobs have recorded about their loads, committed together with the rows."""
         return self._manifest["progress"]
 
+    def partitions(self, min_writes: int = 1) -> set[int]:
+        """The partition values that hold rows, or only those that hold the rows of several writes."""
+        writes = Counter(folder["partition"] for folder in self._manifest["folders"])
+        return {value for value, count in writes.items() if count >= min_writes}
+
     def read(self, partitions: Collection[int] | None = None, *, after_version: int = 0) -> DataFrame:
         """The table's rows, or only those of some partitions or those written after some version."""
         if not self.exists:
@@ -73,10 +82,10 @@ class StoredTable:
         """Add the rows."""
         self._commit(rows, self._manifest["folders"], {**self.progress, **progress})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows and return them as stored. They may derive from the table and have other columns."""
+    def replace(self, rows: DataFrame) -> Self:
+        """Replace all rows. The new ones may derive from the table itself, and may have other columns."""
         self._commit(rows, [], self.progress)
-        return self.read()
+        return self
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], **progress: Any) -> None:
         """Put the rows in place of the named partitions. The files of other partitions are not touched."""

@@ -21,8 +21,12 @@ HIERARCHY = ["department", "subdepartment", "class_name", "subclass"]
 
 
 def with_company_and_day(movements: DataFrame) -> DataFrame:
-    """Add the upper-cased ``company`` and ``trans_day`` to raw sales or ledger rows."""
-    return movements.withColumns({"company": F.upper("companyid"), "trans_day": F.col("transdate").cast("date")})
+    """Add the upper-cased ``company`` and ``trans_day`` to raw sales or ledger rows.
+
+    A table that is partitioned by ``trans_day`` keeps that column, so that filters on days skip whole folders.
+    """
+    day = F.col("trans_day" if "trans_day" in movements.columns else "transdate")
+    return movements.withColumns({"trans_day": day.cast("date"), "company": F.upper("companyid")})
 
 
 def with_stock_codes(lines: DataFrame) -> DataFrame:

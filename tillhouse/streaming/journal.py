@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
 from tillhouse.operators.merge import unseen_records, upsert
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import StoredTable, gathered
 
 
 class JournalledTable:
@@ -22,8 +23,10 @@ class JournalledTable:
 
     def admit(self, records: DataFrame) -> DataFrame:
         """Add the new ones of the records to the journal, and return all that the table does not reflect yet."""
-        self.journal.append(unseen_records(records.withColumn(MONTH_KEY, month_key("trans_day")), self.journal))
-        return self.journal.read(after_version=self.table.progress.get("journal_version", 0))
+        new = unseen_records(records.withColumn(MONTH_KEY, month_key("trans_day")), self.journal)
+        self.journal.append(gathered(new, MONTH_KEY).withColumn("admitted_in", F.lit(self.journal.version + 1)))
+        reflected = self.table.progress.get("journal_version", 0)
+        return self.journal.read(after_version=reflected).where(F.col("admitted_in") > reflected)
 
     def apply(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: set[int] | None = None

@@ -24,11 +24,10 @@ def follow_transaction_fact(
     spark: SparkSession, landing: Landing, *, folder: str, target: str, as_of: date = REPORTING_DAY
 ) -> StreamingQuery:
     """Enrich arriving sales lines from the dimensions in ``folder``, and append each record to the fact once."""
-    wh = Warehouse(spark, folder)
     fact = StoredTable(spark, target, MONTH_KEY)
 
     def append(batch: DataFrame) -> None:
-        fact.append(enrich_sales(unseen_records(batch, fact), wh, as_of, sized_by=batch))
+        fact.append(enrich_sales(unseen_records(batch, fact), Warehouse(spark, folder), as_of, sized_by=batch))
 
     lines = with_company_and_day(landing.read(spark, "factsales")).withColumn(MONTH_KEY, month_key("trans_day"))
     return landing.start(lines, target, append)
@@ -36,18 +35,17 @@ def follow_transaction_fact(
 
 def follow_store_sales(spark: SparkSession, landing: Landing, *, folder: str, target: str) -> StreamingQuery:
     """Keep lines, late lines, units and USD sales per store and day current; a late line counts on its own day."""
-    wh = Warehouse(spark, folder)
-    days = JournalledTable(spark, target, MONTH_KEY)
+    days = JournalledTable(spark, target, "year")
     keys = ["trans_day", "company", "locationkey"]
 
     def add_up(rows: DataFrame) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in ("line_count", "late_lines")]
-        return rows.groupBy(*keys, MONTH_KEY).agg(*counts, *totals("qty"), *usd_totals("sales_usd"))
+        return rows.groupBy(*keys, "year").agg(*counts, *totals("qty"), *usd_totals("sales_usd"))
 
     def update(batch: DataFrame) -> None:
-        additions = wh.with_rate(days.admit(batch)).select(
+        additions = Warehouse(spark, folder).with_rate(days.admit(batch)).select(
             *keys,
-            MONTH_KEY,
+            F.year("trans_day").alias("year"),
             F.lit(1).alias("line_count"),
             F.col("is_late").cast("int").alias("late_lines"),
             "qty",
@@ -62,4 +60,4 @@ def follow_store_sales(spark: SparkSession, landing: Landing, *, folder: str, ta
 
 def read_store_sales(spark: SparkSession, target: str) -> DataFrame:
     """The totals that :func:`follow_store_sales` has stored so far."""
-    return StoredTable(spark, target).read().drop(MONTH_KEY)
+    return StoredTable(spark, target).read().drop("year")
