@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.sql.maxMetadataStringLength": "5000"})
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

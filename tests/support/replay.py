@@ -36,9 +36,8 @@ def average_costs(folder: str, last_day: date) -> list[tuple]:
 def issue_costs(folder: str) -> list[tuple]:
     results = []
     for key, rows in ledgers(folder, transfers=False).items():
-        layers = deque(
-            [row["netqty"], Fraction(row["netcost"] or 0) / Fraction(row["netqty"])] for row in rows if row["netqty"] > 0
-        )
+        receipts = [row for row in rows if row["netqty"] > 0]
+        layers = deque([row["netqty"], Fraction(row["netcost"] or 0) / Fraction(row["netqty"])] for row in receipts)
         for issue in (row for row in rows if row["netqty"] < 0):
             covered, cost = 0, Fraction(0)
             while layers and covered < -issue["netqty"]:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 1), schema)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
@@ -42,6 +48,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def with_other_sales(folder: str, copy: Path, sales_sql: str) -> str:
+    """A copy of an input folder whose sales are what the statement selects from the original."""
+    connection = duck(folder)
+    for table in SCHEMAS:
+        rows = connection.sql(sales_sql if table == "factsales" else f"FROM {table}")
+        rows.write_parquet(f"{copy}/{table}.parquet")
+    return str(copy)
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is None, round(value, 5) if isinstance(value, float) else value) for value in row]

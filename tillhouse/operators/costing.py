@@ -91,8 +91,9 @@ def average_costs(movements: DataFrame, keys: Sequence[str], is_priced: Column)
     unit_cost = ratio("netcost", "netqty")
 
     def calculation(rows: DataFrame, running: Running) -> DataFrame:
-        replayed = running(rows.distinct(), _ORDER, F.sum, stock=F.col("netqty"), receipt_no=F.col("priced").cast("int"))
-        receipts = _pool_others(replayed, keys, F.col("priced"), "netcost", "stock", "receipt_no")
+        priced = F.col("priced")
+        replayed = running(rows.distinct(), _ORDER, F.sum, stock=F.col("netqty"), receipt_no=priced.cast("int"))
+        receipts = _pool_others(replayed, keys, priced, "netcost", "stock", "receipt_no")
         backwards = [F.desc(name) for name in _ORDER]
         weighed = running(receipts, backwards, F.sum, log_sum=log_left, replacements=replaces.cast("int"))
         is_in_force = F.col("replacements") == replaces.cast("int")

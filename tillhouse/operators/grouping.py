@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
+
 
 def once_per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``recid`` and the given columns, without the identical copies in which some records arrive."""
@@ -48,8 +50,8 @@ def side_by_side(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
     Stacking and grouping does the work of a full outer join in one shuffle, and lets null keys meet.
     """
     rows = stack(*sides)
-    measures = [(name, kind) for name, kind in rows.dtypes if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in measures))
+    measures = [or_zero(F.sum(name)).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys]
+    return rows.groupBy(*keys).agg(*measures)
 
 
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys with no more rows than this setting says are never worth splitting.
@@ -12,24 +12,20 @@ DEFAULT_MIN_ROWS = 100_000
 MAX_LISTED = 1000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone hold more than one task's fair share of the rows, null keys included.
 
     This runs a count over the key columns. It lists the ``MAX_LISTED`` largest keys at most, and serves only
     to route rows, never to choose them.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
     # Two rows have no key: the sum of all small keys, and the grand total, which sorts first.
     summary = sizes.rollup(F.when(F.col("count") > min_rows, F.col("key"))).agg(F.sum("count").alias("size"))
     largest = summary.orderBy(F.desc("size")).take(MAX_LISTED + 2)
-    fair_share = largest[0]["size"] / shuffle_partitions(spark) if largest else 0
+    fair_share = largest[0]["size"] / tasks if largest else 0
     return [key for key, size in largest if key is not None and size > fair_share][:MAX_LISTED]
 
 

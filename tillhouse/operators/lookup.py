@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import hot_keys, is_listed, shuffle_partitions
+from tillhouse.operators.hot_keys import hot_keys, is_listed
 
 # Stores, rates, events and report runs do not grow with trade. They are broadcast up to this size.
 CODE_TABLE_BYTES = 32 * 1024 * 1024
 
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame,
@@ -29,8 +27,8 @@ def lookup(
 
     * if the caller only needs totals and names the measures in ``sums``, rows that agree in all other columns
       are added up first, which shrinks the hot key along with the shuffle;
-    * otherwise every row is kept and the hot keys are salted. They are counted on ``rows``, or on ``sized_by``
-      if that has the same keys and is cheaper to compute.
+    * otherwise the rows of hot keys are split off and joined without a shuffle. Keys are counted on ``rows``,
+      or on ``sized_by`` if that has the same keys and is cheaper to compute.
     """
     rows = rows.drop(*(name for name in dimension.columns if name not in on))
     if _fits(dimension, max_bytes):
@@ -39,7 +37,7 @@ def lookup(
         grain = [name for name in rows.columns if name not in sums]
         return _left_join(rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums)), dimension, on)
     hot = hot_keys(rows if sized_by is None else sized_by, on)
-    return _salted_join(rows, dimension, on, hot) if hot else _left_join(rows, dimension, on)
+    return _split_join(rows, dimension, on, hot) if hot else _left_join(rows, dimension, on)
 
 
 def _fits(dimension: DataFrame, max_bytes: int | None) -> bool:
@@ -56,13 +54,11 @@ def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Data
     return rows.join(dimension.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    """Spread the rows of hot keys over all tasks, and repeat only those keys' dimension rows to meet them.
+def _split_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Shuffle only the rows of ordinary keys. Those of hot keys stay where they are and meet a broadcast.
 
-    The salt is the row's input partition. It separates even identical copies, and unlike a random number it
-    comes out the same when a lost task is run again.
+    That broadcast has one row per hot key, so ``hot_keys.MAX_LISTED`` bounds it whatever the dimension's size.
     """
-    salts = F.when(is_listed(on, hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _left_join(rows, dimension, [*on, _SALT]).drop(_SALT)
+    is_hot = is_listed(on, hot)
+    ordinary = _left_join(rows.where(~is_hot), dimension, on)
+    return ordinary.unionByName(_left_join(rows.where(is_hot), F.broadcast(dimension.where(is_hot)), on))

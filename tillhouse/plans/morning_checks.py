@@ -14,8 +14,12 @@ from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.views import publish
 
 CHECKS = {
-    check.__name__: check
-    for check in (date_coverage, freshness_by_movement, daily_load_monitor, inventory_mom, statement_by_company, statement_batches)
+    "date_coverage": date_coverage,
+    "freshness_by_movement": freshness_by_movement,
+    "daily_load_monitor": daily_load_monitor,
+    "inventory_mom": inventory_mom,
+    "statement_by_company": statement_by_company,
+    "statement_batches": statement_batches,
 }
 
 

@@ -49,9 +49,8 @@ def _with_period_key(lines: DataFrame) -> DataFrame:
 
 def _history_rows(lines: DataFrame, is_provisional: bool) -> DataFrame:
     """Stock lines in the history's schema; attributes that the lines lack are null."""
-    rows = _with_period_key(lines).withColumns(
-        {"country": country(F.col("company")), "dept2": division(F.col("department")), "is_provisional": F.lit(is_provisional)}
-    )
+    classes = {"country": country(F.col("company")), "dept2": division(F.col("department"))}
+    rows = _with_period_key(lines).withColumns({**classes, "is_provisional": F.lit(is_provisional)})
     absent = [field for field in StructType.fromDDL(HISTORY_SCHEMA) if field.name not in rows.columns]
     return conform(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent}), HISTORY_SCHEMA)
 

@@ -38,9 +38,10 @@ HORIZON_DAYS = 61
 
 def _daily_sales(wh: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """Core ``sales`` in USD and their number of ``lines`` per store, brand and day."""
-    records = once_per_record(wh.sales.where(on_days(first_day, last_day)), *PRODUCT, "locationkey", "trans_day", "netsales")
     return (
-        records.drop("recid")
+        wh.sales.where(on_days(first_day, last_day))
+        .transform(once_per_record, *PRODUCT, "locationkey", "trans_day", "netsales")
+        .drop("recid")
         .withColumn("lines", F.lit(1))
         .transform(wh.with_sales_level, "brand", sums=["netsales", "lines"])
         .transform(wh.with_rate)

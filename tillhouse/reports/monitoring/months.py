@@ -15,7 +15,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def inventory_mom(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Show this fiscal year's month-end USD stock and provision of owned goods, and their change on the month before."""
+    """Show this fiscal year's month-end USD stock and provision of owned goods, and their monthly change."""
     lines = Warehouse(spark, folder).monthly_stock
     months = (
         lines.where((F.col("finyear") == Period.of(as_of).finyear) & is_owned_stock())
@@ -50,4 +50,5 @@ def statement_batches(spark: SparkSession, folder: str, *, as_of: date = REPORTI
     """List each company's statement batches with owned goods for the fiscal month of ``as_of``."""
     period = Period.of(as_of)
     lines = Warehouse(spark, folder).statement.where(in_period(period) & is_owned_goods())
-    return lines.select("finyear", "finmonth", F.lit(period.number).alias("fiscalmonthno"), "company", "refrecid").distinct()
+    month_no = F.lit(period.number).alias("fiscalmonthno")
+    return lines.select("finyear", "finmonth", month_no, "company", "refrecid").distinct()

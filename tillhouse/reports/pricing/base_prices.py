@@ -29,7 +29,8 @@ def _newest_price(records: DataFrame, keys: list[str], name: str, count_as: str
 def missing_price_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count the till and invoice lines whose base price is null or 0, per calendar month."""
     lines = Warehouse(spark, folder).sales.where(_lacks_base_price())
-    return lines.groupBy("salestype", F.year("trans_day").alias("cal_year"), F.month("trans_day").alias("cal_month")).agg(
+    month = [F.year("trans_day").alias("cal_year"), F.month("trans_day").alias("cal_month")]
+    return lines.groupBy("salestype", *month).agg(
         F.count("*").alias("missing_rows"),
         F.count_if(F.col("ltbasesalesprice").isNull()).alias("null_rows"),
         F.count("ltbasesalesprice").alias("zero_rows"),
@@ -64,12 +65,13 @@ def base_price_match(spark: SparkSession, folder: str, *, company: str = "QAT",
     wh = Warehouse(spark, folder, company=company)
     list_prices = _newest_price(wh.prices.where(is_selling_price()), ITEM, "list_price", count_as="list_rows")
     is_in_scope = (F.col("department") == department.upper()) & F.col("vendorgroup").isin(*TRADED_GROUPS)
+    products = lookup(wh.products.where(is_in_scope).select(*PRODUCT, "productid"), list_prices, ITEM)
     return (
         wh.sales.where(F.col("ltbasesalesprice").isNotNull() & (F.col("qty") != 0))
-        .select("recid", *PRODUCT, F.col("ltbasesalesprice").alias("base_price"), ratio("tax", "netsales").alias("taxrate"))
-        .transform(lookup, wh.products.where(is_in_scope).select(*PRODUCT, "productid"), PRODUCT)
+        .withColumnRenamed("ltbasesalesprice", "base_price")
+        .select("recid", *PRODUCT, "base_price", ratio("tax", "netsales").alias("taxrate"))
+        .transform(lookup, products, PRODUCT)
         .where(F.col("productid").isNotNull())
-        .transform(lookup, list_prices, ITEM)
         .withColumn("list_rows", or_zero("list_rows"))
         .transform(once_per_record, "productid", "base_price", "list_price", "list_rows", "taxrate")
     )

@@ -187,5 +187,6 @@ def purchases_by_subclass(
         .join(wh.products.where(F.col("subclass") == subclass).select(*PRODUCT, *attributes), PRODUCT)
         .transform(wh.with_store, "warehouseid")
         .transform(wh.with_usd, cost_usd="netcost")
-        .select(*keys, fiscal_year("trans_day").alias("finyear"), "warehouseid", *attributes, "qty_purchased", "cost_usd")
+        .withColumn("finyear", fiscal_year("trans_day"))
+        .select(*keys, "finyear", "warehouseid", *attributes, "qty_purchased", "cost_usd")
     )

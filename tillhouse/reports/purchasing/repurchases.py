@@ -40,13 +40,14 @@ def repurchase_after_return(
     is_return = (F.col("purchasetype") == VENDOR_RETURN) & F.col("itemgroupid").isin(*TRADED_GROUPS)
     is_reception = F.col("purchasetype") == RECEPTION
     purchases = wh.ledger.where(on_days(year_start(as_of), as_of) & (is_return | is_reception))
+    followed = receptions_after(purchases, PRODUCT, is_return, is_reception, within_days)
     keys = [*PRODUCT, "itemgroupid", "vendorid"]
     returned, purchased = -F.col("qty_returned"), or_zero("qty_purchased")
     report = (
         purchases.where(is_return)
         .groupBy("trans_day", *keys)
         .agg(*totals("netcost", qty_returned="netqty"))
-        .join(receptions_after(purchases, PRODUCT, is_return, is_reception, within_days), [*PRODUCT, "trans_day"], "left")
+        .join(followed, [*PRODUCT, "trans_day"], "left")
         .transform(wh.with_usd, returned_usd="netcost", purchased_usd="cost_purchased")
         .select(
             F.col("trans_day").alias("return_day"),

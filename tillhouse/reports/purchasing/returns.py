@@ -27,18 +27,12 @@ MIN_USD = 200
 NO_ACTION_WEEKS = 12
 PROMOTION_WEEKS = 25
 
-# Recommendations, and the labels under which stock lines show them.
+# Recommendations of the yes-or-no rule and of the graded rule.
 RETURN_YES = "YES"
 NO_ACTION = "Yes - no action"
 PROMOTE = "Yes - for Promo"
 RETURN_TO_VENDOR = "Yes - for Rtv"
 NOT_RECOMMENDED = "NO"
-RECOMMENDED_LABELS = {
-    RETURN_YES: "5-Recommended",
-    NO_ACTION: "5.1-Recommended, No action",
-    PROMOTE: "5.2-Recommended, Promotion",
-    RETURN_TO_VENDOR: "5.3-Recommended, RTV",
-}
 
 _ON_HAND = {"ohqty": "total_stk_qty", "stock_usd": "total_stk_usd", "prov_usd": "total_prov_usd"}
 _SOLD = ["l3m_sales_qty", "ytd_sales_qty"]
@@ -113,27 +107,31 @@ def graded_recommendations(wh: Warehouse, stock: DataFrame, as_of: date) -> Data
     return _health(wh, stock, as_of).withColumn("recommendation", F.when(qualifies, action).otherwise(NOT_RECOMMENDED))
 
 
+def _label(as_of: date) -> Column:
+    """Where a line lies and how new it is come before its product's recommendation. "NR" means not recommended."""
+    storetype, recommendation = F.col("storetype"), F.col("recommendation")
+    return (
+        F.when((storetype == "Demo") & (F.col("popgradeno") == DEMO_GRADE), "1-NR Demo")
+        .when(storetype == "Defective", "2-NR Defective")
+        .when(storetype == "InterCompany", "3-NR Intercompany")
+        .when(F.col("lrd") >= as_of - timedelta(days=NEWNESS_DAYS), "4-NR Newness")
+        .when(recommendation == RETURN_YES, "5-Recommended")
+        .when(recommendation == NO_ACTION, "5.1-Recommended, No action")
+        .when(recommendation == PROMOTE, "5.2-Recommended, Promotion")
+        .when(recommendation == RETURN_TO_VENDOR, "5.3-Recommended, RTV")
+        .otherwise("6-NR Others")
+    )
+
+
 def with_rtv_label(
     lines: DataFrame, wh: Warehouse, recommendations: DataFrame, as_of: date, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``lrd``, ``recommendation`` and ``rtv_label`` to stock lines; null for all but owned goods.
-
-    Where a line lies and how new it is come before its product's recommendation. "NR" means not recommended.
-    """
+    """Add ``lrd``, ``recommendation`` and ``rtv_label`` to stock lines; null for all but owned goods."""
     owned = wh.products.where(F.col("vendorgroup").isin(*OWNED_GROUPS) & (F.col("department") != SERVICES))
     verdicts = owned.select(*PRODUCT, F.lit(True).alias("is_owned")).join(
         recommendations.select(*PRODUCT, "lrd", "recommendation"), PRODUCT, "left"
     )
-    storetype = F.col("storetype")
-    label = (
-        F.when((storetype == "Demo") & (F.col("popgradeno") == DEMO_GRADE), "1-NR Demo")
-        .when(storetype == "Defective", "2-NR Defective")
-        .when(storetype == "InterCompany", "3-NR Intercompany")
-        .when(F.col("lrd") >= as_of - timedelta(days=NEWNESS_DAYS), "4-NR Newness")
-    )
-    for recommendation, text in RECOMMENDED_LABELS.items():
-        label = label.when(F.col("recommendation") == recommendation, text)
-    labelled = F.when(F.col("is_owned"), label.otherwise("6-NR Others"))
+    labelled = F.when(F.col("is_owned"), _label(as_of))
     return lookup(lines, verdicts, PRODUCT, sums=sums).withColumn("rtv_label", labelled).drop("is_owned")
 
 

@@ -2,7 +2,8 @@
 SELECT
     company, warehouseid, productkey,
     min(received_on) AS frd,
-    (sum(netqty) FILTER (received_on BETWEEN DATE '2026-08-02' AND DATE '2026-10-31'))::DECIMAL(28, 4) AS l3m_receipt_qty,
+    (sum(netqty) FILTER (received_on BETWEEN DATE '2026-08-02' AND DATE '2026-10-31'))::DECIMAL(28, 4)
+        AS l3m_receipt_qty,
     (sum(qty) FILTER (trans_day >= DATE '2026-08-02'))::DECIMAL(28, 4) AS l3m_sales_qty,
     sum(qty)::DECIMAL(28, 4) AS ytd_sales_qty,
     sum(remainpurchphysical)::DECIMAL(28, 4) AS open_po_qty
@@ -14,6 +15,7 @@ FROM (
     FROM ledger_lines WHERE purchasetype = 'Purchase Order'
     UNION ALL BY NAME
     SELECT upper(companyid) AS company, inventlocationid AS warehouseid, productkey, remainpurchphysical
-    FROM factpurchaseorder WHERE purchstatus = 1 AND purchasetype = 3 AND intercompanyorder = 0 AND ltreceivedstatus <> 2
+    FROM factpurchaseorder
+    WHERE purchstatus = 1 AND purchasetype = 3 AND intercompanyorder = 0 AND ltreceivedstatus <> 2
 )
 GROUP BY ALL

@@ -11,7 +11,8 @@ SELECT
 FROM (
     SELECT
         struct_pack(
-            company, warehouseid, vendorid, itemgroupid, department, subdepartment, class_name, subclass, brand, productid
+            company, warehouseid, vendorid, itemgroupid,
+            department, subdepartment, class_name, subclass, brand, productid
         ) AS item,
         sum(netqty) AS qty, sum(netcost * rate) AS usd
     FROM stocked_movements

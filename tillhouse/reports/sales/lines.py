@@ -26,7 +26,9 @@ def select_sales(
     if year is not None:
         first_day = date(year, 2, 1)
         lines = lines.where(on_days(first_day, year_end(first_day)))
-    return lines.select("recid", "transactionid", "trans_day", "company", "locationkey", "productkey", "qty", "netsales")
+    return lines.select(
+        "recid", "transactionid", "trans_day", "company", "locationkey", "productkey", "qty", "netsales"
+    )
 
 
 def classify_sales_level(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,12 @@ def _sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
 
 
+def _estimate(name: str) -> Column:
+    # A sketch that was never merged estimates from the order of its values too. Merging it with itself ends that.
+    merged = F.hll_union_agg(name)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate distinct receipts and customers per fiscal year by department, by company and in all.
 
@@ -65,7 +71,7 @@ def approx_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
         sketches,
         {"department": finest, "company": ["finyear", "company"], "year": ["finyear"]},
         F.sum("line_count").alias("line_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(_estimate(name).alias(name) for name in counted),
     )
 
 

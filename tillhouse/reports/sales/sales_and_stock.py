@@ -46,7 +46,7 @@ def _with_stock(lines: DataFrame, wh: Warehouse, as_of: date) -> DataFrame:
         .agg(*totals(**_STOCK_MEASURES))
         .withColumns({"kind": F.lit("stock"), **dict.fromkeys(_SALES_MEASURES, F.lit(0))})
     )
-    products = wh.products.select(*PRODUCT, "productid", "productname", *HIERARCHY, "brand", "vendorgroup", "vendorname")
+    attributes = ["productid", "productname", *HIERARCHY, "brand", "vendorgroup", "vendorname"]
     derived = {
         "sales_level": F.coalesce("sales_level", sales_level()),
         "finyear": fiscal_year("trans_day"),
@@ -56,7 +56,7 @@ def _with_stock(lines: DataFrame, wh: Warehouse, as_of: date) -> DataFrame:
     # Both kinds are totals per day and store by now, so no product has rows enough to skew the join.
     return (
         stack(sales, stock)
-        .join(products, PRODUCT, "left")
+        .join(wh.products.select(*PRODUCT, *attributes), PRODUCT, "left")
         .transform(wh.with_store, "warehousename", "storetype", on=["warehouseid"])
         .withColumns(derived)
     )

@@ -18,7 +18,9 @@ SELECT
     count(*)::INTEGER AS day_count, min(closing)::DECIMAL(28, 4) AS lowest_qty,
     max(short_day) = DATE '2026-10-31' AS is_open
 FROM (
-    SELECT *, short_day - row_number() OVER (PARTITION BY company, locationkey, productkey ORDER BY short_day)::INTEGER AS run
+    SELECT
+        *,
+        short_day - row_number() OVER (PARTITION BY company, locationkey, productkey ORDER BY short_day)::INTEGER AS run
     FROM short_days
 )
 GROUP BY company, locationkey, productkey, run

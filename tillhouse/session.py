@@ -31,8 +31,14 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session on this machine alone, by default on all of its cores."""
     cores = cores or os.cpu_count()
-    machine = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
     return build_session(settings={**LOCAL_SETTINGS, **machine, **(settings or {})})

@@ -4,7 +4,8 @@ SELECT
     f.*,
     upper(f.companyid) AS company,
     f.transdate::DATE AS trans_day,
-    printf('%d-%02d', year(f.transdate - INTERVAL 1 MONTH), (year(f.transdate - INTERVAL 1 MONTH) + 1) % 100) AS finyear,
+    printf('%d-%02d', year(f.transdate - INTERVAL 1 MONTH), (year(f.transdate - INTERVAL 1 MONTH) + 1) % 100)
+        AS finyear,
     strftime(f.transdate, '%b') AS finmonth,
     month(f.transdate - INTERVAL 1 MONTH)::INTEGER AS fiscalmonthno,
     f.netsales::DECIMAL(20, 4) - f.cost + f.ltclaimamount AS margin,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tillhouse.functions.fiscal import period_start
 from tillhouse.sources.schemas import SCHEMAS
@@ -26,22 +26,29 @@ def read_stock_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files with its ``outcome``: ``'loaded'`` if it is sound, else the first fault found.
 
     The faults are ``'bad_quantity'`` (no number), ``'bad_period'``, ``'missing_key'`` (no warehouse or item)
-    and ``'malformed'`` (any other field that does not fit). ``quantity_text`` and ``unreadable_line`` keep what
-    could not be read. Since fields may span lines, one task reads each file: deliver a large month in parts.
+    and ``'malformed'`` (any other field that does not fit). ``unreadable_amounts`` and ``unreadable_line`` keep
+    what could not be read. Since fields may span lines, one task reads each file: deliver a large month in parts.
     """
     declared = StructType.fromDDL(SCHEMAS["factstock"])
-    quantity = declared["total_stk_qty"]
-    fields = [StructField(field.name, StringType()) if field is quantity else field for field in declared]
-    schema = StructType(fields).add("unreadable_line", StringType())
+    # Amounts are read as text and then cast, because the CSV reader drops commas and would take 1,5 for 15.
+    amounts = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in declared
+        if isinstance(field.dataType, DecimalType)
+    }
+    fields = [StructField(field.name, StringType()) if field.name in amounts else field for field in declared]
+    unreadable = [F.when(amount.isNull(), F.concat(F.lit(f"{name}="), name)) for name, amount in amounts.items()]
     outcome = (
-        F.when(F.col(quantity.name).isNull(), "bad_quantity")
+        F.when(F.col("total_stk_qty").isNull(), "bad_quantity")
         .when(period_start(F.col("finyear"), F.col("finmonth")).isNull(), "bad_period")
         .when(F.col("warehouseid").isNull() | F.col("productid").isNull(), "missing_key")
-        .when(F.col("unreadable_line").isNotNull(), "malformed")
+        .when(F.col("unreadable_line").isNotNull() | (F.col("unreadable_amounts") != ""), "malformed")
         .otherwise(LOADED)
     )
-    text = F.col(quantity.name)
-    lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
-    return lines.withColumns({"quantity_text": text, quantity.name: text.try_cast(quantity.dataType)}).withColumn(
-        "outcome", outcome
+    return (
+        spark.read.schema(StructType(fields).add("unreadable_line", StringType()))
+        .options(**_CSV_OPTIONS)
+        .csv(path)
+        .withColumns({**amounts, "unreadable_amounts": F.concat_ws("; ", *unreadable)})
+        .withColumn("outcome", outcome)
     )

@@ -31,7 +31,9 @@ def follow_stock_balance(spark: SparkSession, landing: Landing, *, target: str)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SHELF, BUCKET).agg(
-            *totals("onhand_qty", "onhand_value"), F.sum("movements").alias("movements"), F.max("latest").alias("latest")
+            *totals("onhand_qty", "onhand_value"),
+            F.sum("movements").alias("movements"),
+            F.max("latest").alias("latest"),
         )
 
     def update(batch: DataFrame) -> None:
@@ -60,10 +62,10 @@ def read_stock_balance(spark: SparkSession, target: str) -> DataFrame:
 def _alerts(purchases: DataFrame, products: DataFrame, months: set[int], within_days: int) -> DataFrame:
     """The alerts for some products' returns of some months, from journalled returns and receptions."""
     is_return = F.col("netqty") < 0
-    followed = receptions_after(purchases, PRODUCT, is_return, ~is_return, within_days).join(products, PRODUCT, "left_semi")
+    followed = receptions_after(purchases, PRODUCT, is_return, ~is_return, within_days)
     returns = purchases.where(is_return & F.col(MONTH_KEY).isin(*months))
     return (
-        lookup(returns, followed, [*PRODUCT, "trans_day"])
+        lookup(returns, followed.join(products, PRODUCT, "left_semi"), [*PRODUCT, "trans_day"])
         .where(F.col("receptions") > 0)
         .select(
             "recid",
