@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.results import rows_of
 from tests.support.stops import Stop, stop_at_commit
+from tillhouse.operators import merge
 from tillhouse.plans.deliveries import completed_deliveries, merge_delivery, transaction_fact_daily_merge
 from tillhouse.sources.stored import StoredTable
 
@@ -18,7 +19,9 @@ SALES = [
 TOTALS = [(date(2026, 9, 20), "UAE", 2, 2, 100, 3), (date(2026, 10, 30), "UAE", 2, 2, 100, 4)]
 
 
-def test_overlapping_deliveries_add_only_new_lines(spark, folder_of, target):
+@pytest.mark.parametrize("broadcast_ids", [0, merge.MAX_BROADCAST_IDS], ids=["large", "small"])
+def test_overlapping_deliveries_add_only_new_lines(spark, folder_of, target, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", broadcast_ids)
     folder = folder_of(factsales=SALES)
     first = merge_delivery(spark, folder, target=target, number=1, last_arrival=date(2026, 10, 30))
     second = merge_delivery(spark, folder, target=target, number=2, first_arrival=date(2026, 10, 30))

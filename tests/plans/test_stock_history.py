@@ -41,6 +41,13 @@ def test_a_snapshot_is_described_and_dated(spark, folder_of, snapshot, tmp_path)
     assert rows_of(StoredTable(spark, tmp_path / "backup").read(), "lineid") == [(2,)]
 
 
+def test_later_days_use_the_backup_until_the_next_month_replaces_it(folder_of, snapshot):
+    snapshot(folder_of(factstock=[CURRENT]), as_of=date(2026, 11, 1))
+    november = folder_of(factstock=[{**CURRENT, "lineid": 7, "finmonth": "Nov"}])
+    assert rows_of(snapshot(november, as_of=date(2026, 11, 2)), "lineid", "source_day") == [(2, date(2026, 10, 31))]
+    assert rows_of(snapshot(november, as_of=date(2026, 12, 1)), "lineid", "source_day") == [(7, date(2026, 11, 30))]
+
+
 def test_month_end_from_snapshot_to_final_lines_with_stops(spark, folder_of, target, snapshot, stored):
     before_file = folder_of(factstock=[SEPTEMBER, CURRENT])
     after_file = folder_of(factstock=[SEPTEMBER, CURRENT, OCTOBER])

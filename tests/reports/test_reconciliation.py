@@ -3,10 +3,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.results import rows_of
+from tests.support import replay
+from tests.support.results import assert_same_rows, duck, rows_of
+from tillhouse.codes import REPORTING_DAY
 from tillhouse.reports.reconciliation.inventory import recon_inventory, recon_inventory_detail, top_stock_variances
 from tillhouse.reports.reconciliation.sales import recon_sales, recon_sales_branch, recon_sales_detail
 from tillhouse.reports.reconciliation.statement import statement_roll_forward
+from tillhouse.reports.reconciliation.stock_feeds import booked_cost_check
 
 
 def test_period_and_cutoff_choose_the_rows(spark, folder_of):
@@ -62,3 +65,15 @@ def test_february_opens_with_the_closing_of_the_previous_fiscal_year(spark, fold
     ]
     breaks = statement_roll_forward(spark, folder_of(factscr=lines))
     assert rows_of(breaks, "month_start", "difference") == [(date(2026, 2, 1), Decimal("1.5"))]
+
+
+def test_stock_is_revalued_at_the_replayed_average_cost(spark, rough_folder, either_size):
+    averages = {row[:2]: row[-1] for row in replay.average_costs(rough_folder, REPORTING_DAY)}
+    booked = """SELECT upper(company), productkey, sum(total_stk_qty), round(sum(total_stk_qty * wac), 4)
+        FROM factstock WHERE feed = 'current' AND total_stk_qty * wac IS NOT NULL GROUP BY ALL"""
+    expected = []
+    for company, productkey, qty, value in duck(rough_folder).sql(booked).fetchall():
+        average = averages.get((company, productkey))
+        gain = None if average is None else float(qty) * average - float(value)
+        expected.append((company, productkey, qty, float(value / qty) if qty else None, average, gain))
+    assert_same_rows(booked_cost_check(spark, rough_folder).collect(), expected)

@@ -39,6 +39,11 @@ def test_appends_commit_their_progress_with_their_rows(spark, table):
     assert (reopened.partitions(), reopened.partitions(min_writes=2)) == ({1, 2}, {1})
 
 
+def test_rows_written_without_a_column_read_as_null(spark, table):
+    table.append(frame(spark, "count int, month int", [(7, 1)]))
+    assert rows_of(table.read([1])) == [(1, "a", None), (1, None, 7)]
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, table):
     with stop_at_commit(1), pytest.raises(Stop):
         table.replace(frame(spark, SCHEMA, [(1, "half done")]))
@@ -66,7 +71,7 @@ def test_an_empty_table_keeps_its_columns(spark, target):
 
 
 def test_misuse_is_refused(spark, table, tmp_path):
-    with pytest.raises(ValueError, match="columns differ"):
+    with pytest.raises(ValueError, match="value is int, but string"):
         table.append(frame(spark, "month int, value int", [(1, 1)]))
     with pytest.raises(ValueError, match="partitioned by month"):
         StoredTable(spark, table.path, "year")

@@ -33,6 +33,13 @@ def test_options_are_read_by_their_types(job, option, text, value):
     )[option.replace("-", "_")] == value
 
 
+@pytest.mark.parametrize(("option", "kind"), [("--cutoff", "date"), ("--tolerance", "decimal")])
+def test_an_unreadable_option_is_explained(capsys, option, kind):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["recon_inventory_detail", "--folder", "x", option, "31/10"])
+    assert f"'31/10' is no valid {kind}" in capsys.readouterr().err
+
+
 def test_a_schedule_can_ask_for_yesterday():
     arguments = build_parser().parse_args(["stock_health", "--folder", "x", "--as-of", "yesterday"])
     assert arguments.as_of == date.today() - timedelta(days=1)

@@ -7,7 +7,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
-from types import NoneType, UnionType
+from functools import partial
+from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -18,34 +19,32 @@ from tillhouse.session import build_session
 from tillhouse.streaming.files import Landing
 
 
-def _day(text: str) -> date:
-    return date.today() - timedelta(days=1) if text == "yesterday" else date.fromisoformat(text)
-
-
-def _converter(kind: Any) -> Callable[[str], Any]:
-    """How to read an option of the annotated type: ``none`` for None, commas for lists, JSON for mappings."""
+def _read(kind: Any, text: str) -> Any:
+    """Read an option as its annotated type: ``none`` for None, commas for lists, JSON for mappings."""
     if get_origin(kind) is UnionType:
-        convert = _converter(next(option for option in get_args(kind) if option is not NoneType))
-        return lambda text: None if text == "none" else convert(text)
+        return None if text == "none" else _read(get_args(kind)[0], text)
     if get_origin(kind) is Sequence:
-        convert = _converter(get_args(kind)[0])
-        return lambda text: [convert(part) for part in text.split(",")]
-    if get_origin(kind) is Mapping:
-        return lambda text: json.loads(text, parse_float=Decimal)
-    return _day if kind is date else kind
+        return [_read(get_args(kind)[0], part) for part in text.split(",")]
+    if kind is date and text == "yesterday":
+        return date.today() - timedelta(days=1)
+    try:
+        if get_origin(kind) is Mapping:
+            return json.loads(text, parse_float=Decimal)
+        return date.fromisoformat(text) if kind is date else kind(text)
+    except (ValueError, ArithmeticError):
+        raise argparse.ArgumentTypeError(f"{text!r} is no valid {kind.__name__.lower()}") from None
 
 
 def _add_options(parser: argparse.ArgumentParser, parameters: Sequence[inspect.Parameter]) -> None:
     for parameter in parameters:
-        option = "--" + parameter.name.replace("_", "-")
+        option, read = "--" + parameter.name.replace("_", "-"), partial(_read, parameter.annotation)
         if parameter.annotation is Landing:
             parser.add_argument(option, required=True, help="folder in which the files arrive")
             _add_options(parser, _parameters(Landing))
         elif parameter.default is parameter.empty:
-            parser.add_argument(option, type=_converter(parameter.annotation), required=True)
+            parser.add_argument(option, type=read, required=True)
         else:
-            convert = _converter(parameter.annotation)
-            parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

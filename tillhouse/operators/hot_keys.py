@@ -11,20 +11,24 @@ DEFAULT_MIN_ROWS = 100_000
 
 MAX_LISTED = 1000
 
+# Sizes are estimated from about this many rows of the smallest key that matters, which is good to 3%.
+_ROWS_TO_SEE = 1000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone hold more than one task's fair share of the rows, null keys included.
 
-    This runs a count over the key columns. It lists the ``MAX_LISTED`` largest keys at most, and serves only
-    to route rows, never to choose them.
+    This scans the key columns once and lists the ``MAX_LISTED`` largest keys at most. The list only decides
+    which of two exact plans a row takes, so neither its bound nor an error in a size can change a result.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    fraction = _ROWS_TO_SEE / max(min_rows, _ROWS_TO_SEE)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     # Two rows have no key: the sum of all small keys, and the grand total, which sorts first.
-    summary = sizes.rollup(F.when(F.col("count") > min_rows, F.col("key"))).agg(F.sum("count").alias("size"))
-    largest = summary.orderBy(F.desc("size")).take(MAX_LISTED + 2)
+    large_key = F.when(F.col("count") > min_rows * fraction, F.col("key"))
+    largest = sizes.rollup(large_key).agg(F.sum("count").alias("size")).orderBy(F.desc("size")).take(MAX_LISTED + 2)
     fair_share = largest[0]["size"] / tasks if largest else 0
     return [key for key, size in largest if key is not None and size > fair_share][:MAX_LISTED]
 
@@ -32,3 +36,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def is_listed(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether a row's key is among those that :func:`hot_keys` returned. Never null."""
     return F.xxhash64(*keys).isin(*hashes)
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Reverse a key such as (company, product) for a sort, which is quickest if its first column rarely ties."""
+    return list(reversed(keys))

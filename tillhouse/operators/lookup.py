@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import hot_keys, is_listed
+from tillhouse.operators.hot_keys import finest_first, hot_keys, is_listed
 
 # Stores, rates, events and report runs do not grow with trade. They are broadcast up to this size.
 CODE_TABLE_BYTES = 32 * 1024 * 1024
@@ -49,7 +49,7 @@ def _fits(dimension: DataFrame, max_bytes: int | None) -> bool:
 
 def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Unlike a join by column names, this leaves the rows' columns in their order."""
-    theirs = {name: f"_dimension_{name}" for name in on}
+    theirs = {name: f"_dimension_{name}" for name in finest_first(on)}
     matches = [F.col(name) == F.col(other) for name, other in theirs.items()]
     return rows.join(dimension.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
 

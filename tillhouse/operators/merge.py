@@ -12,6 +12,9 @@ from tillhouse.sources.stored import StoredTable, gathered
 BUCKET = "bucket"
 BUCKETS = 16
 
+# A delivery is small if it has no more rows than this; their ids take about 32 MB in memory.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def bucket_of(key: str) -> Column:
     """The ``BUCKET`` column for a key."""
@@ -27,16 +30,20 @@ def unseen_records(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Each ``recid`` of the rows once, unless the table already holds it.
 
     Copies of a record fall into the same partition however late they come, so only the stored ids of the rows'
-    own partitions are read, and of those only the files whose range of ids overlaps that of the rows.
+    own partitions are read, and of those only the files whose range of ids overlaps that of the rows. The ids
+    of a small delivery are broadcast to them, which spares the stored ids a shuffle.
     """
     records = rows.dropDuplicates(["recid"])
     if not table.exists:
         return records
-    spans = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid")).collect()
+    spans = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*")).collect()
     if not spans:
         return records
-    partitions, lowest, highest = zip(*spans)
+    partitions, lowest, highest, counts = zip(*spans)
     stored = table.read(partitions).select("recid").where(F.col("recid").between(min(lowest), max(highest)))
+    if sum(counts) <= MAX_BROADCAST_IDS:
+        known = stored.join(F.broadcast(rows.select("recid")), "recid", "left_semi")
+        stored = F.broadcast(known.distinct())
     return records.join(stored, "recid", "left_anti")
 
 

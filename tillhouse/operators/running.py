@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.hot_keys import MAX_LISTED, hot_keys, is_listed
+from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed
 from tillhouse.sources.scratch import checkpoint
 
 Aggregate = Callable[[Column | str], Column]
@@ -58,7 +58,8 @@ def running_whole(
     keys: Sequence[str], rows: DataFrame, order: Order, aggregate: Aggregate, **values: Column
 ) -> DataFrame:
     """:class:`Running` with each key in one task."""
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*finest_first(keys)).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT, totals
+from tillhouse.operators.hot_keys import finest_first
 
 
-def by_day(keys: Sequence[str]) -> WindowSpec:
-    """A key's rows in order of ``trans_day``; ``rangeBetween`` on it counts in days."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("trans_day"))
+def by_day(keys: Sequence[str], day: str = "trans_day") -> WindowSpec:
+    """A key's rows in order of a date column; ``rangeBetween`` on it counts in days."""
+    return Window.partitionBy(*finest_first(keys)).orderBy(F.unix_date(day))
 
 
 def receptions_after(

@@ -1,25 +1,23 @@
 """Daily core sales per store and brand for the coming weeks, learnt from the two years before."""
 
-import logging
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.classes import CORE_RETAIL
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import or_zero, usd, usd_totals
 from tillhouse.operators.grouping import once_per_record
-from tillhouse.operators.share_model import expected_volume, forecast_errors, learn_share
+from tillhouse.operators.share_model import expected_volume, learn_share
+from tillhouse.reports.forecasting.scoring import forecast_errors, report_errors
 from tillhouse.sources.scratch import checkpoint, scratch_path
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
-log = logging.getLogger(__name__)
-
 SERIES = ["warehouseid", "brand"]
 
 # Periods of whole weeks, so that each has the same weekdays and a year of them ends on the same weekday.
@@ -52,14 +50,32 @@ def _daily_sales(wh: Warehouse, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _histories(training: DataFrame, cutoff: date) -> DataFrame:
-    """Every series with its ``history`` of period totals and the ``idle_days`` since its last sale."""
+def _series(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
+    """One row per store and brand.
+
+    ``history`` and ``idle_days``, the days since its last sale, come from the training days alone. ``scored``
+    maps the forecast days, and the same days a year before, to their sales.
+    """
     days_ago = F.datediff(F.lit(cutoff), "trans_day")
-    periods = training.groupBy(*SERIES, F.floor(days_ago / PERIOD_DAYS).alias("period")).agg(
-        F.sum("sales").cast("double").alias("sales"), F.min(days_ago).alias("idle_days")
-    )
+    is_training = days_ago >= 0
+    is_scored = ~is_training | (days_ago - YEAR_DAYS).between(-days, -1)
     history = [or_zero(F.max(F.when(F.col("period") == back, F.col("sales")))) for back in range(HISTORY_PERIODS)]
-    return periods.groupBy(*SERIES).agg(F.array(*history).alias("history"), F.min("idle_days").alias("idle_days"))
+    # A series has one row per day at most, so both groupings can share one shuffle.
+    return (
+        daily.repartition(*SERIES)
+        .groupBy(*SERIES, F.floor(days_ago / PERIOD_DAYS).alias("period"))
+        .agg(
+            F.sum("sales").cast("double").alias("sales"),
+            F.min(F.when(is_training, days_ago)).alias("idle_days"),
+            F.collect_list(F.when(is_scored, F.struct("trans_day", "sales"))).alias("scored"),
+        )
+        .groupBy(*SERIES)
+        .agg(
+            F.array(*history).alias("history"),
+            F.min("idle_days").alias("idle_days"),
+            F.map_from_entries(F.flatten(F.collect_list("scored"))).alias("scored"),
+        )
+    )
 
 
 def _daily_volumes(lines: Mapping[date, int], volumes: Sequence[float], cutoff: date, days: int) -> list[float]:
@@ -77,8 +93,9 @@ def _daily_volumes(lines: Mapping[date, int], volumes: Sequence[float], cutoff:
     ]
 
 
-def _predict(training: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """``forecastsales_usd`` per active series and ``forecastdate``, from nothing but the training days."""
+def _train(daily: DataFrame, series: DataFrame, cutoff: date, days: int) -> tuple[Column, list[float]]:
+    """The expression for a series' USD per line of the business, and the lines expected on each forecast day."""
+    training = daily.where(on_days(last=cutoff))
     # One row per calendar day of the two training years.
     calendar = training.groupBy("trans_day").agg(F.sum("lines"), F.sum(F.abs("sales"))).collect()
     lines = {day: count for day, count, _ in calendar}
@@ -87,34 +104,31 @@ def _predict(training: DataFrame, cutoff: date, days: int) -> DataFrame:
         volumes[(cutoff - day).days // PERIOD_DAYS] += count
     turnover = float(sum(amount for _, _, amount in calendar))
     sale_size = turnover / sum(volumes) if turnover else 1.0
+    share = learn_share(series, volumes, PERIODS_PER_YEAR, max(round(days / PERIOD_DAYS), 1), sale_size)
+    return share, _daily_volumes(lines, volumes, cutoff, days)
 
-    histories = _histories(training, cutoff)
-    share = learn_share(histories, volumes, PERIODS_PER_YEAR, max(round(days / PERIOD_DAYS), 1), sale_size)
-    daily_volumes = F.lit(_daily_volumes(lines, volumes, cutoff, days))
+
+def _backtest(wh: Warehouse, cutoff: date, days: int) -> DataFrame:
+    """The forecast beside the day's ``actual_usd`` and the same weekday's sales a year before, ``last_year_usd``."""
+    first_day = cutoff - timedelta(days=HISTORY_PERIODS * PERIOD_DAYS - 1)
+    daily = checkpoint(_daily_sales(wh, first_day, cutoff + timedelta(days=days)))
+    series = checkpoint(_series(daily, cutoff, days))
+    share, daily_volumes = _train(daily, series, cutoff, days)
+    day = F.date_add(F.lit(cutoff), F.col("index") + 1)
     return (
-        histories.where(F.col("idle_days") < ACTIVE_DAYS)
-        .select(*SERIES, share.alias("share"))
-        .select("*", F.posexplode(daily_volumes).alias("index", "volume"))
+        series.where(F.col("idle_days") < ACTIVE_DAYS)
+        .withColumn("share", share)
+        .select("*", F.posexplode(F.lit(daily_volumes)).alias("index", "volume"))
         .select(
-            F.date_add(F.lit(cutoff), F.col("index") + 1).alias("forecastdate"),
+            day.alias("forecastdate"),
             *SERIES,
             (F.col("share") * F.col("volume")).alias("forecastsales_usd"),
+            or_zero(F.try_element_at("scored", day)).alias("actual_usd"),
+            or_zero(F.try_element_at("scored", F.date_sub(day, YEAR_DAYS))).alias("last_year_usd"),
         )
     )
 
 
-def _backtest(wh: Warehouse, cutoff: date, days: int) -> DataFrame:
-    """The forecast beside the day's ``actual_usd`` and the same weekday's sales a year before, ``last_year_usd``."""
-    first_day = cutoff - timedelta(days=HISTORY_PERIODS * PERIOD_DAYS - 1)
-    daily = checkpoint(_daily_sales(wh, first_day, cutoff + timedelta(days=days)))
-    rows = _predict(daily.where(on_days(last=cutoff)), cutoff, days)
-    is_forecast = on_days(cutoff + timedelta(days=1), cutoff + timedelta(days=days), column="forecastdate")
-    for name, lag in {"actual_usd": 0, "last_year_usd": YEAR_DAYS}.items():
-        known = daily.select(F.date_add("trans_day", lag).alias("forecastdate"), *SERIES, F.col("sales").alias(name))
-        rows = rows.join(known.where(is_forecast), ["forecastdate", *SERIES], "left").withColumn(name, or_zero(name))
-    return rows
-
-
 def _errors(backtest: DataFrame) -> DataFrame:
     methods = {"model": F.col("forecastsales_usd"), "last year": F.col("last_year_usd"), "zero": F.lit(0)}
     return forecast_errors(backtest, "actual_usd", methods)
@@ -126,12 +140,11 @@ def brand_sales_forecast(
     """Forecast and store daily core USD sales per store and brand for the ``days`` days after the cut-off.
 
     Sales after the cut-off are held out and appear only as ``actual_usd``. The errors of the model, of
-    repeating last year and of forecasting nothing are logged.
+    repeating last year and of forecasting nothing are logged and published as the view ``brand_forecast_errors``.
     """
     table = StoredTable(spark, target or scratch_path(spark, "brand_forecast"))
     stored = table.replace(_backtest(Warehouse(spark, folder), cutoff, days)).read()
-    for score in _errors(stored).collect():
-        log.info("Held-out brand sales error: %s", score.asDict())
+    report_errors(_errors(stored), "brand_forecast_errors")
     return stored.drop("last_year_usd")
 
 

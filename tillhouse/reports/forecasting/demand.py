@@ -1,6 +1,5 @@
 """Next month's unit demand per product, learnt from the planning table's monthly sales."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.share_model import expected_volume, forecast_errors, learn_share
+from tillhouse.operators.share_model import expected_volume, learn_share
 from tillhouse.reports.forecasting.planning import monthly_sales, planned_products
+from tillhouse.reports.forecasting.scoring import forecast_errors, report_errors
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
-log = logging.getLogger(__name__)
-
 MONTHS_PER_YEAR = 12
 HISTORY_MONTHS = 24
 
@@ -27,8 +25,9 @@ def _forecast(wh: Warehouse, as_of: date) -> DataFrame:
         .select(*PRODUCT, history.cast("array<double>").alias("history"), or_zero("qtysold_0m_ago").alias("actual_qty"))
     )
     months = [F.col("history")[back] for back in range(HISTORY_MONTHS)]
+    # Sums of whole units are exact in any order of rows, so a rerun trains on the very same volumes.
     volumes = [float(total or 0) for total in products.agg(*(F.sum(F.round(qty)) for qty in months)).first()]
-    share = learn_share(products.select("history"), volumes, MONTHS_PER_YEAR)
+    share = learn_share(products, volumes, MONTHS_PER_YEAR)
     return products.select(
         "productkey",
         "company",
@@ -47,11 +46,11 @@ def sop_demand_forecast(spark: SparkSession, folder: str, *, as_of: date = REPOR
     """Forecast every listed product's units for the month of ``as_of`` from the 24 months before it.
 
     That month's own sales are held out: they appear as ``actual_qty``, beside the mean of the 24 months as
-    ``baseline_qty``. The errors of the model, of that mean and of forecasting nothing are logged.
+    ``baseline_qty``. The errors of the model, of that mean and of forecasting nothing are logged and published
+    as the view ``demand_forecast_errors``.
     """
     forecast = _forecast(Warehouse(spark, folder), as_of)
-    for score in _errors(forecast).collect():
-        log.info("Held-out demand error: %s", score.asDict())
+    report_errors(_errors(forecast), "demand_forecast_errors")
     return forecast
 
 

@@ -10,7 +10,7 @@ from tillhouse.codes import OUTSIDE_REGION, REPORTING_DAY
 from tillhouse.functions.fiscal import in_period, months_before, on_days
 from tillhouse.functions.money import AMOUNT, or_zero, ratio, totals
 from tillhouse.functions.periods import Period, shift_months
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.running import Running, per_key
 from tillhouse.reports.purchasing.activity import first_receipt, inbound_movements, last_receipt
 from tillhouse.sources.scratch import checkpoint
@@ -94,15 +94,17 @@ def abc_reclassification(spark: SparkSession, folder: str, *, as_of: date = REPO
         .withColumn("ltm_sales", or_zero("ltm_sales"))
     )
     positive = F.when(F.col("ltm_sales") > 0, F.col("ltm_sales"))
+    company_totals = products.groupBy("company").agg(*totals(company_sales=positive))
 
     def accumulate(rows: DataFrame, running: Running) -> DataFrame:
-        return running(rows, [F.desc("ltm_sales"), "productkey"], F.sum, so_far=positive)
+        # A company's total is a row ahead of its products, so the running sum hands it on to all of them.
+        best_first = [F.desc_nulls_first("ltm_sales"), "productkey"]
+        return running(rows, best_first, F.sum, so_far=positive, company_sales=F.col("company_sales"))
 
-    company_totals = products.groupBy("company").agg(*totals(company_sales=positive))
-    ranked = lookup(per_key(products, ["company"], accumulate), company_totals, ["company"], sized_by=products)
-    ahead, total = F.col("so_far").cast(AMOUNT) - positive, F.col("company_sales")
+    ranked = per_key(stack(company_totals, products), ["company"], accumulate, sized_by=products)
+    ahead, total = F.col("so_far").cast(AMOUNT) - positive, F.col("company_sales").cast(AMOUNT)
     new_flag = F.when(ahead < total * CLASS_A_SHARE, "A").when(ahead < total * CLASS_B_SHARE, "B").otherwise("C")
-    return ranked.select(
+    return ranked.where(F.col("productkey").isNotNull()).select(
         "productkey",
         "company",
         "stored_flag",

@@ -9,7 +9,7 @@ from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.classes import CORE_RETAIL
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import or_zero, usd, usd_totals
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import once_per_record, stack
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
 # The fact tables that are loaded daily, and the column that dates their rows.
@@ -20,6 +20,9 @@ DATED_BY = {
     "factforecast": "forecastdate",
 }
 
+# The fact tables whose records carry the time of their arrival.
+STAMPED_ON_ARRIVAL = ("factsales", "factinventory")
+
 
 def date_coverage(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """Show each daily fact table's row count, its first and last day, and whether it has reached ``as_of``."""
@@ -72,3 +75,19 @@ def daily_load_monitor(spark: SparkSession, folder: str, *, as_of: date = REPORT
         F.floor(F.avg("row_count").over(Window.partitionBy("table_name"))).alias("mean_row_count"),
         "sales_usd_l1",
     )
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count sales and ledger records by the days they took to arrive, to show when a day's figures can be trusted.
+
+    ``share_arrived`` is the share of the table's records that took ``days_late`` days or fewer.
+    """
+    wh = Warehouse(spark, folder)
+    days_late = F.datediff(F.col("sinkcreatedon").cast("date"), F.col("transdate").cast("date")).alias("days_late")
+    records = [
+        once_per_record(wh.table(name), F.lit(name).alias("table_name"), days_late) for name in STAMPED_ON_ARRIVAL
+    ]
+    table = Window.partitionBy("table_name")
+    share = F.sum("records").over(table.orderBy("days_late")) / F.sum("records").over(table)
+    delays = stack(*records).groupBy("table_name", "days_late").agg(F.count("*").alias("records"))
+    return delays.withColumn("share_arrived", share)

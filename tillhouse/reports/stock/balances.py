@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.codes import RECEPTION, REPORTING_DAY
@@ -27,7 +27,7 @@ def ledger_month_end_balances(
     month = F.greatest(F.trunc("trans_day", "month"), F.lit(shift_months(last_month, 1 - months)))
     ledger = Warehouse(spark, folder).ledger.where(on_days(last=as_of))
     changes = ledger.groupBy(*SHELF, month.alias("month")).agg(*totals("netqty", "netcost"))
-    timeline = Window.partitionBy(*SHELF).orderBy("month")
+    timeline = by_day(SHELF, "month")
     balances = changes.withColumns(
         {
             "qty": F.sum("netqty").over(timeline).cast(AMOUNT),

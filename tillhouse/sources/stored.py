@@ -30,7 +30,8 @@ class StoredTable:
     """A table at ``path``, optionally partitioned by a whole-number column that is never null.
 
     The object shows the table as it was when opened, plus its own writes. A table has one writer at a time:
-    a write fails if another one has been committed in the meantime.
+    a write fails if another one has been committed in the meantime. Writes may add columns or leave some out;
+    rows that were written without a column read as null there.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -80,17 +81,17 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add the rows."""
-        self._commit(rows, self._manifest["folders"], {**self.progress, **progress})
+        self._commit(rows, self._manifest["folders"], progress)
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Replace all rows. The new ones may derive from the table itself, and may have other columns."""
-        self._commit(rows, [], self.progress)
+    def replace(self, rows: DataFrame, **progress: Any) -> Self:
+        """Replace all rows and columns. The new rows may derive from the table itself."""
+        self._commit(rows, [], progress)
         return self
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], **progress: Any) -> None:
         """Put the rows in place of the named partitions. The files of other partitions are not touched."""
         kept = [folder for folder in self._manifest["folders"] if folder["partition"] not in partitions]
-        self._commit(rows, kept, {**self.progress, **progress})
+        self._commit(rows, kept, progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may drop while no job is running."""
@@ -111,18 +112,19 @@ class StoredTable:
         return {int(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
     def _commit(self, rows: DataFrame, kept: list[dict], progress: Mapping[str, Any]) -> None:
-        columns = dict(rows.dtypes)
-        if kept and columns != self._manifest["columns"]:
-            raise ValueError(f"The rows' columns differ from those of the rows that stay in {self.path}")
+        columns = dict(self._manifest["columns"]) if kept else {}
+        for name, kind in rows.dtypes:
+            if columns.setdefault(name, kind) != kind:
+                raise ValueError(f"{name} is {kind}, but {columns[name]} in the rows that stay in {self.path}")
         version = self.version + 1
         write = f"data/write={version:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         added = [{"path": path, "partition": value, "version": version} for value, path in self._folders(write).items()]
         manifest = {
             "partition_by": self.partition_by,
-            "columns": self._manifest["columns"] if kept else columns,
+            "columns": columns,
             "folders": kept + added,
-            "progress": progress,
+            "progress": {**self.progress, **progress},
         }
         self._files.create(f"manifests/{version:06d}.json", json.dumps(manifest))
         self.version, self._manifest = version, manifest
