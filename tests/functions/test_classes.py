@@ -53,8 +53,3 @@ def test_division_and_country(spark):
         spark, classes.division(code), "code string", [("MUSIC", "TECH"), ("TOYS", "LIFESTYLE"), (None, "LIFESTYLE")]
     )
     assert_gives(spark, classes.country(code), "code string", [("KAT", "OMN"), ("UAE", "UAE"), (None, None)])
-
-
-def test_only_blank_text_falls_back(spark):
-    cases = [(" Mall ", " Mall "), ("   ", "other"), ("", "other"), (None, "other"), ("\t", "\t")]
-    assert_gives(spark, classes.unless_blank(F.col("text"), F.lit("other")), "text string", cases)

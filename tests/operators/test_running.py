@@ -35,7 +35,8 @@ def running_sum(rows, accumulate):
 def test_only_the_hot_key_is_spread_over_several_tasks(rows, as_if_large):
     result = per_key(rows, ["key"], running_sum)
     tasks = dict(result.groupBy("key").agg(F.count_distinct("task")).collect())
-    assert tasks.pop(0) >= 3
+    assert tasks.pop(0) == 8
+    assert max(size for _, size in result.where("key = 0").groupBy("task").count().collect()) < 1.5 * (ROWS / 2) / 8
     assert set(tasks.values()) == {1}
     assert rows_of(result.drop("task")) == rows_of(
         running_whole(["key"], rows, ["moment", "id"], F.sum, so_far=F.col("value"))

@@ -26,6 +26,8 @@ def test_no_report_pairs_all_rows_runs_python_or_reads_the_widest_column(spark,
             "recon_inventory",
             ["LessThan(transdate,2026-11-01T00:00)", "EqualTo(finyear,2026-27)", "EqualTo(producttype,0)"],
         ),
+        ("missing_price_rows", ["In(companyid, [QAT,QAt,QaT,Qat,qAT,qAt,qaT,qat])"]),
+        ("statement_totals", ["In(finmonth, [OCT,OCt,OcT,Oct,oCT,oCt,ocT,oct])"]),
         ("stock_health", ["EqualTo(feed,current)", "GreaterThanOrEqual(podate,2026-09-16)"]),
     ],
 )

@@ -93,13 +93,3 @@ def division(department: Column) -> Column:
 def country(company: Column) -> Column:
     """The country under which an upper-cased company reports."""
     return _translate(company, HOST_COUNTRIES)
-
-
-def unless_blank(text: Column, fallback: Column) -> Column:
-    """The text as it stands, or the fallback if it is null, empty or all spaces."""
-    return F.when(F.trim(text) != "", text).otherwise(fallback)
-
-
-def yes_no(condition: Column) -> Column:
-    """``'Y'`` where the condition holds, ``'N'`` where it fails or is unknown."""
-    return F.when(condition, "Y").otherwise("N")

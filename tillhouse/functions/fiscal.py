@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import FISCAL_MONTHS, Period, shift_months
+from tillhouse.functions.text import in_any_case
 
 # The name of the column that holds ``month_key``, by which stored facts are partitioned.
 MONTH_KEY = "fiscalyearmonthkey"
@@ -80,8 +81,8 @@ def period_start(finyear: Column, finmonth: Column) -> Column:
 
 
 def in_period(period: Period) -> Column:
-    """Whether a row's ``finyear`` and upper-cased ``finmonth`` name the period."""
-    return (F.col("finyear") == period.finyear) & (F.col("finmonth") == period.finmonth)
+    """Whether a row's ``finyear`` and ``finmonth`` name the period."""
+    return (F.col("finyear") == period.finyear) & in_any_case("finmonth", period.finmonth)
 
 
 def on_days(first: date | None = None, last: date | None = None, column: str = "trans_day") -> Column:

@@ -15,21 +15,24 @@ MAX_LISTED = 1000
 _ROWS_TO_SEE = 1000
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which a shuffle spreads the rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone hold more than one task's fair share of the rows, null keys included.
 
     This scans the key columns once and lists the ``MAX_LISTED`` largest keys at most. The list only decides
     which of two exact plans a row takes, so neither its bound nor an error in a size can change a result.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     fraction = _ROWS_TO_SEE / max(min_rows, _ROWS_TO_SEE)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     # Two rows have no key: the sum of all small keys, and the grand total, which sorts first.
     large_key = F.when(F.col("count") > min_rows * fraction, F.col("key"))
     largest = sizes.rollup(large_key).agg(F.sum("count").alias("size")).orderBy(F.desc("size")).take(MAX_LISTED + 2)
-    fair_share = largest[0]["size"] / tasks if largest else 0
+    fair_share = largest[0]["size"] / shuffle_tasks(rows) if largest else 0
     return [key for key, size in largest if key is not None and size > fair_share][:MAX_LISTED]
 
 

@@ -33,18 +33,16 @@ def unseen_records(rows: DataFrame, table: StoredTable) -> DataFrame:
     own partitions are read, and of those only the files whose range of ids overlaps that of the rows. The ids
     of a small delivery are broadcast to them, which spares the stored ids a shuffle.
     """
-    records = rows.dropDuplicates(["recid"])
-    if not table.exists:
-        return records
-    spans = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*")).collect()
+    by_partition = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*"))
+    spans = by_partition.collect() if table.exists else []
     if not spans:
-        return records
+        return rows.distinct()
     partitions, lowest, highest, counts = zip(*spans)
     stored = table.read(partitions).select("recid").where(F.col("recid").between(min(lowest), max(highest)))
-    if sum(counts) <= MAX_BROADCAST_IDS:
-        known = stored.join(F.broadcast(rows.select("recid")), "recid", "left_semi")
-        stored = F.broadcast(known.distinct())
-    return records.join(stored, "recid", "left_anti")
+    if sum(counts) > MAX_BROADCAST_IDS:
+        return rows.dropDuplicates(["recid"]).join(stored, "recid", "left_anti")
+    known = stored.join(F.broadcast(rows.select("recid")), "recid", "left_semi").distinct()
+    return rows.distinct().join(F.broadcast(known), "recid", "left_anti")
 
 
 def upsert(

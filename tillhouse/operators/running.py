@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed
+from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks
 from tillhouse.sources.scratch import checkpoint
 
 Aggregate = Callable[[Column | str], Column]
@@ -82,7 +82,7 @@ def running_sliced(
     )
     result = running_whole(
         [*keys, _SLICE],
-        stack(slices, carries),
+        stack(slices, carries).repartitionById(shuffle_tasks(rows), _SLICE),
         [F.asc_nulls_last(_IS_CARRY), *order],
         aggregate,
         **{name: F.col(name) for name in values},

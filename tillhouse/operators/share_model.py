@@ -68,9 +68,8 @@ def learn_share(
     values = [*_features(origin, volumes, per_year), _mean_share(origin, volumes, -horizon, horizon)]
     examples = (
         series.select("history", F.explode(F.lit(origins).cast("array<int>")).alias("origin"))
-        .select(
-            *((value / one_sale).alias(name) for name, value in zip(["latest", "recent", "steady", "next"], values))
-        )
+        .select(*(value / one_sale for value in values))
+        .toDF("latest", "recent", "steady", "next")
         .where(F.col("recent") + F.col("latest") > 0)
     )
     # Decimal sums do not depend on the order of rows, so the same history always gives the same weights.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.codes import REPORTING_DAY, REPORTING_YEAR
-from tillhouse.functions.classes import country, division, is_owned_stock, item_group_name, unless_blank
+from tillhouse.functions.classes import country, division, is_owned_stock, item_group_name
 from tillhouse.functions.fiscal import MONTH_KEY, month_key, period_start
 from tillhouse.functions.money import totals
+from tillhouse.functions.text import unless_blank
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import partitions_of
@@ -42,9 +43,12 @@ UNDATED = 0
 
 
 def _with_period_key(lines: DataFrame) -> DataFrame:
-    start = period_start(F.col("finyear"), F.col("finmonth"))
-    keyed = lines.withColumn(MONTH_KEY, start).withColumn(MONTH_KEY, month_key(MONTH_KEY))
-    return keyed.withColumn(PERIOD_KEY, F.coalesce(MONTH_KEY, F.lit(UNDATED)))
+    return (
+        lines.withColumn("period_start", period_start(F.col("finyear"), F.col("finmonth")))
+        .withColumn(MONTH_KEY, month_key("period_start"))
+        .withColumn(PERIOD_KEY, F.coalesce(MONTH_KEY, F.lit(UNDATED)))
+        .drop("period_start")
+    )
 
 
 def _history_rows(lines: DataFrame, is_provisional: bool) -> DataFrame:
@@ -79,7 +83,7 @@ def store_final_lines(lines: DataFrame, history: str) -> None:
 
 def load_stock_history(spark: SparkSession, folder: str, *, history: str) -> DataFrame:
     """Load all periods of the monthly feed into the history, in place of what it holds for them, and return it."""
-    store_final_lines(Warehouse(spark, folder).monthly_stock, history)
+    store_final_lines(Warehouse(spark, folder).monthly_stock(), history)
     return StoredTable(spark, history).read()
 
 
@@ -148,7 +152,7 @@ def finalise_months(spark: SparkSession, folder: str, *, history: str, finyear:
     before = history_totals(spark, history, finyear=finyear)
     table = StoredTable(spark, history, PERIOD_KEY)
     settled = partitions_of(table.read().where(~F.col("is_provisional")), table) - {UNDATED}
-    feed = _with_period_key(Warehouse(spark, folder).monthly_stock)
+    feed = _with_period_key(Warehouse(spark, folder).monthly_stock())
     store_final_lines(feed.where(~F.col(PERIOD_KEY).isin(*settled)), history)
     stages = {"provisional": before, "final": history_totals(spark, history, finyear=finyear)}
     return stack(*(months.select(F.lit(stage).alias("stage"), "*") for stage, months in stages.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.reports.purchasing.returns import graded_recommendations, with_rtv_label
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import checkpoint, scratch_path
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
@@ -56,5 +56,7 @@ def rtv_stock_labels(
     wh = Warehouse(spark, folder)
     table = _open(wh, target)
     stock = table.read()
-    stored = table.replace(with_rtv_label(stock, wh, graded_recommendations(wh, stock, as_of), as_of)).read()
+    # The lookup may read the recommendations twice, and they derive from all sales and movements.
+    recommended = checkpoint(graded_recommendations(wh, stock, as_of).select(*PRODUCT, "lrd", "recommendation"))
+    stored = table.replace(with_rtv_label(stock, wh, recommended, as_of)).read()
     return stored.where(F.col("rtv_label").isNotNull()).select("lineid", *PRODUCT, "lrd", "recommendation", "rtv_label")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_DAY
-from tillhouse.functions.fiscal import in_period, on_days
+from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import AMOUNT, totals
 from tillhouse.functions.periods import Period
 from tillhouse.operators.grouping import latest, side_by_side
@@ -67,7 +67,7 @@ def fifo_three_way_check(spark: SparkSession, folder: str, *, as_of: date = REPO
         ["company", "itemgroupid"],
         side("ageing", wh.ageing_stock, "itemgroupname", "total_stk_qty", "total_stk"),
         side("ledger", wh.ledger.where(on_days(last=as_of)), "itemgroupid", "netqty", "netcost"),
-        side("statement", wh.statement.where(in_period(Period.of(as_of))), "itemgroupid", "qtystkend", "ancpstkend"),
+        side("statement", wh.statement(Period.of(as_of)), "itemgroupid", "qtystkend", "ancpstkend"),
     )
     variances = {
         f"var_{source}": (F.col("value_ageing") - F.col(f"value_{source}")).cast(AMOUNT)

@@ -44,9 +44,7 @@ def monthly_sales(wh: Warehouse, as_of: date, months: int) -> DataFrame:
 def _monthly_stock(wh: Warehouse, as_of: date, months: int) -> DataFrame:
     periods = [Period.of(shift_months(as_of, -ago)) for ago in range(months)]
     months_ago = F.coalesce(*(F.when(in_period(period), ago) for ago, period in enumerate(periods)))
-    in_years = F.col("finyear").isin(*{period.finyear for period in periods})
-    lines = wh.monthly_stock.where(in_years & months_ago.isNotNull())
-    return _month_columns(lines, months_ago, "total_stk_qty", months, "qtyoh")
+    return _month_columns(wh.monthly_stock(*periods), months_ago, "total_stk_qty", months, "qtyoh")
 
 
 def sop_base(

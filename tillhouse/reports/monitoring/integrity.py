@@ -8,7 +8,7 @@ from tillhouse.functions.money import or_zero, totals
 from tillhouse.operators.grouping import repeated_keys, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.warehouse import PRODUCT, Warehouse
+from tillhouse.sources.warehouse import PRODUCT, Warehouse, with_stock_codes
 
 # The column that should identify a row, for the tables that have one.
 RECORD_KEYS = {
@@ -74,8 +74,8 @@ def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         "factsales": wh.sales.select(*PRODUCT, "locationkey"),
         "factinventory": wh.ledger.select(*PRODUCT, "locationkey"),
         "factpurchaseorder": wh.orders.select(*PRODUCT, "locationkey"),
-        "factscr": wh.statement.select(*PRODUCT, F.col("warehouse").alias("warehouseid")),
-        "factstock": wh.stock.select(*PRODUCT, "warehouseid"),
+        "factscr": wh.statement().select(*PRODUCT, F.col("warehouse").alias("warehouseid")),
+        "factstock": with_stock_codes(wh.table("factstock")).select(*PRODUCT, "warehouseid"),
     }
     # Per lookup, its key and a column that is null after a miss.
     lookups = {

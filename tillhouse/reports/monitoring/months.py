@@ -2,23 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import REGION, REPORTING_DAY
 from tillhouse.functions.classes import is_owned_stock
-from tillhouse.functions.fiscal import in_period, month_number
+from tillhouse.functions.fiscal import month_number
 from tillhouse.functions.money import AMOUNT, or_zero, totals
 from tillhouse.functions.periods import Period
 from tillhouse.reports.reconciliation.statement import is_owned_goods
 from tillhouse.sources.warehouse import Warehouse
 
 
+def _in_fiscal_year(as_of: date) -> Column:
+    return F.col("finyear") == Period.of(as_of).finyear
+
+
 def inventory_mom(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """Show this fiscal year's month-end USD stock and provision of owned goods, and their monthly change."""
-    lines = Warehouse(spark, folder).monthly_stock
+    lines = Warehouse(spark, folder).monthly_stock()
     months = (
-        lines.where((F.col("finyear") == Period.of(as_of).finyear) & is_owned_stock())
+        lines.where(_in_fiscal_year(as_of) & is_owned_stock())
         .groupBy("finyear", "finmonth")
         .agg(month_number("finmonth").alias("fiscalmonthno"), *totals("total_stk_usd", "total_prov_usd"))
         .where(F.col("fiscalmonthno").isNotNull())
@@ -36,7 +40,7 @@ def statement_by_company(spark: SparkSession, folder: str, *, as_of: date = REPO
 
     ``total_region`` covers all lines, so it exceeds the columns' sum when lines have another company or none.
     """
-    lines = Warehouse(spark, folder).statement.where((F.col("finyear") == Period.of(as_of).finyear) & is_owned_goods())
+    lines = Warehouse(spark, folder).statement().where(_in_fiscal_year(as_of) & is_owned_goods())
     cells = lines.groupBy("finmonth", "company").agg(F.count("*").alias("lines"), *totals(closing="ancpstkend_usd"))
     columns = {code.lower(): or_zero(F.when(F.col("company") == code, F.col("closing"))) for code in REGION}
     return cells.groupBy("finmonth").agg(
@@ -49,6 +53,6 @@ def statement_by_company(spark: SparkSession, folder: str, *, as_of: date = REPO
 def statement_batches(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """List each company's statement batches with owned goods for the fiscal month of ``as_of``."""
     period = Period.of(as_of)
-    lines = Warehouse(spark, folder).statement.where(in_period(period) & is_owned_goods())
+    lines = Warehouse(spark, folder).statement(period).where(is_owned_goods())
     month_no = F.lit(period.number).alias("fiscalmonthno")
     return lines.select("finyear", "finmonth", month_no, "company", "refrecid").distinct()

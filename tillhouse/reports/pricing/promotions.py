@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_YEAR
-from tillhouse.functions.classes import CORE_RETAIL, yes_no
+from tillhouse.functions.classes import CORE_RETAIL
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import totals, unit_discount, unit_discount_exceeds, usd_totals
 from tillhouse.functions.periods import Period
+from tillhouse.functions.text import yes_no
 from tillhouse.reports.sales.measures import PROFIT, PROFIT_USD, profit_measures
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import RECEPTION, REPORTING_DAY, TRADED_GROUPS, VENDOR_RETURN
-from tillhouse.functions.classes import yes_no
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import or_zero, totals
 from tillhouse.functions.periods import year_start
+from tillhouse.functions.text import yes_no
 from tillhouse.operators.grouping import once_per_record
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.timelines import by_day, receptions_after

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import OUTSIDE_REGION, REPORTING_DAY, REPORTING_MONTH, REPORTING_YEAR, TOLERANCE
-from tillhouse.functions.fiscal import in_period, on_days
+from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import AMOUNT, USD, totals, usd
 from tillhouse.functions.periods import Period
 from tillhouse.operators.grouping import side_by_side, stack
@@ -47,7 +47,7 @@ def _ledger_side(wh: Warehouse, cutoff: date, detail: Sequence[str]) -> DataFram
 
 
 def _statement_side(wh: Warehouse, period: Period) -> DataFrame:
-    return wh.statement.where(in_period(period)).withColumnsRenamed(_STATEMENT_NAMES)
+    return wh.statement(period).withColumnsRenamed(_STATEMENT_NAMES)
 
 
 def _reconcile(wh: Warehouse, period: Period, cutoff: date | None, detail: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.codes import REPORTING_MONTH, REPORTING_YEAR
-from tillhouse.functions.fiscal import in_period, on_days
+from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import AMOUNT, USD, usd
 from tillhouse.functions.periods import Period
 from tillhouse.operators.grouping import side_by_side
@@ -51,7 +51,7 @@ def _statement_side(wh: Warehouse, period: Period, keys: Sequence[str]) -> DataF
         costtr=F.col("ancpsalestr_usd"),
     )
     return (
-        wh.statement.where(in_period(period))
+        wh.statement(period)
         .withColumnsRenamed({"warehouse": "warehouseid", "vendid": "vendorid", "itemid": "productid"})
         .select(*PRODUCT, "warehouseid", "vendorid", "itemgroupid", "productid", *measures)
         .transform(wh.with_product, *_MODEL, *HIERARCHY, sums=list(_MEASURES))

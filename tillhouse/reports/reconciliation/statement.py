@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import OWNED_GROUPS, REPORTING_MONTH, REPORTING_YEAR, SERVICES, TOLERANCE
-from tillhouse.functions.fiscal import in_period, period_start
+from tillhouse.functions.fiscal import period_start
 from tillhouse.functions.money import AMOUNT, totals
 from tillhouse.functions.periods import Period
 from tillhouse.operators.grouping import at_grains, once_per_record, side_by_side
@@ -31,7 +31,7 @@ def statement_totals(
         "batch": [*group, "refrecid", "warehouse"],
         "brand": [*group, "vendid", "department", "brand"],
     }
-    lines = Warehouse(spark, folder).statement.where(in_period(Period.named(finyear, finmonth)))
+    lines = Warehouse(spark, folder).statement(Period.named(finyear, finmonth))
     result = at_grains(lines, grains, *totals("qtystkend", "ancpstkend", "ancpstkend_usd"))
     return result.where((F.col("grain") != "brand") | is_owned_goods())
 
@@ -43,7 +43,7 @@ def statement_lines_mtd(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh = Warehouse(spark, folder)
     completed = once_per_record(wh.table("reportheader").where(F.col("fromdate").isNotNull()))
-    batches = wh.statement.groupBy("itemgroupid", "company", "refrecid", "warehouse").agg(
+    batches = wh.statement().groupBy("itemgroupid", "company", "refrecid", "warehouse").agg(
         *totals("ancpstkstart", "ancpstkend")
     )
     return batches.join(completed, F.col("refrecid") == F.col("recid"), "left_semi")
@@ -66,7 +66,7 @@ def statement_roll_forward(spark: SparkSession, folder: str, *, tolerance: Decim
 
     Only months that follow a month with lines are checked. A position missing from either month counts as 0.
     """
-    statement = Warehouse(spark, folder).statement
+    statement = Warehouse(spark, folder).statement()
     keys = ["month_start", "company", "warehouse", "itemid"]
     # Two short rows per valid period: the calendar bounds the broadcast, whatever the statement's size.
     values = statement.join(F.broadcast(_month_changes(statement)), ["finyear", "finmonth"]).select(

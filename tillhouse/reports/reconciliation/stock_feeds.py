@@ -39,7 +39,7 @@ def stock_history_check(spark: SparkSession, folder: str) -> DataFrame:
     Values are in local currency, and variances are feed minus ledger. Ledger copies count, as in reconciliations.
     """
     wh = Warehouse(spark, folder)
-    periods = wh.monthly_stock.groupBy("company", "finyear", "finmonth").agg(
+    periods = wh.monthly_stock().groupBy("company", "finyear", "finmonth").agg(
         F.count("*").alias("feed_lines"), *totals(qty_feed="total_stk_qty", value_feed="total_stk")
     )
     feed = periods.withColumn("month_end", F.last_day(period_start(F.col("finyear"), F.col("finmonth"))))

@@ -1,13 +1,17 @@
 """The raw tables of one input folder, with their codes normalised, and the lookups between them."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.classes import LEVEL_ATTRIBUTES, sales_level
+from tillhouse.functions.fiscal import in_period
 from tillhouse.functions.money import usd
+from tillhouse.functions.periods import Period
+from tillhouse.functions.text import in_any_case
 from tillhouse.operators.grouping import latest
 from tillhouse.operators.lookup import CODE_TABLE_BYTES, lookup
 from tillhouse.sources.schemas import SCHEMAS
@@ -20,13 +24,20 @@ SHELF = ["company", "locationkey", "productkey"]
 HIERARCHY = ["department", "subdepartment", "class_name", "subclass"]
 
 
-def with_company_and_day(movements: DataFrame) -> DataFrame:
-    """Add the upper-cased ``company`` and ``trans_day`` to raw sales or ledger rows.
+def _with_day(movements: DataFrame) -> DataFrame:
+    """A table that is partitioned by ``trans_day`` keeps that column, so that filters on days skip whole folders."""
+    if "trans_day" in movements.columns:
+        return movements
+    return movements.withColumn("trans_day", F.col("transdate").cast("date"))
 
-    A table that is partitioned by ``trans_day`` keeps that column, so that filters on days skip whole folders.
-    """
-    day = F.col("trans_day" if "trans_day" in movements.columns else "transdate")
-    return movements.withColumns({"trans_day": day.cast("date"), "company": F.upper("companyid")})
+
+def _of_periods(lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    return lines.where(reduce(or_, map(in_period, periods))) if periods else lines
+
+
+def with_company_and_day(movements: DataFrame) -> DataFrame:
+    """Add the upper-cased ``company`` and ``trans_day`` to raw sales or ledger rows."""
+    return _with_day(movements.withColumn("company", F.upper("companyid")))
 
 
 def with_stock_codes(lines: DataFrame) -> DataFrame:
@@ -59,64 +70,61 @@ class Warehouse:
         """A raw table as it is, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _scoped(self, rows: DataFrame) -> DataFrame:
-        return rows if self.company is None else rows.where(F.col("company") == self.company.upper())
+    def _of_company(self, name: str, column: str = "companyid") -> DataFrame:
+        rows = self.table(name)
+        if self.company is not None:
+            rows = rows.where(in_any_case(column, self.company))
+        return rows.withColumn("company", F.upper(column))
 
     @cached_property
     def sales(self) -> DataFrame:
         """Receipt and invoice lines, copies included."""
-        return self._scoped(with_company_and_day(self.table("factsales")))
+        return _with_day(self._of_company("factsales"))
 
     @cached_property
     def ledger(self) -> DataFrame:
         """Stock movements, copies included, with the ``vendorid`` and ``itemgroupid`` they were booked under."""
         booked = {"apntprimaryvendorid_it": "vendorid", "ltitemgroupid_it": "itemgroupid"}
-        return self._scoped(with_company_and_day(self.table("factinventory")).withColumnsRenamed(booked))
+        return _with_day(self._of_company("factinventory")).withColumnsRenamed(booked)
 
     @cached_property
     def orders(self) -> DataFrame:
         """Purchase order lines, with their store as ``locationkey``."""
-        orders = self.table("factpurchaseorder").withColumnRenamed("storekey", "locationkey")
-        return self._scoped(orders.withColumn("company", F.upper("companyid")))
+        return self._of_company("factpurchaseorder").withColumnRenamed("storekey", "locationkey")
 
-    @cached_property
-    def statement(self) -> DataFrame:
-        """Lines of the independent monthly stock and sales statement."""
-        codes = {"company": "dataareaid", "finmonth": "finmonth", "department": "deptname"}
-        return self._scoped(self.table("factscr").withColumns({name: F.upper(raw) for name, raw in codes.items()}))
+    def statement(self, *periods: Period) -> DataFrame:
+        """Lines of the independent stock and sales statement, for the given periods or for all."""
+        lines = _of_periods(self._of_company("factscr", "dataareaid"), periods)
+        return lines.withColumns({"finmonth": F.upper("finmonth"), "department": F.upper("deptname")})
 
-    @cached_property
-    def stock(self) -> DataFrame:
-        """Stock lines of all three feeds."""
-        return self._scoped(with_stock_codes(self.table("factstock")))
+    def _stock(self, feed: str, periods: Sequence[Period] = ()) -> DataFrame:
+        lines = self._of_company("factstock", "company").where(F.col("feed") == feed)
+        return with_stock_codes(_of_periods(lines, periods))
+
+    def monthly_stock(self, *periods: Period) -> DataFrame:
+        """Final month-end stock, for the given periods or for all."""
+        return self._stock("monthly", periods)
 
-    @property
+    @cached_property
     def current_stock(self) -> DataFrame:
         """Stock on the reporting day."""
-        return self.stock.where(F.col("feed") == "current")
-
-    @property
-    def monthly_stock(self) -> DataFrame:
-        """Final month-end stock."""
-        return self.stock.where(F.col("feed") == "monthly")
+        return self._stock("current")
 
-    @property
+    @cached_property
     def ageing_stock(self) -> DataFrame:
         """Lines of the latest FIFO ageing report that are not marked as deleted."""
-        return self.stock.where((F.col("feed") == "ageing") & (F.col("isdeleted") == 0))
+        return self._stock("ageing").where(F.col("isdeleted") == 0)
 
     @cached_property
     def prices(self) -> DataFrame:
         """List prices and price agreements, with the item number also as ``productid``."""
-        codes = {"company": F.upper("dataareaid"), "productid": F.col("itemid")}
-        return self._scoped(self.table("itemprice").withColumns(codes))
+        return self._of_company("itemprice", "dataareaid").withColumn("productid", F.col("itemid"))
 
     @cached_property
     def products(self) -> DataFrame:
         """Product records, with the levels of ``HIERARCHY`` and ``brand`` under those names."""
         names = {"hir2": "subdepartment", "hir3": "class_name", "hir4": "subclass", "ltbrand": "brand"}
-        products = self.table("dimproduct").withColumnsRenamed(names)
-        return self._scoped(products.withColumns({"company": F.upper("companyid"), "department": F.upper("hir1")}))
+        return self._of_company("dimproduct").withColumnsRenamed(names).withColumn("department", F.upper("hir1"))
 
     @cached_property
     def vendors(self) -> DataFrame:

@@ -43,7 +43,8 @@ def follow_store_sales(spark: SparkSession, landing: Landing, *, folder: str, ta
         return rows.groupBy(*keys, "year").agg(*counts, *totals("qty"), *usd_totals("sales_usd"))
 
     def update(batch: DataFrame) -> None:
-        additions = Warehouse(spark, folder).with_rate(days.admit(batch)).select(
+        new_lines = Warehouse(spark, folder).with_rate(days.admit(batch))
+        additions = new_lines.select(
             *keys,
             F.year("trans_day").alias("year"),
             F.lit(1).alias("line_count"),
