@@ -4,6 +4,7 @@ from tests.support.results import by_key, rows_of
 from tillhouse.reports.purchasing.activity import (
     first_receipt_date,
     last_receipt_date,
+    open_purchase_orders,
     product_demand,
     purchases_by_subclass,
 )
@@ -89,6 +90,15 @@ def test_recommendations_at_their_limits(spark, folder_of):
         by_key(job(spark, folder), "productkey", "recommendation") for job in (rtv_recommend_v1, rtv_recommend_v2)
     )
     assert [(change, plain[key], graded[key]) for key, (change, _, _) in enumerate(cases)] == cases
+    unsold = rtv_recommend_v2(spark, folder, without_cover="Review").where("recommendation = 'Review'")
+    assert [products[key]["sold"] for (key,) in rows_of(unsold, "productkey")] == [0]
+
+
+def test_which_approvals_count_is_a_parameter(spark, folder_of):
+    orders = [{**OPEN_ORDER, "podate": "2026-10-01", "approvalstatus": code, "purchqty": code} for code in (30, 40, 50)]
+    folder = folder_of(factpurchaseorder=orders)
+    assert rows_of(open_purchase_orders(spark, folder), "purchqty") == [(90,)]
+    assert rows_of(open_purchase_orders(spark, folder, excluded_approvals=[30, 40]), "purchqty") == [(50,)]
 
 
 def test_zero_divisors_give_null_health_measures(spark, folder_of):

@@ -95,11 +95,13 @@ def demand_lines(wh: Warehouse, as_of: date) -> DataFrame:
     )
 
 
-def open_orders(wh: Warehouse, as_of: date, excluded_stores: Sequence[str] = NON_TRADING_STORES) -> DataFrame:
+def open_orders(
+    wh: Warehouse, as_of: date, excluded_stores: Sequence[str], excluded_approvals: Sequence[int] = (UNCONFIRMED,)
+) -> DataFrame:
     """Totals per product of the recent, confirmed order lines that are still outstanding."""
     is_expected = on_days(as_of - timedelta(days=MAX_ORDER_AGE_DAYS), column="podate")
     return (
-        wh.orders.where(_is_outstanding() & (F.col("approvalstatus") != UNCONFIRMED) & is_expected)
+        wh.orders.where(_is_outstanding() & ~F.col("approvalstatus").isin(*excluded_approvals) & is_expected)
         .transform(wh.with_store, "storetype")
         .where(~F.col("storetype").isin(*excluded_stores))
         .groupBy(*PRODUCT)
@@ -107,9 +109,14 @@ def open_orders(wh: Warehouse, as_of: date, excluded_stores: Sequence[str] = NON
     )
 
 
-def open_purchase_orders(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Total per product the confirmed orders of the last 45 days that trading stores have not fully received."""
-    return open_orders(Warehouse(spark, folder), as_of)
+def open_purchase_orders(
+    spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY, excluded_approvals: Sequence[int] = (UNCONFIRMED,)
+) -> DataFrame:
+    """Total per product the confirmed orders of the last 45 days that trading stores have not fully received.
+
+    ``excluded_approvals`` lists the approval codes that do not count as confirmed.
+    """
+    return open_orders(Warehouse(spark, folder), as_of, NON_TRADING_STORES, excluded_approvals)
 
 
 def product_demand(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:

@@ -96,11 +96,14 @@ def plain_recommendations(wh: Warehouse, stock: DataFrame, as_of: date) -> DataF
     return _positions(wh, stock, as_of, activity.UNSALEABLE_STORES).withColumn("recommendation", verdict)
 
 
-def graded_recommendations(wh: Warehouse, stock: DataFrame, as_of: date) -> DataFrame:
+def graded_recommendations(
+    wh: Warehouse, stock: DataFrame, as_of: date, without_cover: str = NOT_RECOMMENDED
+) -> DataFrame:
     """Per product in trading stores, a ``recommendation`` by weeks of cover if the stock is slow and returnable."""
-    qualifies = _is_slow_stock(as_of) & (F.col("returnstatus") == 1) & F.col("weeks_of_cover").isNotNull()
+    qualifies = _is_slow_stock(as_of) & (F.col("returnstatus") == 1)
     action = (
-        F.when(_is_sold_within(NO_ACTION_WEEKS), NO_ACTION)
+        F.when(F.col("weeks_of_cover").isNull(), without_cover)
+        .when(_is_sold_within(NO_ACTION_WEEKS), NO_ACTION)
         .when(_is_sold_within(PROMOTION_WEEKS), PROMOTE)
         .otherwise(RETURN_TO_VENDOR)
     )
@@ -170,13 +173,16 @@ def rtv_recommend_v1(spark: SparkSession, folder: str, *, as_of: date = REPORTIN
     return products.select(*PRODUCT, *_ON_HAND, "lrd", "open_po_qty", "recommendation")
 
 
-def rtv_recommend_v2(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
+def rtv_recommend_v2(
+    spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY, without_cover: str = NOT_RECOMMENDED
+) -> DataFrame:
     """Recommend no action, a promotion or a return for slow stock that its vendor takes back.
 
-    The limits are 12 and 25 weeks of cover. Products without sales this year have no cover and get ``'NO'``.
+    The limits are 12 and 25 weeks of cover. Slow stock whose cover is undefined, mostly because none of it has sold
+    this year, gets the recommendation ``without_cover``.
     """
     wh = Warehouse(spark, folder)
-    products = graded_recommendations(wh, wh.current_stock, as_of)
+    products = graded_recommendations(wh, wh.current_stock, as_of, without_cover)
     return products.select(*PRODUCT, "ohqty", "stock_usd", "lrd", "weeks_of_cover", "recommendation")
 
 
