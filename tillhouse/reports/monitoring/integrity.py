@@ -64,6 +64,12 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_keys(stack(*ids), ["table_name", "record_id"])
 
 
+def _outcome(lookup_name: str, key: Column, result: Column) -> Column:
+    """Whether a lookup's key ``is_null``, and the key as ``unknown`` if it gave no result."""
+    unknown = F.when(result.isNull(), key)
+    return F.struct(F.lit(lookup_name).alias("lookup_name"), key.isNull().alias("is_null"), unknown.alias("unknown"))
+
+
 def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count, per fact table, the rows that find no product, store or exchange rate and so drop out of reports.
 
@@ -77,39 +83,38 @@ def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         "factscr": wh.statement().select(*PRODUCT, F.col("warehouse").alias("warehouseid")),
         "factstock": with_stock_codes(wh.table("factstock")).select(*PRODUCT, "warehouseid"),
     }
-    # Per lookup, its key and a column that is null after a miss.
-    lookups = {
-        "product": (F.col("productkey").cast("string"), F.col("product")),
-        "store": (F.coalesce(F.col("locationkey").cast("string"), "warehouseid"), F.coalesce("store", "warehouse")),
-        "rate": (F.col("company"), F.col("rate")),
-    }
-    outcomes = [
-        F.struct(F.lit(name).alias("lookup_name"), key.alias("key"), found.isNull().alias("missed"))
-        for name, (key, found) in lookups.items()
-    ]
+    found = F.lit(True)
     tried = (
         stack(*(rows.withColumns({"table_name": F.lit(name), "rows": F.lit(1)}) for name, rows in facts.items()))
-        .transform(wh.with_product, F.lit(True).alias("product"), sums=["rows"])
-        .transform(wh.with_store, F.lit(True).alias("store"))
-        .transform(wh.with_store, F.lit(True).alias("warehouse"), on=["warehouseid"])
+        .transform(wh.with_product, found.alias("product"), sums=["rows"])
+        .transform(wh.with_store, found.alias("store"))
+        .transform(wh.with_store, found.alias("warehouse"), on=["warehouseid"])
         .transform(wh.with_rate)
     )
+    # Product keys are the only ones that grow with trade. Folding the matched ones into one leaves few rows.
+    unless_found = F.when(F.col("product"), 0).otherwise(F.col("productkey")).alias("productkey")
+    folded = tried.groupBy(*tried.drop("productkey", "rows").columns, unless_found).agg(F.sum("rows").alias("rows"))
+    outcomes = [
+        _outcome("product", F.col("productkey").cast("string"), F.col("product")),
+        _outcome(
+            "store", F.coalesce(F.col("locationkey").cast("string"), "warehouseid"), F.coalesce("store", "warehouse")
+        ),
+        _outcome("rate", F.col("company"), F.col("rate")),
+    ]
     # A row that counts for nothing keeps each table in the report even when it is empty.
     placeholders = spark.range(1).select(F.explode(F.lit(list(facts))).alias("table_name"))
-    is_unknown = F.col("missed") & F.col("key").isNotNull()
-
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("rows"))))
-
+    counted = {
+        "row_count": F.lit(True),
+        "null_key_rows": F.col("is_null"),
+        "unmatched_rows": F.col("unknown").isNotNull(),
+    }
     return (
-        stack(tried, placeholders)
+        stack(folded, placeholders)
         .select("table_name", "rows", F.inline(F.array(*outcomes)))
         .groupBy("table_name", "lookup_name")
         .agg(
-            or_zero(F.sum("rows")).alias("row_count"),
-            rows_where(F.col("key").isNull()).alias("null_key_rows"),
-            rows_where(is_unknown).alias("unmatched_rows"),
-            F.count_distinct(F.when(is_unknown, F.col("key"))).alias("unmatched_keys"),
+            *(or_zero(F.sum(F.when(counts, F.col("rows")))).alias(name) for name, counts in counted.items()),
+            F.count_distinct("unknown").alias("unmatched_keys"),
         )
     )
 
