@@ -34,7 +34,7 @@ def test_issue_cost_equals_a_replay(spark, any_folder, either_size):
     assert_same_rows(fifo_issue_cost(spark, any_folder).collect(), replay.issue_costs(any_folder))
 
 
-def test_chains_equal_a_graph_search(spark, any_folder):
+def test_chains_equal_a_graph_search(spark, any_folder, either_size):
     assert_same_rows(repurchase_chains(spark, any_folder).collect(), replay.repurchase_chains(any_folder))
 
 

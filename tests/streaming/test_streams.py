@@ -135,3 +135,28 @@ def test_compacting_the_journal_counts_nothing_twice(spark, stream):
     stream.deliver(stream.case.files[:2])
     assert compact_table(spark, f"{stream.target}/journal", min_writes=2)
     assert stream.deliver(stream.case.files[2:]) == stream.case.expected
+
+
+@pytest.mark.parametrize("stream", ["stock balance", "list prices"], indirect=True)
+def test_the_number_of_buckets_cannot_change(stream):
+    stream.options["buckets"] = 4
+    stream.deliver(stream.case.files[:1])
+    stream.options["buckets"] = 8
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        stream.deliver(stream.case.files[1:])
+
+
+def test_with_an_interval_a_job_keeps_watching(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = prices.follow_list_prices(spark, Landing(str(landing), interval="100 milliseconds"), target=target)
+    try:
+        for recid in (1, 2):
+            # Spark ignores names that start with a dot, so it never sees half a file.
+            write_table(landing / ".draft", "itemprice", [{"recid": recid, "moduletype": 2}])
+            (landing / ".draft").rename(landing / f"{recid}.parquet")
+            while StoredTable(spark, target).version < recid:
+                assert not job.awaitTermination(0.1)
+            assert rows_of(prices.read_list_prices(spark, target), "recid") == [(recid,)]
+    finally:
+        job.stop()

@@ -44,7 +44,15 @@ def test_stock_health_reads_and_shuffles_each_table_once(spark, sample_folder, a
 
 
 @pytest.mark.parametrize(
-    "name", ["fifo_issue_cost", "fifo_stock_ageing", "moving_average_cost", "fifo_three_way_check"]
+    "name",
+    [
+        "fifo_issue_cost",
+        "fifo_stock_ageing",
+        "fifo_three_way_check",
+        "moving_average_cost",
+        "negative_stock_spells",
+        "repurchase_chains",
+    ],
 )
 def test_one_shuffle_is_enough_without_hot_keys(spark, sample_folder, name):
     assert plan_of(REPORTS[name](spark, sample_folder)).count("Exchange") == 1

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.stored import StoredTable, gathered
 
-# Tables without a date are partitioned into hash buckets. The count is part of their layout and must not change.
+# Tables without a date are partitioned into hash buckets. More of them mean less to rewrite for a small change.
 BUCKET = "bucket"
-BUCKETS = 16
+DEFAULT_BUCKETS = 16
 
 # A delivery is small if it has no more rows than this; their ids take about 32 MB in memory.
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def bucket_of(key: str) -> Column:
-    """The ``BUCKET`` column for a key."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS)).alias(BUCKET)
+def bucket_of(key: str, table: StoredTable, buckets: int) -> Column:
+    """The ``BUCKET`` column for a key. Writers record the count as progress ``buckets``, since it must never change."""
+    if table.progress.get("buckets", buckets) != buckets:
+        raise ValueError(f"{table.path} has {table.progress['buckets']} buckets, not {buckets}")
+    return F.pmod(F.hash(key), F.lit(buckets)).alias(BUCKET)
 
 
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[int]:

@@ -54,6 +54,14 @@ def per_key(
     return stack(calculation(rows.where(~is_hot).repartition(*keys), whole), calculation(rows.where(is_hot), sliced))
 
 
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], calculation: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let the groupings and windows of a calculation that treats each key on its own share one shuffle.
+
+    Hot keys are left out of that shuffle and take the calculation's own, which shrink them step by step.
+    """
+    return per_key(rows, keys, lambda part, _: calculation(part))
+
+
 def running_whole(
     keys: Sequence[str], rows: DataFrame, order: Order, aggregate: Aggregate, **values: Column
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Goods that go back to a vendor and are bought again soon after, which makes old stock look new."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import or_zero, totals
 from tillhouse.functions.periods import year_start
 from tillhouse.functions.text import yes_no
-from tillhouse.operators.grouping import once_per_record
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.running import in_one_shuffle
 from tillhouse.operators.timelines import by_day, receptions_after
 from tillhouse.sources.views import publish
 from tillhouse.sources.warehouse import HIERARCHY, PRODUCT, VENDOR, Warehouse
@@ -65,19 +66,11 @@ def repurchase_after_return(
     return report
 
 
-def repurchase_chains(spark: SparkSession, folder: str, *, within_days: int = REPURCHASE_DAYS) -> DataFrame:
-    """Group a product's returns and receptions that follow each other closely into chains, to expose churning.
-
-    A return day and a reception day are linked if they are at most ``within_days`` apart, and a chain is all
-    that is connected by links. Two links that overlap in time are always connected, so no graph search is
-    needed: a new chain begins on every day that no earlier link reaches.
-    """
-    purchases = Warehouse(spark, folder).ledger.where(
-        F.col("productkey").isNotNull() & F.col("purchasetype").isin(VENDOR_RETURN, RECEPTION)
-    )
+def _chains(purchases: DataFrame, within_days: int) -> DataFrame:
+    """Two links that overlap in time are always connected, so a chain begins on every day that no link reaches."""
     is_return, qty, day = F.col("purchasetype") == VENDOR_RETURN, F.col("netqty"), F.col("trans_day")
     days = (
-        once_per_record(purchases, *PRODUCT, "trans_day", "purchasetype", "netqty")
+        purchases.distinct()
         .groupBy(*PRODUCT, "trans_day")
         .agg(*totals(qty_returned=F.when(is_return, qty), qty_received=F.when(~is_return, qty)))
     )
@@ -104,3 +97,16 @@ def repurchase_chains(spark: SparkSession, folder: str, *, within_days: int = RE
         .where((F.col("return_days") > 0) & (F.col("reception_days") > 0))
         .drop("chain")
     )
+
+
+def repurchase_chains(spark: SparkSession, folder: str, *, within_days: int = REPURCHASE_DAYS) -> DataFrame:
+    """Group a product's returns and receptions that follow each other closely into chains, to expose churning.
+
+    A return day and a reception day are linked if they are at most ``within_days`` apart, and a chain is all
+    that is connected by links. Copies of a record count once.
+    """
+    purchases = Warehouse(spark, folder).ledger.where(
+        F.col("productkey").isNotNull() & F.col("purchasetype").isin(VENDOR_RETURN, RECEPTION)
+    )
+    records = purchases.select("recid", *PRODUCT, "trans_day", "purchasetype", "netqty")
+    return in_one_shuffle(records, PRODUCT, partial(_chains, within_days=within_days))

@@ -1,6 +1,7 @@
 """Stock over time, rebuilt from the movement ledger."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import AMOUNT, or_zero, totals
 from tillhouse.functions.periods import shift_months
 from tillhouse.operators.costing import average_costs
-from tillhouse.operators.grouping import once_per_record
+from tillhouse.operators.running import in_one_shuffle
 from tillhouse.operators.timelines import by_day
 from tillhouse.sources.warehouse import PRODUCT, SHELF, Warehouse
 
@@ -42,15 +43,8 @@ def ledger_month_end_balances(
     )
 
 
-def negative_stock_spells(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Find the unbroken runs of days on which a store closed with less than nothing of a product.
-
-    They point at receptions or transfers that were booked late or never. Dips within a day do not count, and
-    a run that still lasts on ``as_of`` ends there with ``is_open`` set.
-    """
-    ledger = Warehouse(spark, folder).ledger.where(on_days(last=as_of))
-    placed = ledger.where(F.col("locationkey").isNotNull() & F.col("productkey").isNotNull())
-    days = once_per_record(placed, *SHELF, "trans_day", "netqty").groupBy(*SHELF, "trans_day").agg(*totals("netqty"))
+def _spells(movements: DataFrame, as_of: date) -> DataFrame:
+    days = movements.distinct().groupBy(*SHELF, "trans_day").agg(*totals("netqty"))
     timeline = by_day(SHELF)
     return (
         days.withColumns({"closing": F.sum("netqty").over(timeline), "next_day": F.lead("trans_day").over(timeline)})
@@ -69,6 +63,17 @@ def negative_stock_spells(spark: SparkSession, folder: str, *, as_of: date = REP
     )
 
 
+def negative_stock_spells(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Find the unbroken runs of days on which a store closed with less than nothing of a product.
+
+    They point at receptions or transfers that were booked late or never. Dips within a day do not count, and
+    a run that still lasts on ``as_of`` ends there with ``is_open`` set.
+    """
+    ledger = Warehouse(spark, folder).ledger.where(on_days(last=as_of))
+    placed = ledger.where(F.col("locationkey").isNotNull() & F.col("productkey").isNotNull())
+    return in_one_shuffle(placed.select("recid", *SHELF, "trans_day", "netqty"), SHELF, partial(_spells, as_of=as_of))
+
+
 def moving_average_cost(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """Recompute every product's weighted average cost from its whole ledger, as a check on the booked one.
 

@@ -1,6 +1,7 @@
 """Counting every record exactly once in a table of totals."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,11 @@ class JournalledTable:
         return self.journal.read(after_version=reflected).where(F.col("admitted_in") > reflected)
 
     def apply(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: set[int] | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partitions: set[int] | None = None,
+        **progress: Any,
     ) -> None:
         """Upsert the changes that follow from the admitted records; see :func:`~tillhouse.operators.merge.upsert`."""
-        upsert(self.table, changes, combine, partitions, journal_version=self.journal.version)
+        upsert(self.table, changes, combine, partitions, journal_version=self.journal.version, **progress)

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.grouping import latest
-from tillhouse.operators.merge import BUCKET, bucket_of, upsert
+from tillhouse.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, upsert
 from tillhouse.reports.pricing.price_lists import NEWEST_RECORD
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.files import Landing
 
 
-def follow_list_prices(spark: SparkSession, landing: Landing, *, target: str) -> StreamingQuery:
+def follow_list_prices(
+    spark: SparkSession, landing: Landing, *, target: str, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep the newest list price per company, item and module, in whichever order the records arrive.
 
     Taking the newest of stored and arriving records gives the same table however often a batch is replayed, so
-    this job needs no journal.
+    this job needs no journal. A batch rewrites only the buckets of its items.
     """
     prices = StoredTable(spark, target, BUCKET)
     keys, values = ["company", "itemid", "moduletype"], ["price", "taxitemgroupid"]
@@ -27,9 +29,9 @@ def follow_list_prices(spark: SparkSession, landing: Landing, *, target: str) ->
         landing.read(spark, "itemprice")
         .where(F.col("moduletype").isNotNull())
         .withColumn("company", F.upper("dataareaid"))
-        .select(*keys, bucket_of("itemid"), *NEWEST_RECORD, *values)
+        .select(*keys, bucket_of("itemid", prices, buckets), *NEWEST_RECORD, *values)
     )
-    return landing.start(records, target, lambda batch: upsert(prices, batch, newest))
+    return landing.start(records, target, lambda batch: upsert(prices, batch, newest, buckets=buckets))
 
 
 def read_list_prices(spark: SparkSession, target: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.functions.money import AMOUNT, or_zero, totals
 from tillhouse.functions.periods import month_end, month_keys
 from tillhouse.operators.grouping import latest
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import BUCKET, bucket_of
+from tillhouse.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of
 from tillhouse.operators.timelines import receptions_after
 from tillhouse.reports.purchasing.repurchases import REPURCHASE_DAYS, SMALL_RETURN_UNITS
 from tillhouse.sources.stored import StoredTable
@@ -21,13 +21,16 @@ from tillhouse.streaming.files import Landing
 from tillhouse.streaming.journal import JournalledTable
 
 
-def follow_stock_balance(spark: SparkSession, landing: Landing, *, target: str) -> StreamingQuery:
+def follow_stock_balance(
+    spark: SparkSession, landing: Landing, *, target: str, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep quantity, value and the latest movement per store and product current.
 
     The latest movement is the one that happened last, not the one that arrived last. Balances are bucketed by
     store, so a batch rewrites only the buckets of the stores that reported.
     """
     balances = JournalledTable(spark, target, BUCKET)
+    bucket = bucket_of("locationkey", balances.table, buckets)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SHELF, BUCKET).agg(
@@ -39,13 +42,13 @@ def follow_stock_balance(spark: SparkSession, landing: Landing, *, target: str)
     def update(batch: DataFrame) -> None:
         additions = balances.admit(batch).select(
             *SHELF,
-            bucket_of("locationkey"),
+            bucket,
             F.col("netqty").alias("onhand_qty"),
             or_zero("netcost").alias("onhand_value"),
             F.lit(1).alias("movements"),
             F.struct("transdate", "recid", "sourcemovement").alias("latest"),
         )
-        balances.apply(additions, add_up)
+        balances.apply(additions, add_up, buckets=buckets)
 
     movements = with_company_and_day(landing.read(spark, "factinventory"))
     needed = ["recid", "transdate", "trans_day", *SHELF, "sourcemovement", "netqty", "netcost"]
