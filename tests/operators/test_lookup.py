@@ -59,3 +59,8 @@ def test_hot_keys_are_those_above_a_fair_share_and_the_minimum(spark, facts):
 def test_the_list_of_hot_keys_is_bounded(facts, as_if_large, monkeypatch):
     monkeypatch.setattr(hot_keys_module, "MAX_LISTED", 1)
     assert len(hot_keys(facts, ["key"])) == 1
+
+
+def test_estimated_sizes_find_a_hot_key_under_the_default_settings(spark):
+    rows = spark.range(900_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert rows_of(rows.where(is_listed(["key"], hot_keys(rows, ["key"]))).distinct()) == [(-1,)]

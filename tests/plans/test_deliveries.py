@@ -37,3 +37,8 @@ def test_a_restart_resumes_with_the_delivery_that_was_cut_short(spark, folder_of
     assert len(completed_deliveries(StoredTable(spark, target))) == 2
     assert rows_of(transaction_fact_daily_merge(spark, folder, target=target)) == TOTALS
     assert StoredTable(spark, target).version == 5
+
+
+def test_a_rerun_picks_up_lines_that_arrived_since(spark, folder_of, target):
+    transaction_fact_daily_merge(spark, folder_of(factsales=SALES[:-1]), target=target)
+    assert rows_of(transaction_fact_daily_merge(spark, folder_of(factsales=SALES), target=target)) == TOTALS

@@ -67,8 +67,8 @@ def transaction_fact_daily_merge(
     """Bring a stored sales table up to date delivery by delivery, and return its totals per day and company.
 
     The deliveries are (1) the backlog, (2) the day before ``as_of``, (3) that day itself and (4) all later
-    arrivals; a restart skips those that are complete. The reporting day is swept once more at the end, for
-    lines of it that were stored late.
+    arrivals. A restart skips those that are complete, except the last, which can still grow. The reporting day is
+    swept once more at the end, for lines of it that were stored late.
     """
     wh = Warehouse(spark, folder)
     table = StoredTable(spark, target or scratch_path(spark, "merged_sales"), MONTH_KEY)
@@ -76,7 +76,7 @@ def transaction_fact_daily_merge(
     reporting_day = Delivery(3, as_of, as_of)
     earlier = [Delivery(1, None, as_of - 2 * day), Delivery(2, as_of - day, as_of - day)]
     for delivery in (*earlier, reporting_day, Delivery(4, as_of + day, None)):
-        if str(delivery) not in completed_deliveries(table):
+        if delivery.last_arrival is None or str(delivery) not in completed_deliveries(table):
             _merge(wh, table, delivery)
     _merge(Warehouse(spark, folder), table, reporting_day)
     return table.read().groupBy("trans_day", "company").agg(

@@ -94,11 +94,10 @@ def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     # Product keys are the only ones that grow with trade. Folding the matched ones into one leaves few rows.
     unless_found = F.when(F.col("product"), 0).otherwise(F.col("productkey")).alias("productkey")
     folded = tried.groupBy(*tried.drop("productkey", "rows").columns, unless_found).agg(F.sum("rows").alias("rows"))
+    store_key = F.coalesce(F.col("locationkey").cast("string"), "warehouseid")
     outcomes = [
         _outcome("product", F.col("productkey").cast("string"), F.col("product")),
-        _outcome(
-            "store", F.coalesce(F.col("locationkey").cast("string"), "warehouseid"), F.coalesce("store", "warehouse")
-        ),
+        _outcome("store", store_key, F.coalesce("store", "warehouse")),
         _outcome("rate", F.col("company"), F.col("rate")),
     ]
     # A row that counts for nothing keeps each table in the report even when it is empty.

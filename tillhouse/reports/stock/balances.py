@@ -22,7 +22,8 @@ def ledger_month_end_balances(
     """Rebuild the closing stock of the last ``months`` months per store and product; empty positions are left out.
 
     Movements are totalled per month first, older ones into the first month, so no window has more than
-    ``months`` rows. Each balance is then repeated until the next month with a movement.
+    ``months`` rows. Each balance is then repeated until the next month with a movement. The last month counts
+    movements up to ``as_of``.
     """
     last_month = as_of.replace(day=1)
     month = F.greatest(F.trunc("trans_day", "month"), F.lit(shift_months(last_month, 1 - months)))

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Totals of one product can still be many. Split their join even if that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for a few hundred groups; the default of 128 would make every task sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.checkpoint.compress": "true",
