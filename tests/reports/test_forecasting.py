@@ -34,6 +34,13 @@ def test_held_out_sales_do_not_reach_the_forecast(spark, sample_folder, tmp_path
     assert rows_of(blind) == rows_of(informed)
 
 
+def test_sales_of_more_than_two_years_ago_reach_the_brand_model(spark, sample_folder, tmp_path):
+    two_years = with_other_sales(sample_folder, tmp_path, "FROM factsales WHERE transdate >= '2024-09-03'")
+    recent, whole = (brand_sales_forecast(spark, folder) for folder in (two_years, sample_folder))
+    assert rows_of(recent.drop("forecastsales_usd")) == rows_of(whole.drop("forecastsales_usd"))
+    assert rows_of(recent) != rows_of(whole)
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "large_sample_folder"])
 def test_the_models_beat_their_baselines(spark, request, tables):
     folder = request.getfixturevalue(tables)

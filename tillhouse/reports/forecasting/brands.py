@@ -1,11 +1,11 @@
-"""Daily core sales per store and brand for the coming weeks, learnt from the two years before."""
+"""Daily core sales per store and brand for the coming weeks, learnt from all earlier sales."""
 
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.classes import CORE_RETAIL
@@ -24,7 +24,9 @@ SERIES = ["warehouseid", "brand"]
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
 YEAR_DAYS = PERIOD_DAYS * PERIODS_PER_YEAR
-HISTORY_PERIODS = 2 * PERIODS_PER_YEAR
+
+# A shorter history is filled up to this many periods with empty ones.
+MIN_PERIODS = 2 * PERIODS_PER_YEAR
 
 # A store and brand are forecast if they had sales in this many days up to the cut-off.
 ACTIVE_DAYS = 91
@@ -34,10 +36,10 @@ CUTOFF = date(2026, 8, 31)
 HORIZON_DAYS = 61
 
 
-def _daily_sales(wh: Warehouse, first_day: date, last_day: date) -> DataFrame:
+def _daily_sales(wh: Warehouse, last_day: date) -> DataFrame:
     """Core ``sales`` in USD and their number of ``lines`` per store, brand and day."""
     return (
-        wh.sales.where(on_days(first_day, last_day))
+        wh.sales.where(on_days(last=last_day))
         .transform(once_per_record, *PRODUCT, "locationkey", "trans_day", "netsales")
         .drop("recid")
         .withColumn("lines", F.lit(1))
@@ -50,7 +52,7 @@ def _daily_sales(wh: Warehouse, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _series(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
+def _series(daily: DataFrame, cutoff: date, days: int, periods: int) -> DataFrame:
     """One row per store and brand.
 
     ``history`` and ``idle_days``, the days since its last sale, come from the training days alone. ``scored``
@@ -59,11 +61,11 @@ def _series(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
     days_ago = F.datediff(F.lit(cutoff), "trans_day")
     is_training = days_ago >= 0
     is_scored = ~is_training | (days_ago - YEAR_DAYS).between(-days, -1)
-    history = [or_zero(F.max(F.when(F.col("period") == back, F.col("sales")))) for back in range(HISTORY_PERIODS)]
+    history = F.transform(F.lit(list(range(periods))), lambda back: or_zero(F.try_element_at("history", back)))
     # A series has one row per day at most, so both groupings can share one shuffle.
     return (
         daily.repartition(*SERIES)
-        .groupBy(*SERIES, F.floor(days_ago / PERIOD_DAYS).alias("period"))
+        .groupBy(*SERIES, F.floor(days_ago / PERIOD_DAYS).cast("int").alias("period"))
         .agg(
             F.sum("sales").cast("double").alias("sales"),
             F.min(F.when(is_training, days_ago)).alias("idle_days"),
@@ -71,18 +73,22 @@ def _series(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
         )
         .groupBy(*SERIES)
         .agg(
-            F.array(*history).alias("history"),
+            F.map_from_entries(F.collect_list(F.struct("period", "sales"))).alias("history"),
             F.min("idle_days").alias("idle_days"),
             F.map_from_entries(F.flatten(F.collect_list("scored"))).alias("scored"),
         )
+        .withColumn("history", history)
     )
 
 
 def _daily_volumes(lines: Mapping[date, int], volumes: Sequence[float], cutoff: date, days: int) -> list[float]:
     """The lines expected on each day after the cut-off: its period's volume, split by the weekdays' shares."""
+    # The history need not be whole weeks, so some weekdays occur in it once more than others.
+    span = (cutoff - min(lines, default=cutoff)).days + 1
+    occurrences = Counter((cutoff - timedelta(days=ago)).weekday() for ago in range(span))
     by_weekday = Counter(dict.fromkeys(range(7), 1))
-    for day, count in lines.items():
-        by_weekday[day.weekday()] += count
+    for day, count in sorted(lines.items()):
+        by_weekday[day.weekday()] += count * span / (7 * occurrences[day.weekday()])
     weeks = PERIOD_DAYS / 7
     return [
         expected_volume(volumes, PERIODS_PER_YEAR, ahead=math.ceil(ahead / PERIOD_DAYS))
@@ -93,27 +99,26 @@ def _daily_volumes(lines: Mapping[date, int], volumes: Sequence[float], cutoff:
     ]
 
 
-def _train(daily: DataFrame, series: DataFrame, cutoff: date, days: int) -> tuple[Column, list[float]]:
-    """The expression for a series' USD per line of the business, and the lines expected on each forecast day."""
-    training = daily.where(on_days(last=cutoff))
-    # One row per calendar day of the two training years.
-    calendar = training.groupBy("trans_day").agg(F.sum("lines"), F.sum(F.abs("sales"))).collect()
+def _business_history(daily: DataFrame, cutoff: date) -> tuple[dict[date, int], list[float], float]:
+    """The lines of the whole business per training day and per period since its first sale, and a line's mean USD."""
+    # One row per calendar day.
+    calendar = daily.where(on_days(last=cutoff)).groupBy("trans_day").agg(F.sum("lines"), F.sum(F.abs("sales")))
+    calendar = calendar.collect()
     lines = {day: count for day, count, _ in calendar}
-    volumes = [0.0] * HISTORY_PERIODS
+    volumes = [0.0] * max((cutoff - min(lines, default=cutoff)).days // PERIOD_DAYS + 1, MIN_PERIODS)
     for day, count in lines.items():
         volumes[(cutoff - day).days // PERIOD_DAYS] += count
     turnover = float(sum(amount for _, _, amount in calendar))
-    sale_size = turnover / sum(volumes) if turnover else 1.0
-    share = learn_share(series, volumes, PERIODS_PER_YEAR, max(round(days / PERIOD_DAYS), 1), sale_size)
-    return share, _daily_volumes(lines, volumes, cutoff, days)
+    return lines, volumes, turnover / sum(volumes) if turnover else 1.0
 
 
 def _backtest(wh: Warehouse, cutoff: date, days: int) -> DataFrame:
     """The forecast beside the day's ``actual_usd`` and the same weekday's sales a year before, ``last_year_usd``."""
-    first_day = cutoff - timedelta(days=HISTORY_PERIODS * PERIOD_DAYS - 1)
-    daily = checkpoint(_daily_sales(wh, first_day, cutoff + timedelta(days=days)))
-    series = checkpoint(_series(daily, cutoff, days))
-    share, daily_volumes = _train(daily, series, cutoff, days)
+    daily = checkpoint(_daily_sales(wh, cutoff + timedelta(days=days)))
+    lines, volumes, sale_size = _business_history(daily, cutoff)
+    series = checkpoint(_series(daily, cutoff, days, len(volumes)))
+    share = learn_share(series, volumes, PERIODS_PER_YEAR, max(round(days / PERIOD_DAYS), 1), sale_size)
+    daily_volumes = _daily_volumes(lines, volumes, cutoff, days)
     day = F.date_add(F.lit(cutoff), F.col("index") + 1)
     return (
         series.where(F.col("idle_days") < ACTIVE_DAYS)
