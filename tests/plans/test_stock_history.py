@@ -41,11 +41,18 @@ def test_a_snapshot_is_described_and_dated(spark, folder_of, snapshot, tmp_path)
     assert rows_of(StoredTable(spark, tmp_path / "backup").read(), "lineid") == [(2,)]
 
 
-def test_later_days_use_the_backup_until_the_next_month_replaces_it(folder_of, snapshot):
+def test_a_run_on_a_later_day_replaces_the_backup(spark, folder_of, snapshot, stored, tmp_path):
+    snapshot(folder_of(factstock=[CURRENT]), as_of=date(2026, 11, 1))
+    snapshot(folder_of(factstock=[{**CURRENT, "lineid": 7}, {**CURRENT, "lineid": 8}]), as_of=date(2026, 11, 2))
+    assert stored() == {7: True, 8: True}
+    assert rows_of(StoredTable(spark, tmp_path / "backup").read(), "lineid") == [(7,), (8,)]
+
+
+def test_on_request_later_days_use_the_backup_until_the_next_month_replaces_it(folder_of, snapshot):
     snapshot(folder_of(factstock=[CURRENT]), as_of=date(2026, 11, 1))
     november = folder_of(factstock=[{**CURRENT, "lineid": 7, "finmonth": "Nov"}])
-    assert rows_of(snapshot(november, as_of=date(2026, 11, 2)), "lineid", "source_day") == [(2, date(2026, 10, 31))]
-    assert rows_of(snapshot(november, as_of=date(2026, 12, 1)), "lineid", "source_day") == [(7, date(2026, 11, 30))]
+    for as_of, row in {date(2026, 11, 2): (2, date(2026, 10, 31)), date(2026, 12, 1): (7, date(2026, 11, 30))}.items():
+        assert rows_of(snapshot(november, as_of=as_of, reuse_backup=True), "lineid", "source_day") == [row]
 
 
 def test_month_end_from_snapshot_to_final_lines_with_stops(spark, folder_of, target, snapshot, stored):

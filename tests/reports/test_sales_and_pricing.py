@@ -16,16 +16,12 @@ AGREEMENT = {"accountcode": "1", "accountrelation": "400", "todate": "1900-01-01
 
 
 @pytest.mark.parametrize(
-    ("company", "year", "expected"), [
-        ("uae", 2026, [1]),
-        (None, 2026, [1, 3]),
-        ("UAE", None, [1, 2]),
-        (None, None, [1, 2, 3]),
-    ]
+    ("filters", "expected"),
+    [({"company": "uae", "year": 2026}, [1]), ({"year": 2026}, [1, 3]), ({"company": "UAE"}, [1, 2]), ({}, [1, 2, 3])],
 )
-def test_either_sales_filter_can_be_left_out(spark, folder_of, company, year, expected):
+def test_either_sales_filter_can_be_left_out(spark, folder_of, filters, expected):
     folder = folder_of(factsales=[{"transdate": "2027-01-31 23:00"}, {"transdate": "2026-01-31"}, {"companyid": "QAT"}])
-    assert [recid for (recid,) in rows_of(select_sales(spark, folder, company=company, year=year), "recid")] == expected
+    assert [recid for (recid,) in rows_of(select_sales(spark, folder, **filters), "recid")] == expected
 
 
 def test_the_grid_shows_years_and_companies_without_sales(spark, folder_of):

@@ -13,6 +13,9 @@ REPORTING_MONTH = Period.of(REPORTING_DAY).finmonth
 # Differences between two sources of up to this many units or this much money are rounding, not findings.
 TOLERANCE = Decimal("0.99")
 
+# The largest company.
+HOME_COMPANY = "UAE"
+
 # Companies of the reporting region, and those that its stock reports leave out.
 REGION = ("UAE", "QAT", "BAH", "OMN", "KAT")
 OUTSIDE_REGION = ("KWT", "JOR", "EGP")
@@ -24,6 +27,9 @@ OWNED_GROUP_NAMES = ("NORMAL PURCHASE", "PURCHASE FOREIGN")
 # Item groups of goods that the retailer orders and prices itself: owned or on consignment.
 TRADED_GROUPS = (*OWNED_GROUPS, "C")
 
+# The ``producttype`` of products whose stock the ledger keeps.
+STOCKED = "0"
+
 # The department that holds no goods.
 SERVICES = "SERVICES"
 
@@ -33,6 +39,8 @@ VENDOR_RETURN = "Return Order"
 
 # Values of the ledger's ``sourcemovement``.
 PURCHASE = "Purchase"
+SALE = "Sales"
 TRANSFER_OUT = "TransferOut"
 TRANSFER_IN = "TransferIn"
-ADJUSTMENTS = ("StockAdjustment", "OtherMovement")
+STOCK_ADJUSTMENT = "StockAdjustment"
+ADJUSTMENTS = (STOCK_ADJUSTMENT, "OtherMovement")

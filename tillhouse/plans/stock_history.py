@@ -99,26 +99,33 @@ def _describe(stock: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def _back_up(wh: Warehouse, backup: str, as_of: date) -> DataFrame:
-    """A copy of current stock in place of last month's. One from an earlier day of this month is kept instead."""
+def _back_up(wh: Warehouse, backup: str, as_of: date, reuse: bool) -> DataFrame:
+    """A copy of current stock in place of the last one, or with ``reuse`` that of an earlier day of this month."""
     table = StoredTable(wh.spark, backup)
     taken_on = date.fromisoformat(table.progress.get("taken_on", date.min.isoformat()))
-    if not as_of.replace(day=1) <= taken_on < as_of:
+    if not (reuse and as_of.replace(day=1) <= taken_on < as_of):
         table.replace(wh.current_stock, taken_on=as_of.isoformat())
     return table.read()
 
 
 def take_snapshot(
-    spark: SparkSession, folder: str, *, history: str, backup: str, as_of: date = REPORTING_DAY + timedelta(days=1)
+    spark: SparkSession,
+    folder: str,
+    *,
+    history: str,
+    backup: str,
+    as_of: date = REPORTING_DAY + timedelta(days=1),
+    reuse_backup: bool = False,
 ) -> DataFrame:
     """Carry current stock into the history as the provisional stock of the month end before ``as_of``.
 
-    The feed moves on daily, so the month's first run copies it to ``backup``, and runs on later days work from
-    that copy. An earlier snapshot of the same period is replaced, and a period that is already final stays as it
-    is. Returns the provisional rows.
+    Current stock is first copied to ``backup``, in place of the last copy. The feed moves on daily, so with
+    ``reuse_backup`` a run on a later day of the month works from the month's earlier copy instead. An earlier
+    snapshot of the same period is replaced, and a period that is already final stays as it is. Returns the
+    provisional rows.
     """
     wh = Warehouse(spark, folder)
-    stock = _back_up(wh, backup, as_of)
+    stock = _back_up(wh, backup, as_of, reuse_backup)
     table = StoredTable(spark, history, PERIOD_KEY)
     lines = _with_period_key(stock)
     partitions = partitions_of(lines, table)

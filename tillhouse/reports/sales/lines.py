@@ -4,23 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.codes import REPORTING_DAY
+from tillhouse.codes import HOME_COMPANY, REPORTING_DAY
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.periods import year_end, year_start
 from tillhouse.operators.grouping import once_per_record
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
 
-def select_sales(
-    spark: SparkSession,
-    folder: str,
-    *,
-    company: str | None = "UAE",
-    year: int | None = year_start(REPORTING_DAY).year,
-) -> DataFrame:
+def select_sales(spark: SparkSession, folder: str, *, company: str | None = None, year: int | None = None) -> DataFrame:
     """Extract the sales lines of a company and of the fiscal year that starts in ``year``.
 
-    Pass ``None`` for either filter, or both, to leave it out.
+    A filter that is not given filters nothing.
     """
     lines = Warehouse(spark, folder, company=company).sales
     if year is not None:
@@ -31,6 +25,11 @@ def select_sales(
     )
 
 
+def home_sales_this_year(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Extract the home company's sales lines of the current fiscal year, the extract that is asked for most."""
+    return select_sales(spark, folder, company=HOME_COMPANY, year=year_start(as_of).year)
+
+
 def classify_sales_level(spark: SparkSession, folder: str) -> DataFrame:
     """Give every sales record its level: core retail (L-1), concessions and services (L-2) or intercompany (L-3)."""
     wh = Warehouse(spark, folder)

@@ -1,4 +1,3 @@
 -- uses: sales_lines
 SELECT recid, transactionid, trans_day, company, locationkey, productkey, qty, netsales
 FROM sales_lines
-WHERE company = 'UAE' AND finyear = '2026-27'
