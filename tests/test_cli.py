@@ -61,6 +61,18 @@ def test_a_result_is_written_but_never_over_an_existing_folder(spark, folder_of,
     assert rows_of(spark.read.parquet(target), "recid", "company") == [(1, "QAT")]
 
 
+def test_a_switch_needs_no_value():
+    command = ["take_snapshot", "--folder", "x", "--history", "h", "--backup", "b"]
+    parser = build_parser()
+    assert [parser.parse_args(command + more).reuse_backup for more in ([], ["--reuse-backup"])] == [False, True]
+
+
+def test_a_preview_can_be_shortened_and_its_amounts_formatted(spark, folder_of, capsys):
+    folder = folder_of(factsales=[{"netsales": "1234567.891"}] * 3)
+    main(["select_sales", "--folder", folder, "--show", "2", "--decimals", "1"])
+    assert capsys.readouterr().out.count("|1,234,567.9|") == 2
+
+
 def test_a_stream_works_off_its_files_and_stops(spark, tmp_path, target, capsys):
     write_table(tmp_path / "landing" / "1.parquet", "itemprice", [{"moduletype": 2, "price": "12.5"}])
     main(["follow_list_prices", "--landing", str(tmp_path / "landing"), "--files-per-batch", "5", "--target", target])

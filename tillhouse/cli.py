@@ -12,6 +12,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import all_jobs
@@ -41,6 +42,8 @@ def _add_options(parser: argparse.ArgumentParser, parameters: Sequence[inspect.P
         if parameter.annotation is Landing:
             parser.add_argument(option, required=True, help="folder in which the files arrive")
             _add_options(parser, _parameters(Landing))
+        elif parameter.annotation is bool:
+            parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is parameter.empty:
             parser.add_argument(option, type=read, required=True)
         else:
@@ -64,14 +67,21 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, _parameters(job))
         if inspect.signature(job).return_annotation is DataFrame:
             command.add_argument("--output", help="new folder for the result as Parquet; default: show its start")
-        command.set_defaults(job=job, output=None)
+            command.add_argument("--show", type=int, metavar="ROWS", help="rows to show; default: %(default)s")
+            command.add_argument("--decimals", type=int, help="show amounts with separators and this many places")
+        command.set_defaults(job=job, output=None, show=20, decimals=None)
     return parser
 
 
+def _for_display(rows: DataFrame, decimals: int | None) -> DataFrame:
+    amounts = [name for name, kind in rows.dtypes if decimals is not None and kind.startswith(("decimal", "double"))]
+    return rows.withColumns({name: F.format_number(name, decimals) for name in amounts})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
-    job, output = arguments.pop("job"), arguments.pop("output")
+    job, output, show, decimals = map(arguments.pop, ("job", "output", "show", "decimals"))
     if "landing" in arguments:
         pace = {parameter.name: arguments.pop(parameter.name) for parameter in _parameters(Landing)}
         arguments["landing"] = Landing(arguments["landing"], **pace)
@@ -84,6 +94,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif output is not None:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
-        result.show()
+        _for_display(result, decimals).show(show)
     else:
         print(result)
