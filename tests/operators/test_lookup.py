@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from tests.support.results import plan_of, rows_of, settings
 from tillhouse.operators import hot_keys as hot_keys_module
+from tillhouse.operators import lookup as lookup_module
 from tillhouse.operators.hot_keys import MIN_ROWS_SETTING, hot_keys, is_listed
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, narrowed_to
 
 ROWS = 24_000
 
@@ -47,6 +48,24 @@ def test_hot_and_null_keys_overload_no_task(facts, names, as_if_large):
     assert max(size for _, size in joined.groupBy("task").count().collect()) < 1.2 * ROWS / 8
 
 
+def test_salting_deals_hot_keys_over_all_tasks(facts, names, as_if_large):
+    numbered = facts.withColumn("line", F.monotonically_increasing_id()).checkpoint()
+    joined = lookup(numbered, names, ["key"], spread_by="line")
+    assert rows_of(joined) == rows_of(lookup(numbered, names, ["key"]))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * ROWS / 8
+
+
+def test_a_dimension_that_would_be_too_large_unpacked_is_not_broadcast(facts, names, monkeypatch):
+    monkeypatch.setattr(lookup_module, "MAX_BROADCAST_MEMORY", 50_000)
+    assert "Broadcast" not in plan_of(lookup(facts, names, ["key"]))
+
+
+def test_only_a_short_list_of_keys_narrows_rows(facts, names, monkeypatch):
+    assert narrowed_to(facts, names.where("key = 0"), ["key"]).select("key").distinct().count() == 1
+    monkeypatch.setattr(lookup_module, "MAX_BROADCAST_KEYS", 999)
+    assert narrowed_to(facts, names, ["key"]) is facts
+
+
 def test_hot_keys_are_those_above_a_fair_share_and_the_minimum(spark, facts):
     assert hot_keys(facts, ["key"]) == []
     for min_rows, expected in {0: [(0,), (None,)], 5000: [(0,)]}.items():

@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import finest_first, hot_keys, is_listed
+from tillhouse.operators.hot_keys import finest_first, hot_keys, is_listed, shuffle_tasks
+from tillhouse.sources.scratch import checkpoint
 
 # Stores, rates, events and report runs do not grow with trade. They are broadcast up to this size.
-CODE_TABLE_BYTES = 32 * 1024 * 1024
+CODE_TABLE_BYTES = 4 * 1024 * 1024
+
+# Spark estimates sizes from compressed files. Values take about this many times as much memory, which has a bound too.
+FILE_EXPANSION = 10
+MAX_BROADCAST_MEMORY = 64 * 1024 * 1024
+
+# A list of keys is broadcast if it has been counted and is no longer than this.
+MAX_BROADCAST_KEYS = 250_000
+
+_SALT = "_salt"
+_SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -19,32 +30,56 @@ def lookup(
     sums: Sequence[str] = (),
     max_bytes: int | None = None,
     sized_by: DataFrame | None = None,
+    is_selection: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left join to a dimension with one row per key. Its columns come last and replace any of the same name.
 
-    A dimension of at most ``max_bytes`` (by default the session's broadcast threshold) is broadcast. A larger
-    one needs a shuffle, in which a best-selling product would swamp one task, so:
+    A dimension that :func:`fits` is broadcast. A larger one needs a shuffle, in which a best-selling product would
+    swamp one task, so:
 
     * if the caller only needs totals and names the measures in ``sums``, rows that agree in all other columns
       are added up first, which shrinks the hot key along with the shuffle;
-    * otherwise the rows of hot keys are split off and joined without a shuffle. Keys are counted on ``rows``,
-      or on ``sized_by`` if that has the same keys and is cheaper to compute.
+    * with ``spread_by``, the rows of hot keys are dealt over all tasks by that column, and so are read once;
+    * otherwise they are split off and joined without a shuffle, which reads all rows twice.
+
+    Keys are counted on ``rows``, or on ``sized_by`` if that has the same keys and is cheaper to compute. Rows that
+    are a small selection from a large table are checkpointed first if ``is_selection`` says so.
     """
     rows = rows.drop(*(name for name in dimension.columns if name not in on))
-    if _fits(dimension, max_bytes):
+    if fits(dimension, max_bytes):
         return _left_join(rows, F.broadcast(dimension), on)
+    if _estimated_bytes(dimension) <= _threshold(dimension):
+        # Spark would broadcast it on the strength of that estimate.
+        dimension = dimension.hint("merge")
     if sums:
         grain = [name for name in rows.columns if name not in sums]
         return _left_join(rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums)), dimension, on)
+    rows = checkpoint(rows) if is_selection else rows
     hot = hot_keys(rows if sized_by is None else sized_by, on)
-    return _split_join(rows, dimension, on, hot) if hot else _left_join(rows, dimension, on)
+    if not hot:
+        return _left_join(rows, dimension, on)
+    return _salted_join(rows, dimension, on, hot, spread_by) if spread_by else _split_join(rows, dimension, on, hot)
+
+
+def fits(dimension: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a dimension is within ``max_bytes``, by default the broadcast threshold, and fits in memory unpacked."""
+    limit = _threshold(dimension) if max_bytes is None else max_bytes
+    return _estimated_bytes(dimension) <= min(limit, MAX_BROADCAST_MEMORY / FILE_EXPANSION)
 
 
-def _fits(dimension: DataFrame, max_bytes: int | None) -> bool:
-    """Compare Spark's estimate of the dimension's size, which it takes from the files, with the bound."""
-    if max_bytes is None:
-        max_bytes = dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
+def narrowed_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spare a coming join the rows whose key is not ``wanted``, if the wanted keys are few enough to broadcast."""
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else rows
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -62,3 +97,10 @@ def _split_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: S
     is_hot = is_listed(on, hot)
     ordinary = _left_join(rows.where(~is_hot), dimension, on)
     return ordinary.unionByName(_left_join(rows.where(is_hot), F.broadcast(dimension.where(is_hot)), on))
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], hot: Sequence[int], by: str) -> DataFrame:
+    """Give each row of a hot key one of many salts, and the dimension a copy of that key for every salt."""
+    salts = F.when(is_listed(on, hot), _SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _left_join(rows.withColumn(_SALT, F.pmod(F.hash(by), salts)), copies, [_SALT, *on]).drop(_SALT)

@@ -134,10 +134,10 @@ def attribute_mismatch(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnsRenamed({"itemgroupid": "itemgroup_ledger", "vendorid": "vendor_ledger"})
     )
     mismatches = (
-        lookup(purchases, order_lines.select(*origin, "itemgroup_origin", "purchid"), origin)
+        lookup(purchases, order_lines.select(*origin, "itemgroup_origin", "purchid"), origin, is_selection=True)
         .where(F.col("itemgroup_ledger").isNull() | (F.col("itemgroup_ledger") != F.col("itemgroup_origin")))
         .groupBy(*booked)
         .agg(*totals(transqty="netqty"))
     )
     products = wh.products.select(*PRODUCT, *from_product).withColumnsRenamed(from_product)
-    return lookup(mismatches, products, PRODUCT, sized_by=purchases)
+    return lookup(mismatches, products, PRODUCT, is_selection=True)

@@ -17,7 +17,7 @@ from tillhouse.sources.warehouse import ITEM, PRODUCT, Warehouse
 _PRICES = ["ltsellingprice", "ltbasesalesprice"]
 
 
-def _lacks_base_price() -> Column:
+def lacks_base_price() -> Column:
     return F.col("ltbasesalesprice").isNull() | (F.col("ltbasesalesprice") == 0)
 
 
@@ -28,7 +28,7 @@ def _newest_price(records: DataFrame, keys: list[str], name: str, count_as: str
 
 def missing_price_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count the till and invoice lines whose base price is null or 0, per calendar month."""
-    lines = Warehouse(spark, folder).sales.where(_lacks_base_price())
+    lines = Warehouse(spark, folder).sales.where(lacks_base_price())
     month = [F.year("trans_day").alias("cal_year"), F.month("trans_day").alias("cal_month")]
     return lines.groupBy("salestype", *month).agg(
         F.count("*").alias("missing_rows"),
@@ -43,7 +43,7 @@ def missing_price_rows(
     """Extract a company's sales lines of one calendar month whose base price is null or 0."""
     first_day = date(year, month, 1)
     lines = Warehouse(spark, folder, company=company).sales
-    return lines.where(on_days(first_day, month_end(first_day)) & _lacks_base_price()).select(
+    return lines.where(on_days(first_day, month_end(first_day)) & lacks_base_price()).select(
         "recid", "transactionid", "trans_day", "salestype", "locationkey", "productkey", "qty", "netsales", *_PRICES
     )
 
@@ -77,26 +77,31 @@ def base_price_match(spark: SparkSession, folder: str, *, company: str = "QAT",
     )
 
 
-def base_price_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every sales record a base price, and name its source in ``price_basis``.
+def replacement_prices(wh: Warehouse) -> DataFrame:
+    """Per product, the ``base_price`` that fills a missing one, and its ``price_basis``; null if there is none.
 
-    The line's own price stands (``'line'``). A missing one is taken from the variant's newest standing
-    ``'agreement'``, else from the item's newest ``'list'`` price; prices of 0 do not count. What remains is ``'none'``.
+    Prices are settled per product, so that sales lines take part in a single join.
     """
-    wh = Warehouse(spark, folder)
     variant = [*ITEM, "inventdimid"]
     priced = wh.prices.where(F.col("price") > 0)
-    # Prices are settled per product first, so that the lines take part in a single join.
-    product_prices = (
+    basis = F.when(F.col("agreement").isNotNull(), "agreement").when(F.col("list").isNotNull(), "list")
+    return (
         wh.products.select("productkey", *variant)
         .transform(lookup, _newest_price(priced.where(is_standing_agreement()), variant, "agreement"), variant)
         .transform(lookup, _newest_price(priced.where(is_selling_price()), ITEM, "list"), ITEM)
-        .select(*PRODUCT, "agreement", "list")
+        .select(*PRODUCT, F.coalesce("agreement", "list").alias("base_price"), basis.alias("price_basis"))
     )
-    candidates = stack(
-        wh.sales.where(~_lacks_base_price()).select("recid", F.col("ltbasesalesprice").alias("line")),
-        lookup(wh.sales.where(_lacks_base_price()).select("recid", *PRODUCT), product_prices, PRODUCT),
-    )
-    sources = ["line", "agreement", "list"]
-    basis = F.coalesce(*(F.when(F.col(source).isNotNull(), source) for source in sources), F.lit("none"))
-    return once_per_record(candidates, F.coalesce(*sources).alias("base_price"), basis.alias("price_basis"))
+
+
+def base_price_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every sales record a base price, and name its source in ``price_basis``.
+
+    The line's own price stands (``'line'``). A missing one is taken from the variant's newest standing
+    ``'agreement'``, else from the item's newest ``'list'`` price; prices of 0 do not count. What remains is ``'none'``.
+    """
+    wh = Warehouse(spark, folder)
+    own = F.col("ltbasesalesprice").alias("base_price"), F.lit("line").alias("price_basis")
+    lacking = wh.sales.where(lacks_base_price()).select("recid", *PRODUCT)
+    repaired = lookup(lacking, replacement_prices(wh), PRODUCT, is_selection=True).fillna("none", ["price_basis"])
+    lines = stack(wh.sales.where(~lacks_base_price()).select("recid", *own), repaired)
+    return once_per_record(lines, "base_price", "price_basis")

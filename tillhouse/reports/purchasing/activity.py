@@ -14,6 +14,7 @@ from tillhouse.functions.fiscal import fiscal_year, on_days
 from tillhouse.functions.money import or_zero, totals
 from tillhouse.functions.periods import year_start
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.lookup import narrowed_to
 from tillhouse.sources.views import publish
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
@@ -187,11 +188,13 @@ def purchases_by_subclass(
     wh = Warehouse(spark, folder)
     keys = ["trans_day", "company", "locationkey", "productkey", "vendorid", "itemgroupid"]
     attributes = ["productid", "vendorname", "vendorgroup"]
+    products = wh.products.where(F.col("subclass") == subclass).select(*PRODUCT, *attributes)
     return (
         wh.ledger.where(is_reception() & on_days(date(first_year, 1, 1)) & F.month("trans_day").isin(*months))
+        .transform(narrowed_to, products, PRODUCT)
         .groupBy(*keys)
         .agg(*totals("netcost", qty_purchased="netqty"))
-        .join(wh.products.where(F.col("subclass") == subclass).select(*PRODUCT, *attributes), PRODUCT)
+        .join(products, PRODUCT)
         .transform(wh.with_store, "warehouseid")
         .transform(wh.with_usd, cost_usd="netcost")
         .withColumn("finyear", fiscal_year("trans_day"))
