@@ -1,11 +1,13 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support.results import rows_of
+from tests.support.results import rows_of, rows_read
 from tests.support.stops import Stop, stop_at_commit
 from tillhouse.operators import merge
 from tillhouse.plans.deliveries import completed_deliveries, merge_delivery, transaction_fact_daily_merge
+from tillhouse.plans.upkeep import partition_raw_tables
 from tillhouse.sources.stored import StoredTable
 
 LATE = {"recid": 2, "transdate": "2026-09-20", "sinkcreatedon": "2026-10-31 23:59:59"}
@@ -42,3 +44,31 @@ def test_a_restart_resumes_with_the_delivery_that_was_cut_short(spark, folder_of
 def test_a_rerun_picks_up_lines_that_arrived_since(spark, folder_of, target):
     transaction_fact_daily_merge(spark, folder_of(factsales=SALES[:-1]), target=target)
     assert rows_of(transaction_fact_daily_merge(spark, folder_of(factsales=SALES), target=target)) == TOTALS
+
+
+@pytest.mark.parametrize("path", ["first load", "small", "large"])
+def test_rows_of_one_record_that_differ_leave_the_same_row(spark, folder_of, target, monkeypatch, path):
+    if path == "large":
+        monkeypatch.setattr(merge, "MAX_BROADCAST_IDS", 0)
+    if path != "first load":
+        merge_delivery(spark, folder_of(factsales=SALES), target=target, number=1)
+    folder = folder_of(factsales=[{**LATE, "recid": 9, "qty": qty} for qty in (2, 5, 3)])
+    assert rows_of(merge_delivery(spark, folder, target=target, number=2), "recid", "qty") == [(9, 5)]
+
+
+def test_each_delivery_scans_the_source_once(spark, folder_of):
+    with rows_read(spark, "factsales") as count:
+        transaction_fact_daily_merge(spark, folder_of(factsales=SALES))
+    assert count.value == 5 * len(SALES)
+
+
+def test_a_source_partitioned_by_arrival_is_read_only_on_the_delivery_days(spark, folder_of, tmp_path, target):
+    folder = partition_raw_tables(spark, folder_of(factsales=SALES), target=f"{tmp_path}/raw", sales_by_arrival=True)
+    assert rows_of(transaction_fact_daily_merge(spark, folder)) == TOTALS
+    # The other days' files are corrupted on purpose.
+    for file in Path(folder, "factsales.parquet").glob("*/*.parquet"):
+        if file.parent.name != "arrival_day=2026-10-31":
+            file.write_bytes(b"not Parquet")
+    day = date(2026, 10, 31)
+    merged = merge_delivery(spark, folder, target=target, number=3, first_arrival=day, last_arrival=day)
+    assert rows_of(merged, "recid") == [(2,)]

@@ -1,6 +1,6 @@
-import re
+from pathlib import Path
 
-from tests.support.results import frame, plan_of, rows_of
+from tests.support.results import frame, rows_of
 from tillhouse.plans.transaction_fact import build_transaction_fact
 from tillhouse.plans.upkeep import compact_table, partition_raw_tables
 from tillhouse.reports.purchasing.returns import stock_health
@@ -15,9 +15,10 @@ def test_partitioned_raw_tables_give_the_same_results_from_fewer_files(spark, fo
     partitioned = partition_raw_tables(spark, plain, target=target)
     for job in (select_sales, stock_health, build_transaction_fact):
         assert rows_of(job(spark, partitioned)) == rows_of(job(spark, plain))
-    assert re.search(
-        r"PartitionFilters: \[[^\]]*trans_day#\d+ >= 2026-02-01", plan_of(select_sales(spark, partitioned))
-    )
+    # A day outside the year is corrupted on purpose: reading it would fail.
+    (skipped,) = Path(partitioned, "factsales.parquet", "trans_day=2026-01-31").glob("*.parquet")
+    skipped.write_bytes(b"not Parquet")
+    assert rows_of(select_sales(spark, partitioned, year=2026), "recid") == [(2,), (3,)]
 
 
 def test_compaction_merges_only_fragmented_partitions(spark, target):

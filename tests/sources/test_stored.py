@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.results import frame, rows_of
 from tests.support.stops import Stop, stop_at_commit
 from tillhouse.sources.schemas import conform
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.stored import FOLD_AT, StoredTable
 
 SCHEMA = "month int, value string"
 ROWS = [(1, "a"), (2, "b")]
@@ -65,6 +65,17 @@ def test_replaced_folders_are_listed_but_never_removed(spark, table):
     assert not any(str(unused) in file for file in table.read().inputFiles())
 
 
+def test_folding_merges_small_appends_and_leaves_a_large_folder_alone(spark, target):
+    table = StoredTable(spark, target).replace(spark.range(100_000).select(F.xxhash64("id").alias("id")))
+    large = set(table.read().inputFiles())
+    for _ in range(FOLD_AT):
+        table.append(spark.range(1, numPartitions=1))
+        table.fold(lambda rows: rows.distinct())
+    files = set(table.read().inputFiles())
+    assert large < files and len(files - large) == 1 and table.read().count() == 100_001
+    assert table.read(after_version=1 + FOLD_AT).isEmpty()
+
+
 def test_an_empty_table_keeps_its_columns(spark, target):
     rows = StoredTable(spark, target, "month").replace(frame(spark, SCHEMA, [])).read()
     assert (rows.dtypes, rows.count()) == ([("month", "int"), ("value", "string")], 0)

@@ -4,7 +4,9 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +14,7 @@ from tests.support.results import rows_of
 from tests.support.stops import stop_at_commit
 from tests.support.tables import write_table
 from tillhouse.plans.upkeep import compact_table
+from tillhouse.sources import stored
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming import prices, sales, stock
 from tillhouse.streaming.files import Landing
@@ -137,13 +140,39 @@ def test_compacting_the_journal_counts_nothing_twice(spark, stream):
     assert stream.deliver(stream.case.files[2:]) == stream.case.expected
 
 
-@pytest.mark.parametrize("stream", ["stock balance", "list prices"], indirect=True)
-def test_the_number_of_buckets_cannot_change(stream):
-    stream.options["buckets"] = 4
+def test_a_running_job_folds_its_folders_and_counts_nothing_twice(spark, stream, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD_AT", 2)
+    assert stream.deliver([*stream.case.files, *stream.case.files[:2]]) == stream.case.expected
+    for path in (stream.target, f"{stream.target}/journal"):
+        assert StoredTable(spark, path).partitions(min_writes=2) == set()
+
+
+@pytest.mark.parametrize("commit", [3, 4])
+@pytest.mark.parametrize("stream", ["stock balance"], indirect=True)
+def test_a_stop_while_folding_loses_nothing(stream, monkeypatch, commit):
+    monkeypatch.setattr(stored, "FOLD_AT", 2)
     stream.deliver(stream.case.files[:1])
-    stream.options["buckets"] = 8
-    with pytest.raises(ValueError, match="has 4 buckets"):
+    with stop_at_commit(commit), pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream.deliver(stream.case.files[1:])
+    assert stream.deliver([]) == stream.case.expected
+
+
+def many_keys(table, recids):
+    """Rows that each make a row of the job's table; in the ledger it takes a return and a reception."""
+    if table == "factsales":
+        return [{"recid": recid, "locationkey": recid} for recid in recids]
+    if table == "itemprice":
+        return [{"recid": recid, "itemid": f"P{recid}", "moduletype": 2} for recid in recids]
+    kinds = [RETURN, reception(1, "2026-09-21")]
+    return [{**row, "recid": 2 * recid + at, "productkey": recid} for recid in recids for at, row in enumerate(kinds)]
+
+
+def test_a_small_batch_into_a_large_table_writes_only_its_own_rows(spark, stream):
+    stream.deliver([many_keys(stream.case.table, range(5000))])
+    before = set(Path(stream.target, "data").rglob("*.parquet"))
+    assert len(stream.deliver([many_keys(stream.case.table, range(5000, 5200))])) == 5200
+    written = set(Path(stream.target, "data").rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 200
 
 
 def test_with_an_interval_a_job_keeps_watching(spark, tmp_path, target):

@@ -4,12 +4,15 @@ import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import MIN_ROWS_SETTING
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import ALL_SCHEMAS
+from tillhouse.sources.warehouse import Warehouse
 
 # Settings under which small tables take the paths of large ones: no broadcast products, and hot keys split.
 AS_IF_LARGE = {
@@ -43,7 +46,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return connection
 
@@ -51,7 +54,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def with_other_sales(folder: str, copy: Path, sales_sql: str) -> str:
     """A copy of an input folder whose sales are what the statement selects from the original."""
     connection = duck(folder)
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         rows = connection.sql(sales_sql if table == "factsales" else f"FROM {table}")
         rows.write_parquet(f"{copy}/{table}.parquet")
     return str(copy)
@@ -99,3 +102,16 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_read(spark: SparkSession, table: str):
+    """Count, in the ``value`` of what this yields, every row that the block's jobs take from a raw table."""
+    count, read = spark.sparkContext.accumulator(0), Warehouse.table
+    counted = F.udf(lambda: count.add(1) is None, "boolean").asNondeterministic()
+
+    def read_counted(wh: Warehouse, name: str) -> DataFrame:
+        return read(wh, name).where(counted()) if name == table else read(wh, name)
+
+    with mock.patch.object(Warehouse, "table", read_counted):
+        yield count

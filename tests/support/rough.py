@@ -33,6 +33,8 @@ ROW_COUNTS = {
     "dimstore": 18,
     "dimlfl": 16,
     "reportheader": 6,
+    "dimprovision": 30,
+    "dimhardware": 4,
 }
 MAY_REPEAT = ("factinventory", "factsales", "factforecast", "dimlfl", "reportheader")
 
@@ -58,7 +60,7 @@ CHOICES = {
     "itemgroupname": ["NORMAL PURCHASE"] * 3 + ["PURCHASE FOREIGN", "Normal Purchase", "N", "i", "c", "S", " N", "X"],
     "hir1 deptname department": DEPARTMENTS,
     "hir2 subdeptname": ["VINYL", "CDS", "POSTERS"],
-    "hir4 subclassname": ["IPHONE", "MAGAZINES", "NAJM CARD", "TABLETS", "CABLES", "PADS", "iphone"],
+    "hir4 subclassname subclass": ["IPHONE", "MAGAZINES", "NAJM CARD", "TABLETS", "CABLES", "PADS", "iphone"],
     "storetype": ["Store"] * 6 + ["InterCompany", "Demo", "Defective", "Ticketing", "RTV", "demo"],
     "sourcemovement": ["Purchase", "Sales", "TransferOut", "TransferIn", "StockAdjustment", "OtherMovement", "sales"],
     "finyear": ["2026-27"] * 12 + ["2025-26", "2025-26", "2026-28", "2026-27\n", "", "-001-00"],
@@ -74,6 +76,7 @@ CHOICES = {
     "accountrelation": ["400", "7000", "500"],
     "todate": ["2154-12-31", "1900-01-01", "2026-01-01"],
     "inventdimid reportname": ["D1", "D2"],
+    "category": ["1 - LIFESTYLE Categories", "3 - TECH (HARDWARE Categories)", "4 - TECH (Other Categories)", "books"],
     "approvalstatus": [30, 40, 50],
     "purchstatus returnstatus isincremental": [1, 1, 1, 0],
     "isdeleted ishardware intercompanyorder": [0] * 12 + [1],
@@ -126,7 +129,7 @@ def _row(rng: random.Random, table: str, number: int) -> dict:
 
 
 def write_rough_folder(folder: Path, seed: int = 0) -> str:
-    """Write the twelve tables; the same seed gives the same rows."""
+    """Write all tables; the same seed gives the same rows."""
     rng = random.Random(seed)
     tables = {table: [_row(rng, table, n) for n in range(1, count + 1)] for table, count in ROW_COUNTS.items()}
     for table in MAY_REPEAT:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import ALL_SCHEMAS
 
 # Per declared type, the Arrow type and how to read a value that a test writes as text or as a plain number.
 TYPES = {
@@ -64,7 +64,7 @@ _PRESET = ("dimproduct", "dimstore", "dimexchangerate")
 
 def columns_of(table: str) -> dict[str, str]:
     """Column names and declared types of a raw table."""
-    words = [word.removesuffix(",") for word in SCHEMAS[table].split()]
+    words = [word.removesuffix(",") for word in ALL_SCHEMAS[table].split()]
     return dict(zip(words[::2], words[1::2]))
 
 
@@ -85,8 +85,8 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 
 def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all twelve tables. Those not given are empty, but for one product, one store and one rate."""
-    assert set(tables) <= set(SCHEMAS)
-    for name in SCHEMAS:
+    """Write all tables. Those not given are empty, but for one product, one store and one rate."""
+    assert set(tables) <= set(ALL_SCHEMAS)
+    for name in ALL_SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, [{}] if name in _PRESET else []))
     return str(folder)

@@ -1,63 +1,40 @@
 """Merging new rows into a stored table. The work is limited to the partitions into which those rows fall."""
 
-from collections.abc import Callable, Collection
-from typing import Any
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.stored import StoredTable, gathered
+from tillhouse.operators.grouping import latest
+from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.stored import StoredTable
 
-# Tables without a date are partitioned into hash buckets. More of them mean less to rewrite for a small change.
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
-
-# A delivery is small if it has no more rows than this; their ids take about 32 MB in memory.
+# A delivery is small if it has no more records than this; their ids take about 32 MB in memory.
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def bucket_of(key: str, table: StoredTable, buckets: int) -> Column:
-    """The ``BUCKET`` column for a key. Writers record the count as progress ``buckets``, since it must never change."""
-    if table.progress.get("buckets", buckets) != buckets:
-        raise ValueError(f"{table.path} has {table.progress['buckets']} buckets, not {buckets}")
-    return F.pmod(F.hash(key), F.lit(buckets)).alias(BUCKET)
-
-
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[int]:
-    """The table's partitions, months or hash buckets, into which the rows fall."""
+    """The table's partitions into which the rows fall."""
     return {value for (value,) in rows.select(table.partition_by).distinct().collect()}
 
 
 def unseen_records(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Each ``recid`` of the rows once, unless the table already holds it.
+    """Each ``recid`` of the rows once, unless the table already holds it. The rows are read once.
+
+    Should rows of one ``recid`` differ, the greatest by its columns from left to right counts.
 
     Copies of a record fall into the same partition however late they come, so only the stored ids of the rows'
     own partitions are read, and of those only the files whose range of ids overlaps that of the rows. The ids
     of a small delivery are broadcast to them, which spares the stored ids a shuffle.
     """
-    by_partition = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*"))
-    spans = by_partition.collect() if table.exists else []
-    if not spans:
-        return rows.distinct()
-    partitions, lowest, highest, counts = zip(*spans)
-    stored = table.read(partitions).select("recid").where(F.col("recid").between(min(lowest), max(highest)))
-    if sum(counts) > MAX_BROADCAST_IDS:
-        return rows.dropDuplicates(["recid"]).join(stored, "recid", "left_anti")
-    known = stored.join(F.broadcast(rows.select("recid")), "recid", "left_semi").distinct()
-    return rows.distinct().join(F.broadcast(known), "recid", "left_anti")
-
-
-def upsert(
-    table: StoredTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    partitions: Collection[int] | None = None,
-    **progress: Any,
-) -> None:
-    """Rewrite the partitions that the changes touch, in one commit together with ``progress``.
-
-    The changes have the table's columns, and ``combine`` reduces stored and changed rows to one row per key.
-    """
-    touched = partitions_of(changes, table) if partitions is None else partitions
-    rows = table.read(touched).unionByName(changes) if table.exists else changes
-    table.replace_partitions(gathered(combine(rows), table.partition_by), touched, **progress)
+    records = latest(rows, ["recid"], rows.columns).select(*rows.columns)
+    if not table.exists:
+        return records
+    records = checkpoint(records)
+    spans = records.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*")).collect()
+    in_spans = reduce(or_, (F.col("recid").between(lowest, highest) for _, lowest, highest, _ in spans), F.lit(False))
+    stored = table.read({partition for partition, *_ in spans}).select("recid").where(in_spans)
+    if sum(count for *_, count in spans) <= MAX_BROADCAST_IDS:
+        stored = F.broadcast(stored.join(F.broadcast(records.select("recid")), "recid", "left_semi").distinct())
+    return records.join(stored, "recid", "left_anti")

@@ -33,7 +33,8 @@ def completed_deliveries(table: StoredTable) -> list[str]:
 
 def _merge(wh: Warehouse, table: StoredTable, delivery: Delivery) -> None:
     """Records never change, so a merge only inserts. The delivery is recorded in the same commit as its lines."""
-    arrived = wh.sales.where(on_days(delivery.first_arrival, delivery.last_arrival, column="sinkcreatedon"))
+    arrived = wh.arrived_sales(delivery.first_arrival, delivery.last_arrival)
+    table.fold()
     lines = (
         unseen_records(arrived.withColumn(MONTH_KEY, month_key("trans_day")), table)
         .transform(gathered, MONTH_KEY)
@@ -54,7 +55,8 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge the sales lines that arrived on some days into a stored table, and return the lines that were new.
 
-    Each ``recid`` is stored once, under its own sales month however late it came. No stored row is rewritten.
+    Each ``recid`` is stored once, under its own sales month however late it came. The source is scanned once, and
+    only the delivery's own folders if it is partitioned by arrival day (see ``partition_raw_tables``).
     """
     table = StoredTable(spark, target, MONTH_KEY)
     _merge(Warehouse(spark, folder), table, Delivery(number, first_arrival, last_arrival))

@@ -11,10 +11,11 @@ from tillhouse.functions.fiscal import MONTH_KEY, fiscal_week, fiscal_year, last
 from tillhouse.functions.money import margin
 from tillhouse.functions.periods import Period
 from tillhouse.operators.like_for_like import with_like_for_like
+from tillhouse.operators.lookup import fits, lookup
 from tillhouse.sources.schemas import conform
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.stored import StoredTable, gathered
-from tillhouse.sources.warehouse import HIERARCHY, Warehouse
+from tillhouse.sources.warehouse import HIERARCHY, PRODUCT, Warehouse
 
 FACT_SCHEMA = """
     recid bigint, transactionid string, transdate timestamp_ntz, sinkcreatedon timestamp_ntz, trans_day date,
@@ -33,7 +34,7 @@ FACT_SCHEMA = """
     salestype string, custaccount string, staffid string, ltpromotionid string, ltofferid string,
     ltclaimsref string, isltm string, sales_level string, islfl string"""
 
-_MEASURE = "decimal(38,6)"
+MEASURE = "decimal(38,6)"
 
 # Each USD measure and the local measure from which it is converted.
 _IN_USD = {
@@ -46,16 +47,18 @@ _IN_USD = {
 }
 
 
-def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFrame | None = None) -> DataFrame:
-    """Turn sales lines, as ``Warehouse.sales`` gives them, into as many rows of ``FACT_SCHEMA``, ready to store."""
-    product = [
-        "productid",
-        *HIERARCHY,
-        "brand",
-        "vendorgroup",
-        F.trim("productname").alias("description"),
-        F.trim("vendorname").alias("suppliername"),
-    ]
+def product_attributes(wh: Warehouse) -> DataFrame:
+    """What the fact shows of each product."""
+    names = F.trim("productname").alias("description"), F.trim("vendorname").alias("suppliername")
+    return wh.products.select(*PRODUCT, "productid", *HIERARCHY, "brand", "vendorgroup", *names)
+
+
+def enrich_sales(lines: DataFrame, products: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFrame) -> DataFrame:
+    """Turn sales lines with their ``MONTH_KEY`` into as many rows of ``FACT_SCHEMA``.
+
+    The lines are read once, and shuffled once if the products are too many to broadcast. Hot products are then
+    looked for in ``sized_by``.
+    """
     store = ["warehouseid", "storename", "warehousename", F.col("ltshortname").alias("storeshortname"), "storetype"]
     derived = {
         "finyear": fiscal_year("trans_day"),
@@ -68,16 +71,14 @@ def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFra
         "sales_level": sales_level(),
     }
     rows = (
-        wh.with_product(lines, *product, sized_by=sized_by)
-        .withColumn(MONTH_KEY, month_key("trans_day"))
-        .transform(gathered, MONTH_KEY)
+        lookup(lines, products, PRODUCT, sized_by=sized_by, spread_by="recid")
         .transform(wh.with_store, *store)
         .transform(wh.with_rate)
         .transform(with_like_for_like, wh.table("dimlfl"), as_of)
         .withColumns(derived)
         .withColumns({name: F.col(local) * F.col("rate") for name, local in _IN_USD.items()})
     )
-    measures = {name: F.col(name).cast(_MEASURE) for name, kind in rows.dtypes if kind.startswith("decimal")}
+    measures = {name: F.col(name).cast(MEASURE) for name, kind in rows.dtypes if kind.startswith("decimal")}
     return conform(rows.withColumns(measures), FACT_SCHEMA)
 
 
@@ -94,11 +95,15 @@ def build_transaction_fact(
 
     The new rows replace the table's earlier content: all of it, or only the days ``first_day..last_day`` if
     such a range is given. Copies of a sales line stay, so the fact has exactly the rows of its source.
+
+    The lines are shuffled once: by month where the products can be broadcast, and otherwise by product, after
+    which every task writes one file per month.
     """
     wh = Warehouse(spark, folder)
     table = StoredTable(spark, target or scratch_path(spark, "transaction_fact"), MONTH_KEY)
     rebuilt = on_days(first_day, last_day)
-    rows = enrich_sales(wh.sales.where(rebuilt), wh, as_of)
+    lines, products = wh.sales.where(rebuilt).withColumn(MONTH_KEY, month_key("trans_day")), product_attributes(wh)
+    rows = enrich_sales(gathered(lines, MONTH_KEY) if fits(products) else lines, products, wh, as_of, sized_by=lines)
     if table.exists and (first_day or last_day):
         first_month = Period.of(first_day).key if first_day else 0
         last_month = Period.of(last_day or date.max).key

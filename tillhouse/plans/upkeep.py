@@ -3,31 +3,35 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.stored import StoredTable, gathered
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.schemas import POLICY_SCHEMAS, SCHEMAS
+from tillhouse.sources.stored import StoredTable, gathered, path_exists
+from tillhouse.sources.warehouse import ARRIVAL_DAY, Warehouse
 
 # The large raw tables, and the column by which nearly every report filters them.
 PARTITIONED_BY = {"factsales": "trans_day", "factinventory": "trans_day", "factstock": "feed"}
 
+_DAY_OF = {"trans_day": "transdate", ARRIVAL_DAY: "sinkcreatedon"}
 
-def partition_raw_tables(spark: SparkSession, folder: str, *, target: str) -> str:
+
+def partition_raw_tables(spark: SparkSession, folder: str, *, target: str, sales_by_arrival: bool = False) -> str:
     """Copy the raw tables to a new input folder in which reports can skip the days and feeds they do not need.
 
     Spark cannot skip Parquet row groups by a timestamp without time zone, so on plain tables a report on one
-    month reads all years. All jobs recognise the partitioned layout by themselves. Returns the new folder.
+    month reads all years. With ``sales_by_arrival`` the sales are laid out for the daily merge instead, by the day
+    on which they arrived. All jobs recognise either layout by themselves. Returns the new folder.
     """
     source, copy = Warehouse(spark, folder), Warehouse(spark, target)
-    for name in SCHEMAS:
-        rows, column = source.table(name), PARTITIONED_BY.get(name)
-        if column == "trans_day":
-            rows = rows.withColumn(column, F.col("transdate").cast("date"))
+    layout = PARTITIONED_BY | ({"factsales": ARRIVAL_DAY} if sales_by_arrival else {})
+    for name in (*SCHEMAS, *(name for name in POLICY_SCHEMAS if path_exists(spark, source.path(name)))):
+        rows, column = source.table(name).drop(*_DAY_OF), layout.get(name)
+        if column in _DAY_OF:
+            rows = rows.withColumn(column, F.col(_DAY_OF[column]).cast("date"))
         (gathered(rows, column) if column else rows).write.parquet(copy.path(name), partitionBy=column)
     return target
 
 
 def compact_table(spark: SparkSession, target: str, *, min_writes: int = 10) -> list[str]:
-    """Rewrite a stored table's partitions that many small appends have built up, while its stream is stopped.
+    """Rewrite each partition of a stored table that holds many writes as one, while no other job writes to it.
 
     Returns the folders that the table no longer uses. They are left in place for readers that are still at work.
     """

@@ -70,6 +70,16 @@ SCHEMAS = {
         reportexecution string, lastexecutiondate date""",
 }
 
+# Lists that finance keeps by hand for the stock provision. Only the jobs that apply them need them.
+POLICY_SCHEMAS = {
+    # The share of cost to provide for per category and age bracket. A correction has a higher recid.
+    "dimprovision": "recid bigint, category string, stockbracket int, provisionshare decimal(9,4)",
+    # The subclasses that count as hardware.
+    "dimhardware": "subclass string, addedon date",
+}
+
+ALL_SCHEMAS = SCHEMAS | POLICY_SCHEMAS
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the columns of a declared schema in its order; raise if one is missing or has another type.

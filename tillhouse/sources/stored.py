@@ -9,21 +9,26 @@ table. Readers see the old table or the new one, never a mix. Nothing is ever de
 """
 
 import json
+import math
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Appended folders are merged once a partition has this many of about one size. All below the least size are alike.
+FOLD_AT = 8
+_LEAST_FOLDER_BYTES = 32 * 1024
 
-def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+
+def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Bring each partition's rows together before a write, so that it makes a few large files, not many small ones.
 
     Spark splits a large partition over several tasks.
     """
-    return rows.hint("rebalance", partition_by)
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
 
 
 class StoredTable:
@@ -68,12 +73,11 @@ class StoredTable:
         """The table's rows, or only those of some partitions or those written after some version."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        columns = self._manifest["columns"]
-        paths = [
-            f"{self.path}/{folder['path']}"
-            for folder in self._manifest["folders"]
-            if folder["version"] > after_version and (partitions is None or folder["partition"] in partitions)
-        ]
+        newer = [folder for folder in self._manifest["folders"] if folder["version"] > after_version]
+        return self._read([folder for folder in newer if partitions is None or folder["partition"] in partitions])
+
+    def _read(self, folders: list[dict]) -> DataFrame:
+        columns, paths = self._manifest["columns"], [f"{self.path}/{folder['path']}" for folder in folders]
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -93,6 +97,23 @@ class StoredTable:
         kept = [folder for folder in self._manifest["folders"] if folder["partition"] not in partitions]
         self._commit(rows, kept, progress)
 
+    def fold(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the folders that appends have piled up. ``combine`` may reduce their rows, in any grouping.
+
+        Only folders of about the same size are merged, so a row is rewritten once each time its folder grows
+        ``FOLD_AT`` times, small appends never cause a large folder to be rewritten, and few folders stay in use.
+        """
+        crowded, by_size = self.partitions(FOLD_AT), defaultdict(list)
+        for folder in self._manifest["folders"]:
+            if folder["partition"] in crowded:
+                size = max(self._files.size(folder["path"]) / _LEAST_FOLDER_BYTES, 1)
+                by_size[folder["partition"], math.ceil(math.log(size, FOLD_AT))].append(folder)
+        merged = [folder for alike in by_size.values() if len(alike) >= FOLD_AT for folder in alike]
+        if merged:
+            kept = [folder for folder in self._manifest["folders"] if folder not in merged]
+            rows = gathered(combine(self._read(merged)), self.partition_by)
+            self._commit(rows, kept, {}, written_in=max(folder["version"] for folder in merged))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may drop while no job is running."""
         used = {folder["path"] for folder in self._manifest["folders"]}
@@ -111,7 +132,8 @@ class StoredTable:
         names = [name for name in self._files.names(write) if name.startswith(prefix)]
         return {int(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, kept: list[dict], progress: Mapping[str, Any]) -> None:
+    def _commit(self, rows: DataFrame, kept: list[dict], progress: Mapping[str, Any], written_in: int = 0) -> None:
+        """Rows that are only moved keep the version they were ``written_in``, so that they are not taken for new."""
         columns = dict(self._manifest["columns"]) if kept else {}
         for name, kind in rows.dtypes:
             if columns.setdefault(name, kind) != kind:
@@ -119,7 +141,8 @@ class StoredTable:
         version = self.version + 1
         write = f"data/write={version:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        added = [{"path": path, "partition": value, "version": version} for value, path in self._folders(write).items()]
+        folders = self._folders(write).items()
+        added = [{"path": path, "partition": value, "version": written_in or version} for value, path in folders]
         manifest = {
             "partition_by": self.partition_by,
             "columns": columns,
@@ -130,6 +153,11 @@ class StoredTable:
         self.version, self._manifest = version, manifest
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path, on whichever file system Spark uses for it."""
+    return _Files(spark, path).exists("")
+
+
 class _Files:
     """Small text files below a folder, on whichever file system Spark uses for that folder."""
 
@@ -141,11 +169,17 @@ class _Files:
     def _path(self, name: str):
         return self._hadoop_path(f"{self._root}/{name}")
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
     def names(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -161,5 +195,5 @@ class _Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
+        if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"Another job has written {self._root}/{name} in the meantime")

@@ -1,6 +1,7 @@
-"""The raw tables of one input folder, with their codes normalised, and the lookups between them."""
+"""The raw tables, with their codes normalised, and the lookups between them."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property, reduce
 from operator import or_
 
@@ -8,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.classes import LEVEL_ATTRIBUTES, sales_level
-from tillhouse.functions.fiscal import in_period
+from tillhouse.functions.fiscal import in_period, on_days
 from tillhouse.functions.money import usd
 from tillhouse.functions.periods import Period
 from tillhouse.functions.text import in_any_case
 from tillhouse.operators.grouping import latest
 from tillhouse.operators.lookup import CODE_TABLE_BYTES, lookup
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import ALL_SCHEMAS
+from tillhouse.sources.stored import path_exists
 
 # A product key only counts within its company; an item number is shared by the item's variants.
 PRODUCT = ["company", "productkey"]
@@ -23,6 +25,8 @@ VENDOR = ["company", "vendorid"]
 SHELF = ["company", "locationkey", "productkey"]
 HIERARCHY = ["department", "subdepartment", "class_name", "subclass"]
 
+ARRIVAL_DAY = "arrival_day"
+
 
 def _with_day(movements: DataFrame) -> DataFrame:
     """A table that is partitioned by ``trans_day`` keeps that column, so that filters on days skip whole folders."""
@@ -48,6 +52,8 @@ def with_stock_codes(lines: DataFrame) -> DataFrame:
 class Warehouse:
     """The tables under ``folder``, each a Parquet file or folder called ``NAME.parquet``.
 
+    ``folder`` may list several layers, separated by commas. A table is then read from the first layer that has it.
+
     The sources spell companies, departments and month names in mixed case. Every table is offered here with
     them upper-cased under one name (``company``, ``department``, ``finmonth``), so jobs join on plain columns.
 
@@ -59,16 +65,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, company: str | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.layers = [layer.rstrip("/") for layer in str(folder).split(",")]
         self.company = company
 
     def path(self, name: str) -> str:
         """Where a raw table lies."""
-        return f"{self.folder}/{name}.parquet"
+        *preferred, last = (f"{layer}/{name}.parquet" for layer in self.layers)
+        return next((path for path in preferred if path_exists(self.spark, path)), last)
 
     def table(self, name: str) -> DataFrame:
         """A raw table as it is, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
 
     def _of_company(self, name: str, column: str = "companyid") -> DataFrame:
         rows = self.table(name)
@@ -79,7 +86,13 @@ class Warehouse:
     @cached_property
     def sales(self) -> DataFrame:
         """Receipt and invoice lines, copies included."""
-        return _with_day(self._of_company("factsales"))
+        return _with_day(self._of_company("factsales")).drop(ARRIVAL_DAY)
+
+    def arrived_sales(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The sales lines that arrived on some days. A table partitioned by ``ARRIVAL_DAY`` skips the others."""
+        lines = _with_day(self._of_company("factsales"))
+        arrival = ARRIVAL_DAY if ARRIVAL_DAY in lines.columns else "sinkcreatedon"
+        return lines.where(on_days(first_day, last_day, arrival)).drop(ARRIVAL_DAY)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -146,11 +159,9 @@ class Warehouse:
         """The newest product record of each ``ITEM``, and the number of its records as ``record_count``."""
         return latest(self.products, ITEM, ["creationdate", "productkey"], columns, count_as="record_count")
 
-    def with_product(
-        self, rows: DataFrame, *columns: Column | str, sums: Sequence[str] = (), sized_by: DataFrame | None = None
-    ) -> DataFrame:
-        """Add columns of the row's product; see :func:`~tillhouse.operators.lookup.lookup` for the options."""
-        return lookup(rows, self.products.select(*PRODUCT, *columns), PRODUCT, sums=sums, sized_by=sized_by)
+    def with_product(self, rows: DataFrame, *columns: Column | str, sums: Sequence[str] = ()) -> DataFrame:
+        """Add columns of the row's product; see :func:`~tillhouse.operators.lookup.lookup` for ``sums``."""
+        return lookup(rows, self.products.select(*PRODUCT, *columns), PRODUCT, sums=sums)
 
     def with_item(self, rows: DataFrame, *columns: str, sums: Sequence[str] = ()) -> DataFrame:
         """Add columns of the newest product record with the row's item number."""

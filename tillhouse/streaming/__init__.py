@@ -3,4 +3,7 @@
 Records can come twice and any time late, and none may be dropped. A watermark would drop them, and without one
 Spark's state store would have to hold every id for ever. These jobs keep no streaming state: a micro-batch is
 checked against the stored partitions into which it falls, and every step can be repeated without effect.
+
+A micro-batch writes only what it changes. Tables of totals or of the newest values get a row for each changed key,
+and reading combines the rows of a key. The running job folds such rows into larger files as they pile up.
 """

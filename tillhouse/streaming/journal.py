@@ -1,13 +1,12 @@
 """Counting every record exactly once in a table of totals."""
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
-from tillhouse.operators.merge import unseen_records, upsert
+from tillhouse.operators.merge import unseen_records
 from tillhouse.sources.stored import StoredTable, gathered
 
 
@@ -18,7 +17,7 @@ class JournalledTable:
     complete, so a stop between the two writes is made good by the next batch, whichever that is.
     """
 
-    def __init__(self, spark: SparkSession, target: str, partition_by: str):
+    def __init__(self, spark: SparkSession, target: str, partition_by: str | None = None):
         self.table = StoredTable(spark, target, partition_by)
         self.journal = StoredTable(spark, f"{target}/journal", MONTH_KEY)
 
@@ -29,12 +28,8 @@ class JournalledTable:
         reflected = self.table.progress.get("journal_version", 0)
         return self.journal.read(after_version=reflected).where(F.col("admitted_in") > reflected)
 
-    def apply(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: set[int] | None = None,
-        **progress: Any,
-    ) -> None:
-        """Upsert the changes that follow from the admitted records; see :func:`~tillhouse.operators.merge.upsert`."""
-        upsert(self.table, changes, combine, partitions, journal_version=self.journal.version, **progress)
+    def apply(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the changes that follow from the admitted records. ``combine`` reduces rows to one per key."""
+        self.table.append(gathered(combine(changes), self.table.partition_by), journal_version=self.journal.version)
+        self.table.fold(combine)
+        self.journal.fold()

@@ -5,36 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.grouping import latest
-from tillhouse.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of, upsert
 from tillhouse.reports.pricing.price_lists import NEWEST_RECORD
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming.files import Landing
 
 
-def follow_list_prices(
-    spark: SparkSession, landing: Landing, *, target: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def _newest(records: DataFrame) -> DataFrame:
+    return latest(records, ["company", "itemid", "moduletype"], NEWEST_RECORD, ["price", "taxitemgroupid"])
+
+
+def follow_list_prices(spark: SparkSession, landing: Landing, *, target: str) -> StreamingQuery:
     """Keep the newest list price per company, item and module, in whichever order the records arrive.
 
-    Taking the newest of stored and arriving records gives the same table however often a batch is replayed, so
-    this job needs no journal. A batch rewrites only the buckets of its items.
+    Taking the newest of stored and arriving records gives the same prices however often a batch is replayed, so
+    this job needs no journal.
     """
-    prices = StoredTable(spark, target, BUCKET)
-    keys, values = ["company", "itemid", "moduletype"], ["price", "taxitemgroupid"]
+    prices = StoredTable(spark, target)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest(rows, [*keys, BUCKET], NEWEST_RECORD, values)
+    def update(batch: DataFrame) -> None:
+        prices.append(_newest(batch))
+        prices.fold(_newest)
 
-    records = (
-        landing.read(spark, "itemprice")
-        .where(F.col("moduletype").isNotNull())
-        .withColumn("company", F.upper("dataareaid"))
-        .select(*keys, bucket_of("itemid", prices, buckets), *NEWEST_RECORD, *values)
-    )
-    return landing.start(records, target, lambda batch: upsert(prices, batch, newest, buckets=buckets))
+    records = landing.read(spark, "itemprice").where(F.col("moduletype").isNotNull())
+    return landing.start(records.withColumn("company", F.upper("dataareaid")), target, update)
 
 
 def read_list_prices(spark: SparkSession, target: str) -> DataFrame:
     """The prices that :func:`follow_list_prices` has stored so far, with the day of their last change."""
-    prices = StoredTable(spark, target).read()
-    return prices.withColumn("modified_day", F.col("modifieddatetime").cast("date")).drop(BUCKET, "modifieddatetime")
+    prices = _newest(StoredTable(spark, target).read())
+    return prices.withColumn("modified_day", F.col("modifieddatetime").cast("date")).drop("modifieddatetime")

@@ -9,16 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
 from tillhouse.functions.money import totals, usd, usd_totals
+from tillhouse.operators.lookup import fits, narrowed_to
 from tillhouse.operators.merge import unseen_records
-from tillhouse.plans.transaction_fact import enrich_sales
-from tillhouse.sources.stored import StoredTable
-from tillhouse.sources.warehouse import Warehouse, with_company_and_day
+from tillhouse.plans.transaction_fact import enrich_sales, product_attributes
+from tillhouse.sources.stored import StoredTable, gathered
+from tillhouse.sources.warehouse import PRODUCT, Warehouse, with_company_and_day
 from tillhouse.streaming.files import Landing
 from tillhouse.streaming.journal import JournalledTable
 
 # A line is late if it arrives more than this long after the sale.
 ON_TIME = timedelta(hours=24)
 
+_STORE_DAY = ["trans_day", "company", "locationkey"]
+
 
 def follow_transaction_fact(
     spark: SparkSession, landing: Landing, *, folder: str, target: str, as_of: date = REPORTING_DAY
@@ -27,38 +30,42 @@ def follow_transaction_fact(
     fact = StoredTable(spark, target, MONTH_KEY)
 
     def append(batch: DataFrame) -> None:
-        fact.append(enrich_sales(unseen_records(batch, fact), Warehouse(spark, folder), as_of, sized_by=batch))
+        wh = Warehouse(spark, folder)
+        products = product_attributes(wh)
+        if not fits(products):
+            products = narrowed_to(products, batch, PRODUCT)
+        fact.append(gathered(enrich_sales(unseen_records(batch, fact), products, wh, as_of, batch), MONTH_KEY))
+        fact.fold()
 
     lines = with_company_and_day(landing.read(spark, "factsales")).withColumn(MONTH_KEY, month_key("trans_day"))
     return landing.start(lines, target, append)
 
 
+def _store_totals(rows: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("line_count", "late_lines")]
+    return rows.groupBy(*_STORE_DAY).agg(*counts, *totals("qty"), *usd_totals("sales_usd"))
+
+
 def follow_store_sales(spark: SparkSession, landing: Landing, *, folder: str, target: str) -> StreamingQuery:
     """Keep lines, late lines, units and USD sales per store and day current; a late line counts on its own day."""
-    days = JournalledTable(spark, target, "year")
-    keys = ["trans_day", "company", "locationkey"]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("line_count", "late_lines")]
-        return rows.groupBy(*keys, "year").agg(*counts, *totals("qty"), *usd_totals("sales_usd"))
+    days = JournalledTable(spark, target)
 
     def update(batch: DataFrame) -> None:
         new_lines = Warehouse(spark, folder).with_rate(days.admit(batch))
         additions = new_lines.select(
-            *keys,
-            F.year("trans_day").alias("year"),
+            *_STORE_DAY,
             F.lit(1).alias("line_count"),
             F.col("is_late").cast("int").alias("late_lines"),
             "qty",
             usd("netsales").alias("sales_usd"),
         )
-        days.apply(additions, add_up)
+        days.apply(additions, _store_totals)
 
-    is_late = F.col("sinkcreatedon") > F.col("transdate") + F.lit(ON_TIME)
+    is_late = (F.col("sinkcreatedon") > F.col("transdate") + F.lit(ON_TIME)).alias("is_late")
     lines = with_company_and_day(landing.read(spark, "factsales"))
-    return landing.start(lines.select("recid", *keys, is_late.alias("is_late"), "qty", "netsales"), target, update)
+    return landing.start(lines.select("recid", *_STORE_DAY, is_late, "qty", "netsales"), target, update)
 
 
 def read_store_sales(spark: SparkSession, target: str) -> DataFrame:
     """The totals that :func:`follow_store_sales` has stored so far."""
-    return StoredTable(spark, target).read().drop("year")
+    return _store_totals(StoredTable(spark, target).read())

@@ -11,8 +11,7 @@ from tillhouse.functions.fiscal import MONTH_KEY
 from tillhouse.functions.money import AMOUNT, or_zero, totals
 from tillhouse.functions.periods import month_end, month_keys
 from tillhouse.operators.grouping import latest
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import BUCKET, DEFAULT_BUCKETS, bucket_of
+from tillhouse.operators.lookup import lookup, narrowed_to
 from tillhouse.operators.timelines import receptions_after
 from tillhouse.reports.purchasing.repurchases import REPURCHASE_DAYS, SMALL_RETURN_UNITS
 from tillhouse.sources.stored import StoredTable
@@ -21,34 +20,28 @@ from tillhouse.streaming.files import Landing
 from tillhouse.streaming.journal import JournalledTable
 
 
-def follow_stock_balance(
-    spark: SparkSession, landing: Landing, *, target: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def _balances(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SHELF).agg(
+        *totals("onhand_qty", "onhand_value"), F.sum("movements").alias("movements"), F.max("latest").alias("latest")
+    )
+
+
+def follow_stock_balance(spark: SparkSession, landing: Landing, *, target: str) -> StreamingQuery:
     """Keep quantity, value and the latest movement per store and product current.
 
-    The latest movement is the one that happened last, not the one that arrived last. Balances are bucketed by
-    store, so a batch rewrites only the buckets of the stores that reported.
+    The latest movement is the one that happened last, not the one that arrived last.
     """
-    balances = JournalledTable(spark, target, BUCKET)
-    bucket = bucket_of("locationkey", balances.table, buckets)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SHELF, BUCKET).agg(
-            *totals("onhand_qty", "onhand_value"),
-            F.sum("movements").alias("movements"),
-            F.max("latest").alias("latest"),
-        )
+    balances = JournalledTable(spark, target)
 
     def update(batch: DataFrame) -> None:
         additions = balances.admit(batch).select(
             *SHELF,
-            bucket,
             F.col("netqty").alias("onhand_qty"),
             or_zero("netcost").alias("onhand_value"),
             F.lit(1).alias("movements"),
             F.struct("transdate", "recid", "sourcemovement").alias("latest"),
         )
-        balances.apply(additions, add_up, buckets=buckets)
+        balances.apply(additions, _balances)
 
     movements = with_company_and_day(landing.read(spark, "factinventory"))
     needed = ["recid", "transdate", "trans_day", *SHELF, "sourcemovement", "netqty", "netcost"]
@@ -58,13 +51,14 @@ def follow_stock_balance(
 def read_stock_balance(spark: SparkSession, target: str) -> DataFrame:
     """The balances that :func:`follow_stock_balance` has stored so far."""
     last_day, last_movement = F.col("latest.transdate").cast("date"), F.col("latest.sourcemovement")
-    balances = StoredTable(spark, target).read()
-    return balances.withColumns({"last_day": last_day, "last_movement": last_movement}).drop(BUCKET, "latest")
+    balances = _balances(StoredTable(spark, target).read())
+    return balances.withColumns({"last_day": last_day, "last_movement": last_movement}).drop("latest")
 
 
 def _alerts(purchases: DataFrame, products: DataFrame, months: set[int], within_days: int) -> DataFrame:
     """The alerts for some products' returns of some months, from journalled returns and receptions."""
     is_return = F.col("netqty") < 0
+    purchases = narrowed_to(purchases, products, PRODUCT)
     followed = receptions_after(purchases, PRODUCT, is_return, ~is_return, within_days)
     returns = purchases.where(is_return & F.col(MONTH_KEY).isin(*months))
     return (
@@ -83,6 +77,11 @@ def _alerts(purchases: DataFrame, products: DataFrame, months: set[int], within_
     )
 
 
+def _fullest(alerts: DataFrame) -> DataFrame:
+    """An alert only ever gains receptions, so its fullest version is the current one."""
+    return latest(alerts, ["recid"], ["receptions"], alerts.columns).select(*alerts.columns)
+
+
 def follow_repurchases(
     spark: SparkSession, landing: Landing, *, target: str, within_days: int = REPURCHASE_DAYS
 ) -> StreamingQuery:
@@ -94,18 +93,13 @@ def follow_repurchases(
     alerts = JournalledTable(spark, target, MONTH_KEY)
     reach = timedelta(days=within_days)
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        # An alert only ever gains receptions, so its fullest version is the current one.
-        return latest(rows, ["recid"], ["receptions"], rows.columns).select(*rows.columns)
-
     def update(batch: DataFrame) -> None:
         news = alerts.admit(batch)
         affected, consulted = set(), set()
         for _, first, last in news.groupBy(MONTH_KEY).agg(F.min("trans_day"), F.max("trans_day")).collect():
             affected |= month_keys(first - reach, last)
             consulted |= month_keys(first - reach, month_end(last) + reach)
-        products = news.select(*PRODUCT).distinct()
-        alerts.apply(_alerts(alerts.journal.read(consulted), products, affected, within_days), fullest, affected)
+        alerts.apply(_alerts(alerts.journal.read(consulted), news.select(*PRODUCT), affected, within_days), _fullest)
 
     kind, qty = F.col("purchasetype"), F.col("netqty")
     is_return = (kind == VENDOR_RETURN) & (qty < -SMALL_RETURN_UNITS) & F.col("ltitemgroupid_it").isin(*TRADED_GROUPS)
@@ -117,4 +111,4 @@ def follow_repurchases(
 
 def read_repurchase_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alerts that :func:`follow_repurchases` has stored so far."""
-    return StoredTable(spark, target).read().drop(MONTH_KEY)
+    return _fullest(StoredTable(spark, target).read()).drop(MONTH_KEY)
