@@ -10,7 +10,6 @@ from tillhouse.codes import REPORTING_DAY
 from tillhouse.reports.monitoring.loads import daily_load_monitor, date_coverage, freshness_by_movement
 from tillhouse.reports.monitoring.months import inventory_mom, statement_batches, statement_by_company
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.views import publish
 
 CHECKS = {
@@ -35,8 +34,7 @@ def daily_validation_run(
 
     @inheritable_thread_target(spark)
     def run(name: str) -> DataFrame:
-        result = CHECKS[name](spark, folder, as_of=as_of)
-        return publish(StoredTable(spark, f"{target}/{name}").replace(result).read(), name)
+        return publish(CHECKS[name](spark, folder, as_of=as_of), name, target)
 
     with ThreadPoolExecutor(len(CHECKS)) as pool:
         results = dict(zip(CHECKS, pool.map(run, CHECKS)))

@@ -1,9 +1,16 @@
-"""Publishing results for SQL users of the session."""
+"""Publishing results for SQL users of the session and for later jobs."""
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.stored import StoredTable
 
-def publish(rows: DataFrame, view: str) -> DataFrame:
-    """Make the rows available to ``spark.sql`` under a name, replacing an earlier view, and return them."""
+
+def publish(rows: DataFrame, view: str, target: str | None = None) -> DataFrame:
+    """Make the rows available to ``spark.sql`` under a name, replacing an earlier view, and return them.
+
+    A view ends with its session. With a ``target`` the rows are also stored, as the table ``TARGET/VIEW``.
+    """
+    if target is not None:
+        rows = StoredTable(rows.sparkSession, f"{target}/{view}").replace(rows).read()
     rows.createOrReplaceTempView(view)
     return rows
