@@ -9,11 +9,16 @@ from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
 from tillhouse.functions.money import BOOKED, net_base_sales
 from tillhouse.functions.periods import month_keys
-from tillhouse.operators.grouping import once_per_record
+from tillhouse.operators.grouping import once_per_record, side_by_side, stack
 from tillhouse.operators.like_for_like import NOT_COMPARED, compared_days, with_like_for_like
+from tillhouse.operators.lookup import lookup
+from tillhouse.reports.pricing.base_prices import lacks_base_price, replacement_prices
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.stored import StoredTable, gathered
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.views import publish
+from tillhouse.sources.warehouse import PRODUCT, Warehouse
+
+_BASE_SALES = ["origvspsales", "origvspsales_usd"]
 
 
 def _raw_lines(wh: Warehouse) -> DataFrame:
@@ -65,6 +70,15 @@ def refresh_sales_store_attributes(spark: SparkSession, folder: str, *, target:
     return table.replace(refreshed).read().select("recid", "locationkey", "storename", "storeshortname", "storetype")
 
 
+def _with_base_sales(lines: DataFrame, wh: Warehouse) -> DataFrame:
+    return (
+        wh.with_rate(lines)
+        .withColumn("origvspsales", net_base_sales())
+        .withColumn("origvspsales_usd", (F.col("origvspsales") * F.col("rate")).try_cast(BOOKED))
+        .drop("rate")
+    )
+
+
 def net_base_sales_backfill(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Add sales at the base price net of tax, local and in USD, to every row of the stored sales table.
 
@@ -72,10 +86,33 @@ def net_base_sales_backfill(spark: SparkSession, folder: str, *, target: str | N
     """
     wh = Warehouse(spark, folder)
     table = _open(wh, target)
-    filled = (
-        wh.with_rate(table.read())
-        .withColumn("origvspsales", net_base_sales())
-        .withColumn("origvspsales_usd", (F.col("origvspsales") * F.col("rate")).try_cast(BOOKED))
-        .drop("rate")
+    return table.replace(_with_base_sales(table.read(), wh)).read().select("recid", *_BASE_SALES)
+
+
+def base_price_restatement(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Write repaired base prices into the stored sales table, and restate its sales at the base price.
+
+    Missing prices are filled as in ``base_price_repair``. Every row keeps its ``original_price`` and gets a
+    ``price_basis``; a repaired price is never repaired again. Each company's lines without a price, before and
+    after, are published as ``missing_base_prices`` and stored under that name below the table.
+    """
+    wh = Warehouse(spark, folder)
+    table = _open(wh, target)
+    before = table.read()
+    earlier_run = spark.createDataFrame([], "original_price decimal(18,4), price_basis string").limit(0)
+    is_new, price = F.col("price_basis").isNull(), F.col("ltbasesalesprice")
+    original = F.when(is_new, price).otherwise(F.col("original_price"))
+    lines = stack(before, earlier_run).withColumn("original_price", original)
+    repaired = (
+        lookup(lines.where(lacks_base_price()), replacement_prices(wh), PRODUCT, spread_by="recid")
+        .withColumn("ltbasesalesprice", F.coalesce("base_price", price))
+        .drop("base_price")
+        .fillna("none", ["price_basis"])
     )
-    return table.replace(filled).read().select("recid", "origvspsales", "origvspsales_usd")
+    restated = stack(lines.where(~lacks_base_price()).fillna("line", ["price_basis"]), gathered(repaired, MONTH_KEY))
+    after = table.replace(_with_base_sales(restated, wh)).read()
+
+    lacks = lacks_base_price().cast("bigint")
+    counts = before.select("company", lacks.alias("lines_before")), after.select("company", lacks.alias("lines_after"))
+    publish(side_by_side(["company"], *counts), "missing_base_prices", table.path)
+    return after.select("recid", "original_price", "ltbasesalesprice", "price_basis", *_BASE_SALES)
