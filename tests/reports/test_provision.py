@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from tests.support.results import by_key, rows_of
 from tillhouse.reports.fifo import provision
-from tillhouse.reports.fifo.provision import fifo_categories, fifo_provision
+from tillhouse.reports.fifo.provision import fifo_categories, fifo_provision, policy_provision
 
 
 def test_categories_replace_last_weeks_list(spark, folder_of, target):
@@ -35,3 +35,19 @@ def test_the_policy_applies_to_positive_value_and_leaves_the_rest_as_booked(spar
         (2, 150, 25, 15, Decimal("7.5")),
         (None, 200, 10, 0, 0),
     ]
+
+
+def test_the_hand_kept_lists_decide_category_and_rate(spark, folder_of):
+    line = {"feed": "ageing", "isdeleted": 0, "stockbracket": 2, "total_stk": 200, "total_prov": 10}
+    entries = [(provision.HARDWARE, "0.9"), (provision.HARDWARE, "0.125"), (provision.OTHER_TECH, "0.5")]
+    entries += [(provision.OTHER_TECH, None), (provision.HARDWARE.lower(), 1), (None, 1)]
+    folder = folder_of(
+        factstock=[line, {**line, "productkey": 2}],
+        dimproduct=[{"hir1": "GAMING", "hir4": "CONSOLES"}, {"hir1": "GAMING", "hir4": "PADS", "ishardware": 1}],
+        dimhardware=[{"subclass": name} for name in ("CONSOLES", "CONSOLES", "pads", None)],
+        dimprovision=[{"category": name, "stockbracket": 2, "provisionshare": share} for name, share in entries],
+    )
+    assert rows_of(policy_provision(spark, folder), "category", "provision_rate", "provision", "adjustment") == [
+        (provision.HARDWARE, Decimal("0.125"), 25, 15),
+        (provision.OTHER_TECH, None, 10, 0),
+    ]

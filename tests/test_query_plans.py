@@ -1,11 +1,16 @@
 """Properties of the physical plans that decide whether a report survives large tables."""
 
 import re
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tests.support.results import plan_of
+from tests.support.results import plan_of, rows_of, rows_read
 from tillhouse.jobs import all_jobs
+from tillhouse.plans.transaction_fact import build_transaction_fact
+from tillhouse.plans.upkeep import partition_raw_tables
+from tillhouse.sources.stored import StoredTable
 
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tillhouse.reports")}
 
@@ -21,11 +26,8 @@ def test_no_report_pairs_all_rows_runs_python_or_reads_the_widest_column(spark,
 @pytest.mark.parametrize(
     ("name", "filters"),
     [
-        ("select_sales", ["GreaterThanOrEqual(transdate,2026-02-01T00:00)", "LessThan(transdate,2027-02-01T00:00)"]),
-        (
-            "recon_inventory",
-            ["LessThan(transdate,2026-11-01T00:00)", "EqualTo(finyear,2026-27)", "EqualTo(producttype,0)"],
-        ),
+        ("home_sales_this_year", ["In(companyid, [UAE,UAe,UaE,Uae,uAE,uAe,uaE,uae])"]),
+        ("recon_inventory", ["EqualTo(finyear,2026-27)", "EqualTo(producttype,0)"]),
         ("missing_price_rows", ["In(companyid, [QAT,QAt,QaT,Qat,qAT,qAt,qaT,qat])"]),
         ("statement_totals", ["In(finmonth, [OCT,OCt,OcT,Oct,oCT,oCt,ocT,oct])"]),
         ("stock_health", ["EqualTo(feed,current)", "GreaterThanOrEqual(podate,2026-09-16)"]),
@@ -56,3 +58,47 @@ def test_stock_health_reads_and_shuffles_each_table_once(spark, sample_folder, a
 )
 def test_one_shuffle_is_enough_without_hot_keys(spark, sample_folder, name):
     assert plan_of(REPORTS[name](spark, sample_folder)).count("Exchange") == 1
+
+
+def test_reports_open_no_file_of_a_day_outside_their_range(spark, folder_of, target):
+    days = [{"transdate": "2026-09-05"}, {"transdate": "2027-02-01"}]
+    plain = folder_of(factsales=days, factinventory=days)
+    partitioned = partition_raw_tables(spark, plain, target=target)
+    # The later day is corrupted on purpose.
+    for file in Path(partitioned).glob("*/trans_day=2027-02-01/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    for name in ("home_sales_this_year", "recon_inventory", "margin_line_drilldown", "recon_sales_ledger"):
+        assert rows_of(REPORTS[name](spark, partitioned)) == rows_of(REPORTS[name](spark, plain)) != []
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("base_price_repair", "factsales", 2),
+        ("attribute_mismatch", "factinventory", 1),
+        ("purchases_by_subclass", "factinventory", 1),
+    ],
+)
+def test_a_hot_product_causes_no_further_scans(spark, folder_of, as_if_large, name, table, scans):
+    purchases = [{"sourcemovement": "Purchase", "purchasetype": "Purchase Order"}] * 50
+    folder = folder_of(factsales=[{}] * 50, factinventory=purchases, dimproduct=[{"hir4": "IPHONE"}])
+    with rows_read(spark, table) as count:
+        assert REPORTS[name](spark, folder).collect()
+    assert count.value == 50 * scans
+
+
+def test_receptions_of_other_subclasses_are_not_shuffled(spark, sample_folder, as_if_large):
+    above_the_scan = plan_of(REPORTS["purchases_by_subclass"](spark, sample_folder)).partition("factinventory")[0]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_the_transaction_fact_shuffles_its_lines_once(spark, folder_of, either_size):
+    with (
+        rows_read(spark, "factsales") as count,
+        mock.patch.object(StoredTable, "replace", autospec=True, side_effect=StoredTable.replace) as replace,
+    ):
+        build_transaction_fact(spark, folder_of(factsales=[{}] * 50))
+    above_the_scan, _ = plan_of(replace.call_args.args[1]).split("factsales.parquet")
+    assert above_the_scan.count("Exchange hashpartitioning") == 1
+    # Where products are not broadcast, their keys are scanned once more.
+    assert count.value in (50, 100)

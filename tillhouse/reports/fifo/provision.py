@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.codes import OUTSIDE_REGION, OWNED_GROUPS, SERVICES
 from tillhouse.functions.money import AMOUNT, or_zero, totals
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.grouping import latest
+from tillhouse.operators.lookup import CODE_TABLE_BYTES, lookup
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import HIERARCHY, ITEM, PRODUCT, Warehouse
@@ -34,14 +35,18 @@ DEFAULT_PERCENTAGES = {
 }
 
 
-def categorised_products(wh: Warehouse) -> DataFrame:
+def _flagged_hardware(wh: Warehouse) -> DataFrame:
+    return wh.products.where(F.col("ishardware") == 1)
+
+
+def categorised_products(wh: Warehouse, hardware: DataFrame) -> DataFrame:
     """The region's owned goods with their provisioning ``category``.
 
-    A subclass counts as hardware once any product in it is marked so. Music and books that fit neither of
+    A subclass counts as hardware if a row of ``hardware`` names it exactly. Music and books that fit neither of
     their categories keep the department's name, which makes them stand out for correction.
     """
     department, is_main_format = F.col("department"), F.col("subdepartment").isin(*MAIN_FORMATS)
-    hardware = wh.products.where(F.col("ishardware") == 1).select("subclass", F.lit(True).alias("is_listed")).distinct()
+    hardware = hardware.select("subclass", F.lit(True).alias("is_listed")).distinct()
     tech = F.when(F.col("is_listed"), HARDWARE).otherwise(OTHER_TECH)
     media = F.when(~is_main_format, OTHER_MEDIA).when(is_main_format & (department == "MUSIC"), MAIN_MUSIC)
     category = (
@@ -56,8 +61,12 @@ def categorised_products(wh: Warehouse) -> DataFrame:
 
 
 def fifo_categories(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
-    """Store the list of owned items with their provisioning category, in place of last week's, and return it."""
-    items = categorised_products(Warehouse(spark, folder)).select(
+    """Store the list of owned items with their provisioning category, in place of last week's, and return it.
+
+    A subclass counts as hardware once any product in it is marked so.
+    """
+    wh = Warehouse(spark, folder)
+    items = categorised_products(wh, _flagged_hardware(wh)).select(
         *ITEM, *HIERARCHY, "brand", F.col("productlifecyclestateid").alias("popgradeid"), "category"
     )
     return StoredTable(spark, target or scratch_path(spark, "fifo_categories")).replace(items.distinct()).read()
@@ -82,21 +91,45 @@ def fifo_provision(
     its booked provision, so the rows always add up to the whole report. ``adjustment`` is what to book.
     """
     wh = Warehouse(spark, folder)
+    rate = _provision_rate(percentages or DEFAULT_PERCENTAGES)
+    return _with_provision(_stock_by_category(wh, _flagged_hardware(wh)).withColumn("provision_rate", rate), wh)
+
+
+def policy_provision(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the stock provision from the percentages and the hardware list that finance keeps as tables.
+
+    Of several entries for a category and bracket the newest counts, and one without a share withdraws the rate.
+    Otherwise the rules are those of :func:`fifo_provision`.
+    """
+    wh = Warehouse(spark, folder)
+    cell = ["category", "stockbracket"]
+    entries = latest(wh.table("dimprovision"), cell, ["recid"], ["provisionshare"])
+    policy = entries.select(*cell, F.col("provisionshare").alias("provision_rate"))
+    stock = _stock_by_category(wh, wh.table("dimhardware"))
+    return _with_provision(lookup(stock, policy, cell, max_bytes=CODE_TABLE_BYTES), wh)
+
+
+def _stock_by_category(wh: Warehouse, hardware: DataFrame) -> DataFrame:
     measures = {
         "qtyoh": F.col("total_stk_qty"),
         "stock_value": F.col("total_stk"),
         "exposed_value": F.greatest("total_stk", F.lit(0)),
         "booked_provision": or_zero("total_prov"),
     }
-    by_policy = (F.col("exposed_value") * F.col("provision_rate")).cast(AMOUNT)
+    categories = categorised_products(wh, hardware).select(*PRODUCT, "category")
     return (
         wh.ageing_stock.withColumns(measures)
         .select(*PRODUCT, "stockbracket", *measures)
-        .transform(lookup, categorised_products(wh).select(*PRODUCT, "category"), PRODUCT, sums=list(measures))
+        .transform(lookup, categories, PRODUCT, sums=list(measures))
         .groupBy("company", "category", "stockbracket")
         .agg(*totals(*measures))
-        .withColumn("provision_rate", _provision_rate(percentages or DEFAULT_PERCENTAGES))
-        .withColumn("provision", F.coalesce(by_policy, "booked_provision"))
+    )
+
+
+def _with_provision(stock: DataFrame, wh: Warehouse) -> DataFrame:
+    by_policy = (F.col("exposed_value") * F.col("provision_rate")).cast(AMOUNT)
+    return (
+        stock.withColumn("provision", F.coalesce(by_policy, "booked_provision"))
         .withColumn("adjustment", (F.col("provision") - F.col("booked_provision")).cast(AMOUNT))
         .transform(wh.with_usd, stock_usd="stock_value", provision_usd="provision", adjustment_usd="adjustment")
         .drop("exposed_value")

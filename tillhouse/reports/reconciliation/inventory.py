@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.codes import OUTSIDE_REGION, REPORTING_DAY, REPORTING_MONTH, REPORTING_YEAR, TOLERANCE
+from tillhouse.codes import OUTSIDE_REGION, REPORTING_DAY, REPORTING_MONTH, REPORTING_YEAR, STOCKED, TOLERANCE
 from tillhouse.functions.fiscal import on_days
 from tillhouse.functions.money import AMOUNT, USD, totals, usd
 from tillhouse.functions.periods import Period
@@ -37,7 +37,7 @@ def _stocked_movements(wh: Warehouse, cutoff: date, booked: Sequence[str], attri
         wh.ledger.where(on_days(last=cutoff) & ~F.col("company").isin(*OUTSIDE_REGION))
         .select(*PRODUCT, *booked, "netqty", "netcost")
         .transform(wh.with_product, "producttype", "itemmodelgroup", *attributes, sums=["netqty", "netcost"])
-        .where((F.col("producttype") == "0") & (F.col("itemmodelgroup") != "FIFO"))
+        .where((F.col("producttype") == STOCKED) & (F.col("itemmodelgroup") != "FIFO"))
     )
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.money import margin, or_zero, ratio, totals, usd_totals
 from tillhouse.functions.periods import year_end, year_start
 from tillhouse.operators.grouping import at_grains, stack
 from tillhouse.reports.sales.measures import PROFIT, PROFIT_USD, profit_measures
+from tillhouse.sources.views import publish
 from tillhouse.sources.warehouse import PRODUCT, Warehouse
 
 # Item groups whose ``cost`` is kept with the opposite sign: consignment and drop-shipping.
@@ -20,6 +21,10 @@ REVERSED_COST_GROUPS = ("C", "H")
 COST_REVIEW_START = date(2026, 2, 1)
 COST_REVIEW_END = date(2026, 8, 31)
 
+# Likewise for the drill-down to single lines.
+DRILLDOWN_START = date(2026, 9, 1)
+DRILLDOWN_END = date(2026, 9, 10)
+
 
 def margin_check(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """Show the fiscal year's USD sales, cost, claims and margin in total, by level, and down to the supplier.
@@ -71,6 +76,37 @@ def store_margin_by_day(
     return wh.with_usd(days, **PROFIT_USD).select(*keys, *PROFIT_USD, ratio("margin", "netsales").alias("margin_rate"))
 
 
+def margin_line_drilldown(
+    spark: SparkSession,
+    folder: str,
+    *,
+    first_day: date = DRILLDOWN_START,
+    last_day: date = DRILLDOWN_END,
+    warehouseid: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """List the sales lines of some days, of one store or all, with cost, claim and margin, to find the wrong ones.
+
+    Copies, returns and lines without a margin stay. The totals of the four USD measures are published as
+    ``margin_line_totals``, and stored under that name if there is a ``target``.
+    """
+    wh = Warehouse(spark, folder)
+    lines = wh.with_store(wh.sales.where(on_days(first_day, last_day)), "warehouseid")
+    if warehouseid is not None:
+        lines = lines.where(F.col("warehouseid") == warehouseid)
+    line, supplier = ["recid", "transactionid", "trans_day"], F.col("primaryvendorid").alias("supplier")
+    described = ["company", "warehouseid", "productid", "subclass", "itemgroupname", "supplier", "sales_level"]
+    lines = (
+        lines.select(*line, *PRODUCT, "locationkey", supplier, "qty", *profit_measures())
+        .transform(wh.with_sales_level, "productid")
+        .transform(wh.with_usd, **PROFIT_USD)
+        .withColumnRenamed("vendorgroup", "itemgroupname")
+        .select(*line, *described, "qty", *PROFIT_USD, ratio("margin", "netsales").alias("margin_ratio"))
+    )
+    publish(lines.agg(*usd_totals(*PROFIT_USD)), "margin_line_totals", target)
+    return lines
+
+
 def cost_reconstruction(
     spark: SparkSession, folder: str, *, first_day: date = COST_REVIEW_START, last_day: date = COST_REVIEW_END
 ) -> DataFrame:
