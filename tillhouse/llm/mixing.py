@@ -61,7 +61,7 @@ def mix_sources(
     ``weight`` is an expression over ``source``, ``source_size`` and ``source_rank``, which counts the sources from 0
     by code point, null last. The budget is ``budget_share`` times all words. No source gives more than ``max_epochs``
     times its words; what it cannot give is shared among the others by weight. Reruns with one ``seed`` agree. Neither
-    the number of sources nor the size of one is limited by a task or the driver.
+    the number of sources nor the size of one is limited by what one machine can hold.
 
     Null is a source. A null text has no words, and nothing is taken from a document without words or from a source
     whose weight is null or not positive. Rows without ``doc_id`` are left out, and of rows that share one the greatest

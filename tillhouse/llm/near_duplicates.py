@@ -189,7 +189,9 @@ def _links(tiles: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Si
 
     schema = "doc_id long, tile long, label long, band int, is_left boolean, signature binary"
     likely = map_groups(tiles.join(signed.select("doc_id", "signature"), "doc_id"), "tile", screen, schema)
-    return map_groups(likely.join(texts.hint("merge"), "doc_id"), "tile", verify, "node long, root long")
+    # In a fixed order, every attempt of a task picks the same links.
+    with_texts = likely.join(texts.hint("merge"), "doc_id")
+    return map_groups(with_texts, "tile", verify, "node long, root long", order=["is_left", "doc_id"])
 
 
 def _likely_partners(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:

@@ -2,6 +2,9 @@
 
 A task sorts a block of entries by the shard they go to and emits one row per shard. With very many shards a packet
 would hold a single entry, so packets then travel by way of relays, each of which splits them ``fan_out`` ways.
+
+An entry's way depends only on itself and on the task that holds it, never on its packet. A task that is run again
+may therefore pack its entries differently, and still no receiver gets one twice or misses one.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from tillhouse.llm.arrays import byte_planes, from_byte_planes, runs
 from tillhouse.llm.rows import map_groups
 from tillhouse.operators.hot_keys import shuffle_tasks
 
-PACKETS = "address long, packet array<binary>"
+PACKETS = "address long, sender long, packet array<binary>"
 FAN_OUT = 1024
 
 # A task unpacks about this many entries at a time.
@@ -55,7 +59,7 @@ class Exchange:
         """Pass sent packets through the relays, if there are any, until their addresses are shards."""
         for relays in reversed(range(self._relays)):
             addresses = -(-self.shards // self.fan_out ** (relays + 1))
-            salt = F.pmod(F.xxhash64("packet"), F.lit(-(-shuffle_tasks(packets) // addresses)))
+            salt = F.pmod("sender", F.lit(-(-shuffle_tasks(packets) // addresses)))
             salted = packets.withColumn("relay", F.xxhash64("address", salt))
             packets = map_groups(salted, "relay", partial(self._relay, relays), PACKETS)
         return packets
@@ -94,16 +98,21 @@ class Exchange:
     def _relay(self, relays: int, _: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch["address"][0].as_py() < 0:
-                yield batch.select(["address", "packet"])
+                yield batch.drop_columns("relay")
             else:
                 yield from (self.send(entries, relays) for entries in self.receive([batch]))
 
 
 def packet_rows(addresses: Sequence[int], packets: Sequence[list[bytes]]) -> pa.RecordBatch:
     """Rows of ``PACKETS``."""
-    return pa.record_batch(
-        {"address": pa.array(addresses, pa.int64()), "packet": pa.array(packets, pa.list_(pa.binary()))}
-    )
+    senders = np.full(len(packets), TaskContext.get().partitionId())
+    columns = [pa.array(addresses, pa.int64()), senders, pa.array(packets, pa.list_(pa.binary()))]
+    return pa.record_batch(columns, ["address", "sender", "packet"])
+
+
+def carried_along(packet: list[bytes]) -> pa.RecordBatch:
+    """A row of ``PACKETS`` that passes through an exchange unopened."""
+    return packet_rows([-1 - TaskContext.get().partitionId()], [packet])
 
 
 def summed(blocks: Iterable[Entries], key_of: Callable[..., np.ndarray], key_columns: int) -> Entries:

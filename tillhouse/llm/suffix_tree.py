@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import mix, owners, runs, sequence_sums
-from tillhouse.llm.packets import FAN_OUT, PACKETS, Entries, Exchange, packet_rows, summed
+from tillhouse.llm.packets import FAN_OUT, PACKETS, Entries, Exchange, carried_along, packet_rows, summed
 from tillhouse.llm.rows import map_groups, one_per_id
 from tillhouse.llm.texts import hashes, map_blocks, split_words
 from tillhouse.operators.hot_keys import shuffle_tasks
@@ -253,6 +253,9 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float, discount: fl
     train_tokens = reported.agg(F.max("count")).first()[0] or 0
     frequent = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * train_tokens))
     table = frequent.toArrow().sort_by([("depth", "ascending"), ("count", "descending"), ("context", "ascending")])
+    # Reports from two attempts of one task can let a context pass without its suffix; it is then not frequent.
+    for _ in range(max_depth):
+        table = table.filter(np.isin(table["suffix"], np.append(0, table["context"])))
     contexts, suffixes, depths = (np.append(0, table[name].to_numpy()) for name in ("context", "suffix", "depth"))
     suffix_nodes = pd.Index(contexts).get_indexer(suffixes).astype(np.int32)
     return Tree(contexts.view(np.uint64), suffix_nodes, depths, np.ones(len(depths), bool), discount), train_tokens
@@ -343,7 +346,7 @@ def score_documents(model: SuffixTreeModel, docs: DataFrame) -> DataFrame:
         settled = to_documents.pack([ids, lengths, *(sequence_sums(part[found], lengths) for part in common_scores)])
         rare = found < 0
         questions = to_shards.send((tokens[rare], states[rare], ids[owners(lengths)[rare]]))
-        return pa.concat_batches([questions, packet_rows([-1 - int(ids[0]) % 2**62], [settled])])
+        return pa.concat_batches([questions, carried_along(settled)])
 
     def answer(address: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if address < 0:
