@@ -55,11 +55,11 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Retail analytics jobs on Apache Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each of the given jobs, by default the retail ones."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -78,9 +78,9 @@ def _for_display(rows: DataFrame, decimals: int | None) -> DataFrame:
     return rows.withColumns({name: F.format_number(name, decimals) for name in amounts})
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, show, decimals = map(arguments.pop, ("job", "output", "show", "decimals"))
     if "landing" in arguments:
         pace = {parameter.name: arguments.pop(parameter.name) for parameter in _parameters(Landing)}

@@ -4,18 +4,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from tillhouse import plans, reports, streaming
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The jobs of one module by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
 def all_jobs() -> dict[str, Callable]:
     """The jobs by name."""
     jobs = {}
     for package in (reports, plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_session = next(iter(inspect.signature(function).parameters), None) == "spark"
-                if function.__module__ == found.name and takes_session and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
