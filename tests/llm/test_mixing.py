@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
 from tests.support.results import by_key, plan_of, rows_of
+from tillhouse.llm.inputs import read_table
 from tillhouse.llm.mixing import mix_sources, schedule
-from tillhouse.llm.queries import low_discrepancy_mix, read_table, training_mix
+from tillhouse.llm.queries import low_discrepancy_mix, training_mix
 
 SCHEMA = "doc_id long, source string, text string"
 

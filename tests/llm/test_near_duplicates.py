@@ -8,8 +8,9 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.results import by_key, rows_of
 from tillhouse.llm.dart_minhash import WeightedSets, signatures
+from tillhouse.llm.inputs import read_table
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tillhouse.llm.queries import dart_minhash_classes, read_table
+from tillhouse.llm.queries import dart_minhash_classes
 
 
 @pytest.mark.parametrize("size, heaviest", [(1, 9), (3, 2000), (40, 6), (3000, 2)])

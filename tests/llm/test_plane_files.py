@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.results import rows_of
+from tillhouse.llm.inputs import read_table, tokenizer_file
 from tillhouse.llm.plane_files import Layout, PlaneFile, read_token_planes, write_plane_file, write_token_planes
-from tillhouse.llm.queries import read_table, token_plane_files, tokenizer_file
+from tillhouse.llm.queries import token_plane_files
 from tillhouse.llm.token_ids import IdEncoder
 
 VOCABULARY = "byte_bpe_50k.json"

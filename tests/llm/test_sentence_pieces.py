@@ -6,8 +6,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.results import by_key, rows_of
+from tillhouse.llm.inputs import read_table, tokenizer_file
 from tillhouse.llm.piece_lattice import SCORE_UNIT
-from tillhouse.llm.queries import n_best_pieces, piece_vocabulary, read_table, tokenizer_file
+from tillhouse.llm.queries import n_best_pieces, piece_vocabulary
 from tillhouse.llm.sentence_pieces import decode_pieces, encode_n_best, segmentation
 
 

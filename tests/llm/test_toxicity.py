@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.results import by_key, rows_of
-from tillhouse.llm.queries import noisy_or_toxicity, read_table
+from tillhouse.llm.inputs import read_table
+from tillhouse.llm.queries import noisy_or_toxicity
 from tillhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 
 # These insults are made up for the test.

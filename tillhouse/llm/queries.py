@@ -1,10 +1,9 @@
 """The corpus operators with their production parameters, applied to the tables of an input folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.inputs import read_table, tokenizer_file
 from tillhouse.llm.mixing import Mix, mix_sources
 from tillhouse.llm.near_duplicates import near_duplicate_classes
 from tillhouse.llm.piece_lattice import Vocabulary
@@ -17,16 +16,6 @@ from tillhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillhouse.sources.scratch import scratch_path
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``NAME.parquet``."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
-
-
-def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
-    """The path of a vocabulary file in the folder ``tokenizers``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
-
-
 def is_held_out(folds: int) -> Column:
     """Whether a document lies in the one of so many folds that models never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2
@@ -65,15 +54,15 @@ def best_fit_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     return pack_shards(rows, shards=shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
-    """The model that the folder's labels teach, but for the quarter that is held out."""
-    return train_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out(4)))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model that the labels teach, but for the quarter that is held out."""
+    return train_toxicity(docs, labels.where(~is_held_out(4)))
 
 
 def noisy_or_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences."""
     docs = read_table(spark, folder, "documents")
-    scores = score_toxicity(toxicity_model(docs, folder), docs)
+    scores = score_toxicity(toxicity_model(docs, read_table(spark, folder, "labels")), docs)
     return scores.select("doc_id", is_held_out(4).alias("held_out"), "score", "predicted", "offending")
 
 
