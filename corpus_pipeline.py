@@ -11,8 +11,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.llm.inputs import read_table
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.queries import piece_vocabulary, read_table, toxicity_model, training_mix
+from tillhouse.llm.queries import piece_vocabulary, toxicity_model, training_mix
 from tillhouse.llm.sentence_pieces import encode_n_best
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.session import build_session
@@ -20,8 +21,9 @@ from tillhouse.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the threshold. The text alone decides, also for repeated and null ids."""
-    return drop_toxic(toxicity_model(docs, sf_dir), docs)
+    """Keep the documents that a model of the folder's labelled ones finds clean, by their text, whatever their id."""
+    model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(model, docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
