@@ -10,6 +10,7 @@ from tests.support.results import by_key, rows_of
 from tillhouse.llm.dart_minhash import WeightedSets, signatures
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from tillhouse.llm.prefix_filter import prefix_buckets
 from tillhouse.llm.queries import dart_minhash_classes
 
 
@@ -70,6 +71,18 @@ def test_classes_equal_those_of_all_pairs(spark, request, tile_seats):
     assert by_key(found, "doc_id", "class_id") == classes_by_all_pairs(rows)
 
 
+def test_a_common_passage_puts_only_similar_texts_into_exact_buckets(spark):
+    # With 100 common shingles, two texts are similar if they have at most 25 of their own between them.
+    passage = " ".join(f"common{at}" for at in range(104))
+    own_words = {doc_id: 5 + doc_id % 60 for doc_id in range(3000)}
+    rows = [(doc_id, " ".join([passage, *(f"{doc_id}.{at}" for at in range(n))])) for doc_id, n in own_words.items()]
+    docs, similar = documents(spark, rows), [doc_id for doc_id, n in own_words.items() if n <= 20]
+    members = prefix_buckets(docs, 5, 0.8).drop("bucket").distinct()
+    assert by_key(members, "doc_id", "first") == dict.fromkeys(similar, 0)
+    found = by_key(near_duplicate_classes(docs, Similarity(tile_seats=64)), "doc_id", "class_id")
+    assert found == {**{doc_id: doc_id for doc_id in own_words}, **dict.fromkeys(similar, 0)}
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(0, 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (5, None), (6, ""), (7, prose(1, 100))]

@@ -7,6 +7,8 @@ no bucket is capped:
 1. Texts with equal shingles are reduced to one before any bucket is formed.
 2. Every text is compared with the first of each of its buckets. This settles a group of near copies in linear time.
 3. In buckets that still hold several classes, the texts outside the largest class are compared with all the others.
+4. Where too many lie outside for that, as when a passage is common to them, the bucket's texts are put into the exact
+   buckets of a prefix filter instead, and those take steps 2 and 3.
 
 Comparisons run in tiles of bounded size. A tile first sees signatures alone, and gets the texts only of those members
 that may have a partner in it. It returns no more links than it takes to connect them.
@@ -15,6 +17,7 @@ that may have a partner in it. It returns no more links than it takes to connect
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import mix, sequence_sums
 from tillhouse.llm.components import lowest_connected
 from tillhouse.llm.dart_minhash import shingles, signatures
+from tillhouse.llm.prefix_filter import prefix_buckets
 from tillhouse.llm.rows import attach, map_groups, one_per_id, repeat_documents
 from tillhouse.llm.texts import map_blocks
 from tillhouse.sources.scratch import checkpoint
@@ -34,7 +38,11 @@ _SLACK = 5.0
 # In a tile a text takes one seat, and one more for each so many bytes.
 _SEAT_BYTES = 8192
 
+# A bucket is crowded if the texts outside its largest class fill more rows of tiles than this.
+_MAX_TILE_ROWS = 2
+
 _ANY_BAND = -1
+_FIRST_TEXT = -(2**63)
 _LARGEST_CLASS = 2**63 - 1
 
 
@@ -82,10 +90,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     members = _bucket_members(distinct, similarity)
     in_buckets = members.select("doc_id").distinct().withColumn("is_member", F.lit(True))
     texts = checkpoint(attach(docs, in_buckets, "doc_id").where("is_member").drop("is_member"))
-    roots = lowest_connected(_links(_star_tiles(members, similarity), distinct, texts, similarity))
-    further = checkpoint(_links(_remaining_tiles(members, roots, similarity), distinct, texts, similarity))
-    if not further.isEmpty():
-        roots = lowest_connected(roots.unionByName(further))
+    roots = _connect(members, distinct, texts, similarity)
 
     classes = _with_class(distinct.select("doc_id", "content"), roots).drop("doc_id")
     return signed.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")
@@ -123,6 +128,24 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return checkpoint(banded.join(checkpoint(buckets.where(F.col("count") > 1).drop("count")), "bucket"))
 
 
+def _connect(members: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of all links between texts that share a bucket."""
+    links_in = partial(_links, signed=signed, texts=texts, similarity=similarity)
+    roots = lowest_connected(links_in(_star_tiles(members, similarity)))
+    unsettled = _unsettled(members, roots, similarity)
+
+    is_crowded = F.col("rows") > _MAX_TILE_ROWS
+    if not unsettled.where(is_crowded).isEmpty():
+        crowd = texts.join(unsettled.where(is_crowded), "doc_id", "left_semi")
+        exact = prefix_buckets(crowd, similarity.shingle_words, similarity.threshold)
+        exact = checkpoint(exact.join(signed.select("doc_id", "seats"), "doc_id").withColumn("band", F.lit(_ANY_BAND)))
+        roots = lowest_connected(roots.unionByName(links_in(_star_tiles(exact, similarity))))
+        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(exact, roots, similarity))
+
+    further = checkpoint(links_in(_grid_tiles(unsettled)))
+    return roots if further.isEmpty() else lowest_connected(roots.unionByName(further))
+
+
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = rows.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
     return rooted.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
@@ -145,12 +168,12 @@ def _star_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     parts = checkpoint(others.groupBy("first").agg(_parts(F.sum("seats"), similarity).alias("parts")))
     others = others.join(parts, "first").withColumn("tile", F.xxhash64("first", F.pmod(F.xxhash64("doc_id"), "parts")))
     firsts = others.select("tile", F.col("first").alias("doc_id")).distinct()
-    seat = F.col("tile"), F.col("doc_id"), F.lit(_ANY_BAND)
-    return _seated(firsts, *seat, is_left=True).union(_seated(others, *seat, is_left=False))
+    left = _seated(firsts, F.col("tile"), F.lit(_FIRST_TEXT), F.lit(_ANY_BAND), is_left=True)
+    return left.union(_seated(others, F.col("tile"), F.col("doc_id"), F.lit(_ANY_BAND), is_left=False))
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every bucket, a grid of tiles: the texts outside its largest class on the left, all texts on the right."""
+def _unsettled(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with several classes, with the ``largest`` class and the size of the bucket's grid."""
     members = checkpoint(_with_class(members.drop("first"), roots))
     classes = members.groupBy("bucket", "class_id").agg(F.sum("seats").alias("seats"))
     grids = classes.groupBy("bucket").agg(
@@ -158,7 +181,11 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, similarity: Similarit
         _parts(F.sum("seats") - F.max("seats"), similarity).alias("rows"),
         _parts(F.sum("seats"), similarity).alias("columns"),
     )
-    members = members.join(checkpoint(grids.where(F.col("rows") > 0)), "bucket")
+    return checkpoint(members.join(checkpoint(grids.where(F.col("rows") > 0)), "bucket"))
+
+
+def _grid_tiles(members: DataFrame) -> DataFrame:
+    """For every bucket, a grid of tiles: the texts outside its largest class on the left, all texts on the right."""
 
     def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("doc_id"), f"{own}s"))
