@@ -67,32 +67,46 @@ def top_products(
     ranked = sums_before(checkpoint(_usable(vectors)), [F.desc("length"), "vec_id"], place=F.lit(1))
     vectors = checkpoint(ranked.withColumn("slice", F.floor(F.col("place") / slice_rows)).drop("place"))
     queries = checkpoint(_usable(queries))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(-(-queries.count() // block_rows), 1)))
-    queries = queries.withColumns({"block": block, "floor": F.lit(_NO_SCORE)})
-    slices = checkpoint(vectors.groupBy("slice").agg(F.max("length").alias("longest")))
+    blocks = max(-(-queries.count() // block_rows), 1)
+    queries = queries.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "floor": F.lit(_NO_SCORE)})
 
     def search_cell(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search(pa.concat_batches(list(batches)), k, bucket_rows, skip_own_id)
 
-    def search(asking: DataFrame, first_slice: int, last_slice: int) -> DataFrame:
-        least_length = F.min(F.when(F.col("floor") > 0, F.col("floor") / F.col("length")).otherwise(0))
-        cells = asking.groupBy("block").agg(least_length.alias("needed"))
-        cells = cells.withColumn("slice", F.explode(F.sequence(F.lit(first_slice), F.lit(last_slice))))
-        cells = cells.join(slices, "slice").where(F.col("longest") >= F.col("needed") * (1 - _MARGIN))
-        cells = checkpoint(cells.select("block", "slice", F.xxhash64("block", "slice").alias("cell")))
-        rows = stack(asking.join(cells, "block"), vectors.join(cells, "slice"))
-        return map_groups(rows, "cell", search_cell, "query_id long, vec_id long, score long", [F.desc("length")])
+    def search(asking: DataFrame, candidates: DataFrame, cell: str) -> DataFrame:
+        schema = "query_id long, vec_id long, score long"
+        return map_groups(stack(asking, candidates), cell, search_cell, schema, [F.desc("length")])
 
     def best(found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    leading, count = checkpoint(best(search(queries, 0, 0))), slices.count()
-    if count <= 1:
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    longest = vectors.where(F.col("slice") == 0).repartition("vec_id").withColumn("block", every_block)
+    leading = checkpoint(best(search(queries, longest, "block")))
+    shorter = vectors.where(F.col("slice") > 0)
+    if shorter.isEmpty():
         return leading
+
     floors = leading.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     informed = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
-    return best(leading.drop("rank").unionByName(search(informed, 1, count - 1)))
+    cells = _promising_cells(informed, shorter)
+    further = search(informed.join(cells, "block"), shorter.join(cells, "slice"), "cell")
+    return best(leading.drop("rank").unionByName(further))
+
+
+def _promising_cells(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A ``cell`` for each block and each slice after the first that is long enough for one of the block's queries."""
+    slices = checkpoint(vectors.groupBy("slice").agg(F.max("length").alias("longest")))
+    needed = F.min(F.when(F.col("floor") > 0, F.col("floor") / F.col("length")).otherwise(0))
+    return checkpoint(
+        queries.groupBy("block")
+        .agg(needed.alias("needed"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(1), F.lit(slices.count()))))
+        .join(slices, "slice")
+        .where(F.col("longest") >= F.col("needed") * (1 - _MARGIN))
+        .select("block", "slice", F.xxhash64("block", "slice").alias("cell"))
+    )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
