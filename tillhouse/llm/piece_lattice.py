@@ -68,14 +68,14 @@ class Vocabulary:
 
     @cached_property
     def stay_together(self) -> np.ndarray:
-        """By ``256 * byte + next byte``, whether the two are adjacent in some piece or character.
+        """By byte and next byte, whether the two are adjacent in some piece or character.
 
         Every path through the lattice has a node between any other two, so texts fall apart there.
         """
         together = np.zeros((256, 256), bool)
         together[:, 0x80:0xC0] = True
         together[tuple(zip(*{pair for piece in self.ids for pair in zip(piece, piece[1:])}))] = True
-        return together.ravel()
+        return together
 
     @cached_property
     def trie(self) -> tuple[pd.Index, np.ndarray]:

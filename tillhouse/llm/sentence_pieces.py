@@ -101,7 +101,7 @@ def _words(vocabulary: Vocabulary, texts: pa.Array) -> Words:
     if vocabulary.adds_space:
         lengths = np.diff(offsets)
         data, offsets = np.insert(data, offsets[:-1][lengths > 0], ord(" ")), offsets_of(lengths + (lengths > 0))
-    return cut_words(data, offsets, ~vocabulary.stay_together[data[:-1].astype(np.uint16) << 8 | data[1:]])
+    return cut_words(data, offsets, ~vocabulary.stay_together)
 
 
 def _decoded(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.StringArray:

@@ -89,10 +89,10 @@ def split_words(texts: pa.Array, is_separator: np.ndarray = IS_SPACE) -> Words:
     return _indexed(from_utf8(data[in_word], offsets_of(ends - starts)), starts, offsets)
 
 
-def cut_words(data: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray) -> Words:
-    """Cut texts into words that keep all of their bytes. ``cut_after`` has a flag for every byte but the last."""
+def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
+    """Cut texts into words that keep all of their bytes, between any byte and next byte that ``cuts`` marks."""
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = cut_after
+    is_edge[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     return _indexed(from_utf8(data, edges), edges[:-1], offsets)

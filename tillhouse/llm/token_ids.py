@@ -2,41 +2,43 @@
 
 import json
 import os
+import string
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import sequence_sums, take_sequences
-from tillhouse.llm.texts import cut_words, utf8
+from tillhouse.llm.arrays import runs, sequence_sums, take_sequences
+from tillhouse.llm.texts import cut_words, from_utf8, utf8
 
 # The bytes in which a white-space character of Unicode can end.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
-_WORDS_PER_CALL = 2048
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
+
+_WORDS_PER_TEXT = 128
+_BYTES_PER_CALL = 1 << 16
 
 
 class IdEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
 
-    A plain byte-level vocabulary starts a new token at every space that follows something else than white space.
-    Texts are then cut there, and the library encodes each distinct word of a block only once.
+    A plain byte-level vocabulary starts a new token wherever white space begins and wherever a run of letters ends.
+    Texts are then cut at such places, and the library encodes each distinct word of a block only once. With any other
+    vocabulary it encodes the whole texts.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(self._definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._words_stand_alone = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
-        )
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self._cuts = _safe_cuts(json.loads(self._definition))
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._opens_with_space = np.zeros(self.largest_id + 1, bool)
+        self._opens_with_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,13 +51,46 @@ class IdEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the number that each text has. A null text has none."""
-        data, offsets = utf8(texts)
-        words = cut_words(data, offsets, (data[1:] == ord(" ")) & ~_ENDS_SPACE[data[:-1]] & self._words_stand_alone)
-        ids, lengths = [], []
-        for start in range(0, len(words.distinct), _WORDS_PER_CALL):
-            some = words.distinct.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        words = cut_words(*utf8(texts), self._cuts)
+        data, offsets = utf8(words.distinct)
+        has_one_space = sequence_sums(data == ord(" "), np.diff(offsets)) == 1
+        is_plain = has_one_space & (data[offsets[:-1]] == ord(" ")) & self._cuts[data[offsets[1:] - 1], ord(" ")]
+        parts = self._encode_plain(words.distinct.filter(is_plain)), self._encode(words.distinct.filter(~is_plain))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        which = np.argsort(np.argsort(~is_plain, kind="stable"))[words.which]
+        return take_sequences(ids, lengths, which), sequence_sums(lengths[which], words.counts)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words whose only space is their first byte are strung together, which halves the library's time."""
+        data, offsets = utf8(words)
+        ids, _ = self._encode(from_utf8(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])))
+        return ids, np.diff(np.flatnonzero(self._opens_with_space[ids]), append=len(ids))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, np.uint32)], []
+        for start, count in zip(*runs(utf8(texts)[1][:-1] // _BYTES_PER_CALL)):
+            some = texts.slice(start, count).to_numpy(zero_copy_only=False).tolist()
+            encoded = [text.ids for text in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths += map(len, encoded)
-        ids, lengths = np.concatenate([np.empty(0, np.uint32), *ids]), np.array(lengths, np.int64)
-        return take_sequences(ids, lengths, words.which), sequence_sums(lengths[words.which], words.counts)
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """By byte and next byte, whether a text can be cut between them without changing its tokens."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    is_plain_byte_level = (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any({" ", _SPACE} & set(token["content"]) for token in added)
+    )
+    is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+    cuts = np.outer(is_letter, ~is_letter & (np.arange(256) < 128))
+    cuts[:, list(b" \n")] = ~_ENDS_SPACE[:, None]
+    for token in added:
+        for pair in pairwise(token["content"].encode()):
+            cuts[pair] = False
+    return cuts & is_plain_byte_level
