@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.results import by_key, rows_of
+from tillhouse.llm import toxicity
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.queries import noisy_or_toxicity
 from tillhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -62,6 +64,15 @@ def test_without_examples_or_documents(spark, model):
     assert score_toxicity(model, documents(spark, [])).isEmpty()
 
 
+def test_the_sample_ends_at_its_bound_on_occurrences(spark):
+    rows = [(at, story(at, "blorg" if at % 2 else None)) for at in range(200)] + [(201, "blorg " * 5000)]
+    labels = table(spark, LABELS, [(doc_id, doc_id % 2) for doc_id, _ in rows])
+    with mock.patch.object(toxicity, "_fit", side_effect=toxicity._fit) as fit:
+        model = train_toxicity(documents(spark, rows), labels, max_occurrences=150)
+    assert 100 < sum(map(len, fit.call_args.args[0]["cues"])) <= 150
+    assert by_key(score_toxicity(model, documents(spark, rows[-3:])), "doc_id", "predicted") == {198: 0, 199: 1, 201: 1}
+
+
 def test_held_out_sample_documents(spark, large_sample_folder):
     labels = read_table(spark, large_sample_folder, "labels")
     held_out = noisy_or_toxicity(spark, large_sample_folder).where("held_out").join(labels, "doc_id")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, mix, offsets_of, owners, runs, take_sequences
+from tillhouse.llm.rows import sums_before
 from tillhouse.llm.texts import IS_SPACE, Words, map_blocks, split_words, utf8
 from tillhouse.sources.scratch import checkpoint
 
@@ -31,9 +32,14 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _IS_SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 
-# A cue must occur in this many toxic examples, and this many standard deviations more often than chance has it.
+# A cue must occur in this many toxic examples, and this many standard deviations more often than chance has it. In a
+# large sample even everyday words do, so it must also raise the odds that an example is toxic by this factor.
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_EXCESS = 3.0
+_MIN_ODDS_RATIO = 2.0
+
+# A sentence whose cues have no weight must be almost as clean as one without cues, or the bias would do their work.
+_MAX_BIAS = -5.0
 
 _STEPS = 600
 _STEP_SIZE = 0.15
@@ -90,13 +96,20 @@ def _sentences(texts: pa.Array, cues: pd.Index) -> _Sentences:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000, max_cues: int = 20_000, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 10_000,
+    max_cues: int = 20_000,
+    max_occurrences: int = 1_000_000,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit the model to ``labels`` (``doc_id``, ``toxic`` 0 or 1). Nothing but the ``text`` of ``docs`` is an input.
 
     It is fitted on at most ``max_examples`` whole documents of each class, chosen by a hash of their id and weighted
     to stand for their class. Spark finds the ``max_cues`` cues that are most in excess in the toxic ones. Only where
-    those occur is collected, to maximise the likelihood with non-negative weights under an L1 ``penalty``.
+    those occur is collected, to maximise the likelihood with non-negative weights under an L1 ``penalty``; the sample
+    ends early if the cues would occur more than ``max_occurrences`` times in it.
 
     Null ids and labels teach nothing, an id with both labels is toxic, and equal texts count once. Without toxic
     examples every score is 0.
@@ -113,7 +126,7 @@ def train_toxicity(
     examples = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = checkpoint(examples.select("text", "toxic").distinct())
     cues = _likely_cues(examples, max_cues)
-    bags = _bags(examples, cues)
+    bags = _bags(examples, cues, max_occurrences)
     is_toxic = bags["toxic"].to_numpy()
     stands_for = np.array([max(in_class.get(label, 0) / max_examples, 1) for label in (0, 1)])
     weights, bias, leak = _fit(bags, len(cues), stands_for[is_toxic] / stands_for[1], penalty)
@@ -132,12 +145,14 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> pd.Index:
     rate = examples.agg(F.avg("toxic")).first()[0]
     counts = map_blocks(examples, count, "cue long, seen long, toxic long").where(F.col("cue") != 0)
     counts = counts.groupBy("cue").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    excess = F.try_divide(F.col("toxic") - rate * F.col("seen"), F.sqrt(rate * (1 - rate) * F.col("seen")))
-    likely = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (excess >= _MIN_EXCESS))
+    seen, toxic = F.col("seen"), F.col("toxic")
+    excess = F.try_divide(toxic - rate * seen, F.sqrt(rate * (1 - rate) * seen))
+    raises_odds = toxic * (1 - rate) >= _MIN_ODDS_RATIO * rate * (seen - toxic)
+    likely = counts.where((toxic >= _MIN_TOXIC_EXAMPLES) & (excess >= _MIN_EXCESS) & raises_odds)
     return pd.Index([row.cue for row in likely.orderBy(excess.desc(), "cue").take(max_cues)], np.int64)
 
 
-def _bags(examples: DataFrame, cues: pd.Index) -> pa.Table:
+def _bags(examples: DataFrame, cues: pd.Index, max_occurrences: int) -> pa.Table:
     """Per example, in a fixed order, its label and the cues that occur in it, each with its sentence's number."""
 
     def describe(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -148,7 +163,10 @@ def _bags(examples: DataFrame, cues: pd.Index) -> pa.Table:
 
     ordered = examples.withColumn("order", F.xxhash64("text", "toxic"))
     schema = "order long, toxic long, sentences array<long>, cues array<long>"
-    return map_blocks(ordered, describe, schema).toArrow().sort_by("order")
+    size = F.size("cues")
+    bags = checkpoint(map_blocks(ordered, describe, schema).where(size <= max_occurrences))
+    within_bound = sums_before(bags, ["order"], before=size).where(F.col("before") + size <= max_occurrences)
+    return within_bound.toArrow().sort_by("order")
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -172,14 +190,14 @@ def _fit(bags: pa.Table, n_cues: int, importance: np.ndarray, penalty: float) ->
         by_weight = np.bincount(hit_cues, by_logit[hit_sentences], n_cues) + penalty
         return np.append(by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak_logit)])
 
-    values = np.append(np.zeros(n_cues), [-5.0, -3.0])
+    values = np.append(np.zeros(n_cues), [_MAX_BIAS, -3.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-2], *values[-2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-3)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
-        values[:-2] = np.maximum(values[:-2], 0)
+        values[:-2], values[-2] = np.maximum(values[:-2], 0), min(values[-2], _MAX_BIAS)
     return values[:-2], float(values[-2]), float(_sigmoid(values[-1]))
 
 
