@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
-from tests.support.results import rows_of
+from tests.support.results import plan_of, rows_of
 from tillhouse.llm.files import listed_files
 from tillhouse.llm.transactions import assemble_transactions, metadata_field, with_original
 from tillhouse.llm.warc import capture_records, parse_records, read_warc, write_warc
@@ -67,6 +67,12 @@ def test_no_captures(spark, target):
     assert with_original(archived(spark, [], target), original=F.col("url")).isEmpty()
 
 
+def test_records_are_not_taken_to_be_as_small_as_the_list_of_their_files(spark, target):
+    write_warc(capture_records(table(spark, CAPTURES, [(1, *[None] * 6)])), target)
+    records = read_warc(listed_files(spark, target))
+    assert "Broadcast" not in plan_of(records.join(records, "record_id"))
+
+
 @pytest.mark.parametrize("packed", [bytes, gzip.compress])
 def test_archives_of_other_writers(spark, tmp_path, packed):
     (path := tmp_path / "foreign.warc").write_bytes(packed(FOREIGN))

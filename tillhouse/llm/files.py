@@ -60,7 +60,9 @@ def read_files(
             with system.open_input_file(path) as file:
                 yield from read(row, file)
 
-    return files.repartitionByRange(max(files.count(), 1), "path").mapInArrow(read_part, schema)
+    # Spark would take the size of the list for that of the files' content, and broadcast that. An RDD has no size.
+    unsized = files.sparkSession.createDataFrame(files.rdd, files.schema)
+    return unsized.repartitionByRange(max(files.count(), 1), "path").mapInArrow(read_part, schema)
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
