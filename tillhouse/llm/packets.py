@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import byte_planes, from_byte_planes, runs
@@ -64,6 +64,12 @@ class Exchange:
             packets = map_groups(salted, "relay", partial(self._relay, relays), PACKETS)
         return packets
 
+    def at_shards(
+        self, delivered: DataFrame, work: Callable, schema: str = PACKETS, order: Sequence[Column] = ()
+    ) -> DataFrame:
+        """Call ``work`` with each address and the batches of its packets, and return the batches that it yields."""
+        return map_groups(delivered, "address", work, schema, order, numbered=self.shards)
+
     def receive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
         """The entries of some packets, in blocks of bounded size."""
         pending, size = [], 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import runs
 from tillhouse.operators.grouping import repeated_keys
+from tillhouse.operators.hot_keys import shuffle_tasks
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import running_sliced
 from tillhouse.sources.scratch import checkpoint
@@ -18,6 +19,9 @@ from tillhouse.sources.scratch import checkpoint
 BROADCAST_ROWS_SETTING = "spark.tillhouse.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
+# Numbered groups get a task each, up to this many times the session's shuffle partitions.
+_TASKS_PER_PARTITION = 4
+
 
 def one_per_id(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """One row per id, for results that refer to rows by id.
@@ -61,8 +65,13 @@ def map_groups(
     function: Callable[[int, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str,
     order: Sequence[Column | str] = (),
+    numbered: int | None = None,
 ) -> DataFrame:
-    """Stream the rows of each whole-number key through a function, which need not hold them all at once."""
+    """Stream the rows of each whole-number key through a function, which need not hold them all at once.
+
+    Keys that are ``numbered`` from 0 to so many are dealt out in turn, since hashing a few large groups leaves some
+    tasks with several and others with none.
+    """
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -74,4 +83,9 @@ def map_groups(
         for value, group in groupby(slices(batches), itemgetter(0)):
             yield from function(value, map(itemgetter(1), group))
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)
+    if numbered:
+        tasks = min(numbered, _TASKS_PER_PARTITION * shuffle_tasks(rows))
+        dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    else:
+        dealt = rows.repartition(key)
+    return dealt.sortWithinPartitions(key, *order).mapInArrow(apply, schema)

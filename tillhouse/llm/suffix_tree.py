@@ -12,6 +12,7 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and the
 64-bit hashes. A null text is empty, and so a lone end.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -24,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import mix, owners, runs, sequence_sums
+from tillhouse.llm.arrays import mix, owners, sequence_sums
 from tillhouse.llm.packets import FAN_OUT, PACKETS, Entries, Exchange, carried_along, packet_rows, summed
-from tillhouse.llm.rows import map_groups, one_per_id
+from tillhouse.llm.rows import one_per_id
 from tillhouse.llm.texts import hashes, map_blocks, split_words
 from tillhouse.operators.hot_keys import shuffle_tasks
 from tillhouse.sources.scratch import checkpoint
@@ -41,7 +42,6 @@ _UNIT = 2.0**-32
 _BLOCK_BYTES = 4 << 20
 _SHARD_TOKENS = 2_000_000
 _SHARD_DOCUMENTS = 250_000
-_SUM_TASKS = 8
 
 # Tasks get the scores of the pairs of state and token that have at least this share of the training tokens.
 _COMMON_SHARE = 2e-6
@@ -277,7 +277,7 @@ def _next_token_counts(texts: DataFrame, tree: Tree, to_shards: Exchange) -> Dat
             tokens, nodes, counts = summed([list(map(np.append, (tokens, nodes, counts), raised))], _pair_keys, 2)
         yield packet_rows([shard], [to_shards.pack((tokens, nodes, counts))])
 
-    return map_groups(to_shards.deliver(map_blocks(texts, count, PACKETS, _BLOCK_BYTES)), "address", merge, PACKETS)
+    return to_shards.at_shards(to_shards.deliver(map_blocks(texts, count, PACKETS, _BLOCK_BYTES)), merge)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], tree: Tree, to_shards: Exchange) -> Iterator[_Shard]:
@@ -300,7 +300,8 @@ def _sum_over_shards(
     def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return total_row(np.frombuffer(total.as_py()) for batch in batches for total in batch["total"])
 
-    totals = counts.mapInArrow(per_task, "total binary").repartition(_SUM_TASKS).mapInArrow(combined, "total binary")
+    few = math.isqrt(shuffle_tasks(counts))
+    totals = counts.mapInArrow(per_task, "total binary").repartition(few).mapInArrow(combined, "total binary")
     return sum((np.frombuffer(total) for (total,) in totals.collect()), np.zeros(size))
 
 
@@ -365,7 +366,7 @@ def score_documents(model: SuffixTreeModel, docs: DataFrame) -> DataFrame:
         yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     questions = to_shards.deliver(map_blocks(docs, ask, PACKETS, _BLOCK_BYTES)).withColumn("is_counts", F.lit(False))
-    at_shards = questions.unionByName(model.counts.withColumn("is_counts", F.lit(True)))
-    answers = map_groups(at_shards, "address", answer, PACKETS, order=[F.desc("is_counts")])
+    with_counts = questions.unionByName(model.counts.withColumn("is_counts", F.lit(True)))
+    answers = to_shards.at_shards(with_counts, answer, order=[F.desc("is_counts")])
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return map_groups(to_documents.deliver(answers), "address", total, schema)
+    return to_documents.at_shards(to_documents.deliver(answers), total, schema)
