@@ -3,15 +3,10 @@
 import pytest
 
 from tests.support.results import assert_same_rows
+from tests.support.stops import lose_executors
 from tillhouse.jobs import all_jobs
 
 
-def lose_executors(spark):
-    """Make Spark forget all shuffle output, as it does when the executors that wrote it die."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize(
     "name", ["fifo_issue_cost", "abc_reclassification", "base_price_repair", "sop_demand_forecast"]
 )
