@@ -152,9 +152,11 @@ def write_token_planes(
     """
     encoder = IdEncoder(tokenizer_path)
     layout = Layout(chunk_ids, 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4, plane_bits)
+    # A broadcast value stays with its Python worker, so one encoder and the words it knows serve many tasks.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, lengths = encoder.encode(block["text"])
+        ids, lengths = per_worker.value.setdefault("encoder", encoder).encode(block["text"])
         return block["doc_id"].to_numpy(), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
     def write(batches: Iterator[pa.RecordBatch], file: BinaryIO) -> int:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import runs, sequence_sums, take_sequences
@@ -23,13 +24,16 @@ _SPACE = "Ġ"
 _WORDS_PER_TEXT = 128
 _BYTES_PER_CALL = 1 << 16
 
+# Encoded words are kept up to this size, about a million of them. The common ones come early.
+_REMEMBERED_BYTES = 20 << 20
+
 
 class IdEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
 
     A plain byte-level vocabulary starts a new token wherever white space begins and wherever a run of letters ends.
-    Texts are then cut at such places, and the library encodes each distinct word of a block only once. With any other
-    vocabulary it encodes the whole texts.
+    Texts are then cut at such places, and the library encodes only words that it has not been given yet. With any
+    other vocabulary it encodes the whole texts.
     """
 
     def __init__(self, path: str):
@@ -39,6 +43,7 @@ class IdEncoder:
         self.largest_id = max(vocabulary.values())
         self._opens_with_space = np.zeros(self.largest_id + 1, bool)
         self._opens_with_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+        self._remembered = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,16 +57,27 @@ class IdEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the number that each text has. A null text has none."""
         words = cut_words(*utf8(texts), self._cuts)
-        data, offsets = utf8(words.distinct)
-        has_one_space = sequence_sums(data == ord(" "), np.diff(offsets)) == 1
-        is_plain = has_one_space & (data[offsets[:-1]] == ord(" ")) & self._cuts[data[offsets[1:] - 1], ord(" ")]
-        parts = self._encode_plain(words.distinct.filter(is_plain)), self._encode(words.distinct.filter(~is_plain))
-        ids, lengths = map(np.concatenate, zip(*parts))
-        which = np.argsort(np.argsort(~is_plain, kind="stable"))[words.which]
+        known_words, *known = self._remembered
+        places = pc.index_in(words.distinct, known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_plain = self._are_plain(words.distinct.take(new))
+        plain, others = words.distinct.take(new[is_plain]), words.distinct.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(known_words) + np.arange(len(new))
+
+        ids, lengths = map(np.concatenate, zip(known, self._encode_plain(plain), self._encode(others)))
+        if known_words.nbytes + plain.nbytes + others.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known_words, plain, others]), ids, lengths
+        which = places[words.which]
         return take_sequences(ids, lengths, which), sequence_sums(lengths[which], words.counts)
 
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Whether a word's only space is its first byte, and another space could follow it."""
+        data, offsets = utf8(words)
+        has_one_space = sequence_sums(data == ord(" "), np.diff(offsets)) == 1
+        return has_one_space & (data[offsets[:-1]] == ord(" ")) & self._cuts[data[offsets[1:] - 1], ord(" ")]
+
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words whose only space is their first byte are strung together, which halves the library's time."""
+        """Plain words are strung together, which halves the library's time."""
         data, offsets = utf8(words)
         ids, _ = self._encode(from_utf8(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])))
         return ids, np.diff(np.flatnonzero(self._opens_with_space[ids]), append=len(ids))
