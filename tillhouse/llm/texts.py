@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import offsets_of, runs
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
