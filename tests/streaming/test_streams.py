@@ -175,6 +175,14 @@ def test_a_small_batch_into_a_large_table_writes_only_its_own_rows(spark, stream
     assert sum(pq.read_metadata(file).num_rows for file in written) == 200
 
 
+@pytest.mark.parametrize("stream", ["repurchases"], indirect=True)
+def test_a_reception_rewrites_only_the_alerts_within_its_reach(spark, stream):
+    early = [{**RETURN, "recid": 5, "transdate": "2026-09-01"}, reception(6, "2026-09-02")]
+    alerts = stream.deliver([[RETURN, *early], [reception(7, "2026-09-30")]])
+    assert [recid for recid, *_ in alerts] == [1, 5]
+    assert rows_of(StoredTable(spark, stream.target).read(after_version=1), "recid") == [(1,)]
+
+
 def test_with_an_interval_a_job_keeps_watching(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -55,14 +55,19 @@ def read_stock_balance(spark: SparkSession, target: str) -> DataFrame:
     return balances.withColumns({"last_day": last_day, "last_movement": last_movement}).drop("latest")
 
 
-def _alerts(purchases: DataFrame, products: DataFrame, months: set[int], within_days: int) -> DataFrame:
-    """The alerts for some products' returns of some months, from journalled returns and receptions."""
+def _alerts(purchases: DataFrame, news: DataFrame, months: set[int], within_days: int) -> DataFrame:
+    """The alerts of some months that new records can have changed, from journalled returns and receptions."""
     is_return = F.col("netqty") < 0
-    purchases = narrowed_to(purchases, products, PRODUCT)
-    followed = receptions_after(purchases, PRODUCT, is_return, ~is_return, within_days)
+    purchases = narrowed_to(purchases, news, PRODUCT)
+    reach = F.date_sub(F.min("trans_day"), within_days).alias("first_day"), F.max("trans_day").alias("last_day")
+    followed = (
+        receptions_after(purchases, PRODUCT, is_return, ~is_return, within_days)
+        .join(news.groupBy(*PRODUCT).agg(*reach), PRODUCT)
+        .where(F.col("trans_day").between(F.col("first_day"), F.col("last_day")))
+    )
     returns = purchases.where(is_return & F.col(MONTH_KEY).isin(*months))
     return (
-        lookup(returns, followed.join(products, PRODUCT, "left_semi"), [*PRODUCT, "trans_day"])
+        lookup(returns, followed, [*PRODUCT, "trans_day"])
         .where(F.col("receptions") > 0)
         .select(
             "recid",
@@ -87,7 +92,7 @@ def follow_repurchases(
 ) -> StreamingQuery:
     """Keep an alert for every sizeable return to a vendor that a reception of the same product followed.
 
-    Either may arrive first, and any time late. For the products in a batch, the alerts of all months that the
+    Either may arrive first, and any time late. For the products in a batch, the alerts of the days that the
     batch can affect are worked out afresh from the journal.
     """
     alerts = JournalledTable(spark, target, MONTH_KEY)
@@ -99,7 +104,7 @@ def follow_repurchases(
         for _, first, last in news.groupBy(MONTH_KEY).agg(F.min("trans_day"), F.max("trans_day")).collect():
             affected |= month_keys(first - reach, last)
             consulted |= month_keys(first - reach, month_end(last) + reach)
-        alerts.apply(_alerts(alerts.journal.read(consulted), news.select(*PRODUCT), affected, within_days), _fullest)
+        alerts.apply(_alerts(alerts.journal.read(consulted), news, affected, within_days), _fullest)
 
     kind, qty = F.col("purchasetype"), F.col("netqty")
     is_return = (kind == VENDOR_RETURN) & (qty < -SMALL_RETURN_UNITS) & F.col("ltitemgroupid_it").isin(*TRADED_GROUPS)
