@@ -93,7 +93,10 @@ def assembled(spark, rows, **options):
     return rows_of(result, "capture_id", "part", "response.record_id", "requests.record_id", "metadata.record_id")
 
 
-def test_ties_are_followed_in_both_directions_and_through_requests(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_ties_are_followed_in_both_directions_and_through_requests(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("never_broadcast")
     rows = [
         ("r1", "response", None),
         ("q1", "request", ["r1"]),
@@ -124,3 +127,13 @@ def test_a_capture_with_countless_records_continues_in_further_rows(spark, never
     found = assembled(spark, rows, row_records=100)
     assert [row[1:3] for row in found] == [(0, "r"), *((part, None) for part in range(1, 6))]
     assert sum(len(row[4]) for row in found) == 500 and max(len(row[4]) for row in found) < 120
+
+
+def test_countless_copies_of_a_record_count_once(spark):
+    rows = [("r", "response", None), ("m", "metadata", ["r"])] * 200
+    assert assembled(spark, rows, row_records=100) == assembled(spark, rows) == [("r", 0, "r", [], ["m"])]
+
+
+def test_records_that_name_their_response_are_shuffled_once(spark, never_broadcast):
+    records = table(spark, RECORDS, [("r", "response", None, "u", "d"), ("q", "request", ["r"], "u", "d")])
+    assert plan_of(assemble_transactions(records)).count("Exchange") == 1

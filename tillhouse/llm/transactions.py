@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.key_filter import split_by_keys
+from tillhouse.llm.rows import attach
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import checkpoint
@@ -23,70 +25,95 @@ def assemble_transactions(records: DataFrame, *, row_records: int = 10_000) -> D
     response. A capture with more than ``row_records`` records, which only a faulty crawler writes, continues in further
     rows with a ``part`` above 0, so that no row grows without bound.
 
-    Records that share an id count once, the greatest of them; one without an id is given the digest of its fields.
-    Other record types, such as ``warcinfo``, belong to no capture. Further columns stay inside the nested records. No
-    rows give no rows.
+    A capture's records of one type and id count once, the greatest of them; one without an id is given the digest of
+    its fields. Other record types, such as ``warcinfo``, belong to no capture. Further columns stay inside the nested
+    records. No rows give no rows. Responses, which hold the payloads, are shuffled once.
     """
     record = F.struct("*")
     records = records.where(F.col("record_type").isin(*OUTCOMES, *COMPANIONS)).select(
-        F.coalesce("record_id", F.sha2(F.to_json(record), 256)).alias("id"), record.alias("record")
+        F.coalesce("record_id", F.sha2(F.to_json(record), 256)).alias("id"),
+        F.col("record_type").alias("kind"),
+        record.alias("record"),
     )
-    records = checkpoint(records)
-    kind = F.col("record.record_type")
-    once = records.groupBy("id").agg(F.max("record").alias("record"))
-    placed = once.join(_with_parts(_captures(records), row_records), "id")
+    placed = _with_parts(_with_captures(checkpoint(records)), row_records)
 
-    def listed(record_type: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(kind == record_type, F.struct("id", "record"))))["record"]
+    def listed(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("id", "record"))))
+
+    def last_of_each_id(name: str) -> Column:
+        return F.filter(name, lambda entry, at: ~entry.id.eqNullSafe(F.get(name, at + 1).id))["record"]
 
     nested = placed.groupBy("capture_id", "part").agg(
-        F.max(F.when(kind.isin(*OUTCOMES), F.col("record"))).alias("response"),
+        F.max(F.when(_is_outcome(), F.col("record"))).alias("response"),
         listed("request").alias("requests"),
         listed("metadata").alias("metadata"),
     )
+    nested = nested.withColumns({name: last_of_each_id(name) for name in ("requests", "metadata")})
     leading = F.coalesce("response", F.get("requests", 0), F.get("metadata", 0))
     return nested.select(
         "capture_id", "part", leading.url.alias("url"), leading.date.alias("date"), "response", "requests", "metadata"
     )
 
 
-def _captures(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each record ``id``. Only identifiers are shuffled.
+def _is_outcome() -> Column:
+    return F.col("kind").isin(*OUTCOMES)
+
+
+def _with_captures(records: DataFrame) -> DataFrame:
+    """Add the ``capture_id``: a response's own id, and for a companion the lowest id that it names.
+
+    A companion for which that is not the id of a response is a stray, and its capture is searched for.
+    """
+    named = F.when(~_is_outcome(), F.array_min("record.concurrent_to"))
+    records = records.withColumn("capture_id", F.coalesce(named, "id"))
+    captures = records.groupBy("capture_id").agg(F.every(~_is_outcome()).alias("is_stray"))
+    key = F.md5("capture_id").alias("key")
+    unanswered = checkpoint(captures.where("is_stray").select(key, "is_stray"))
+    if unanswered.isEmpty():
+        return records
+
+    companions = checkpoint(attach(records.where(~_is_outcome()).select("*", key), unanswered, "key").drop("key"))
+    placed = records.where(_is_outcome())
+    for kind in COMPANIONS:
+        some = companions.where(F.col("kind") == kind)
+        direct = some.where(F.col("is_stray").isNull()).drop("is_stray")
+        placed = stack(placed, direct, _claimed(some.where("is_stray"), placed))
+    return placed
+
+
+def _claimed(strays: DataFrame, placed: DataFrame) -> DataFrame:
+    """The strays, each in the capture of a placed record that it is tied to, or else in one of its own.
 
     A record's ties are its own id and those that it names; two records are tied if they have one in common. Every
     tie leads to one capture at most, so the joins never multiply rows.
     """
     named = F.array_compact(F.coalesce("record.concurrent_to", F.array()))
-    ties = records.select(
-        "id", F.col("record.record_type").alias("kind"), F.explode(F.array_append(named, F.col("id"))).alias("tie")
-    )
+    tie = F.explode(F.array_append(named, F.col("id"))).alias("tie")
+    wanted = checkpoint(strays.select("id", tie))
+    offered, _ = split_by_keys(placed.select("id", "kind", "capture_id", tie), wanted, "tie")
     # The lowest claim on a tie wins: a response's before a request's, and a record's on its own id before others.
-    is_foreign = F.col("tie") != F.col("id")
-
-    def claims(rows: DataFrame, precedence: int) -> DataFrame:
-        claim = F.struct(F.lit(precedence).alias("precedence"), is_foreign.alias("is_foreign"), "capture_id")
-        return rows.select("tie", claim.alias("claim"))
-
-    def place(kind: str, claimed: DataFrame) -> DataFrame:
-        winners = checkpoint(claimed.groupBy("tie").agg(F.min("claim").alias("claim")))
-        found = ties.where(F.col("kind") == kind).join(winners, "tie", "left").groupBy("id")
-        return checkpoint(found.agg(F.coalesce(F.min("claim").capture_id, "id").alias("capture_id")))
-
-    outcomes = ties.where(F.col("kind").isin(*OUTCOMES)).withColumn("capture_id", F.col("id"))
-    requests = place("request", claims(outcomes, 0))
-    request_ties = ties.where(F.col("kind") == "request").join(requests, "id")
-    metadata = place("metadata", stack(claims(outcomes, 0), claims(request_ties, 1)))
-    everything = stack(outcomes.where(~is_foreign).select("id", "capture_id"), requests, metadata)
-    return checkpoint(everything.groupBy("id").agg(F.min("capture_id").alias("capture_id")))
-
-
-def _with_parts(captures: DataFrame, row_records: int) -> DataFrame:
-    crowded = checkpoint(captures.groupBy("capture_id").count().where(F.col("count") > row_records))
-    if crowded.isEmpty():
-        return captures.withColumn("part", F.lit(0))
-    spread = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / row_records)).cast("int")
-    part = F.coalesce(F.when(F.col("id") != F.col("capture_id"), spread), F.lit(0))
-    return lookup(captures, crowded, ["capture_id"], max_bytes=-1).select("id", "capture_id", part.alias("part"))
+    claim = F.struct(~_is_outcome(), F.col("tie") != F.col("id"), "capture_id")
+    winners = checkpoint(offered.groupBy("tie").agg(F.min(claim).alias("claim")))
+    claims = lookup(wanted, winners, ["tie"], max_bytes=-1).select("id", "claim")
+    found = stack(strays.select("id", "kind", "record"), claims).groupBy("id")
+    capture_id = F.coalesce(F.min("claim").capture_id, "id").alias("capture_id")
+    return checkpoint(found.agg(F.max("kind").alias("kind"), F.max("record").alias("record"), capture_id))
+
+
+def _with_parts(records: DataFrame, row_records: int) -> DataFrame:
+    """Add the ``part``. Where a capture is crowded, copies are removed first, since no part could hold them all."""
+
+    def crowded(companions: DataFrame) -> DataFrame:
+        with_response = companions.groupBy("capture_id").agg((F.count("*") + 1).alias("count"))
+        return checkpoint(with_response.where(F.col("count") > row_records))
+
+    companions = records.where(~_is_outcome())
+    if crowded(companions).isEmpty():
+        return records.withColumn("part", F.lit(0))
+    once = checkpoint(companions.groupBy("id", "kind", "capture_id").agg(F.max("record").alias("record")))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / row_records)).cast("int")
+    spread = lookup(once, crowded(once), ["capture_id"], max_bytes=-1).withColumn("part", part).drop("count")
+    return stack(records.where(_is_outcome()), spread).fillna(0, ["part"])
 
 
 def with_original(transactions: DataFrame, **values: Column) -> DataFrame:
