@@ -35,7 +35,8 @@ def best_scores(vocabulary, text, n):
 def test_segmentations_are_the_best_distinct_spellings(spark, vocabulary, n):
     rng = random.Random(0)
     noise = ["".join(rng.choices("ab e\n.é漢𝔘1", k=rng.randint(1, 30))) for _ in range(150)]
-    texts = [*ODD_TEXTS, *noise, "The quick brown fox; the quick brown fox.", "7", prose(0, 300)]
+    unbroken = ["".join(rng.choices("thera", k=length)) for length in (*range(60, 70), 400)]
+    texts = [*ODD_TEXTS, *noise, *unbroken, "The quick brown fox; the quick brown fox.", "7", prose(0, 300)]
     encoded = encode_n_best(documents(spark, enumerate(texts), "ids", "score"), vocabulary, n)
     rows = encoded.withColumn("spelt", F.array_compact(F.array(*map(segmentation, range(1, n + 2))))).collect()
     assert len(rows) == len(texts)
@@ -51,7 +52,7 @@ def test_segmentations_are_the_best_distinct_spellings(spark, vocabulary, n):
 
 
 def test_every_row_decodes_to_its_text(spark, vocabulary):
-    rows = [*enumerate(ODD_TEXTS), (50, prose(0, 500_000)), (51, "the" * 10_000)]
+    rows = [*enumerate(ODD_TEXTS), (50, prose(0, 500_000)), (51, "the" * 100_000)]
     rows += [(52, "twice"), (52, "twice"), (None, "no id")]
     decoded = decode_pieces(encode_n_best(documents(spark, rows), vocabulary), vocabulary)
     assert rows_of(decoded) == [(doc_id, text or "") for doc_id, text in rows]

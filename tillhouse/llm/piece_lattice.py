@@ -1,6 +1,5 @@
 """The lattice of all ways to spell words with the pieces of a SentencePiece vocabulary."""
 
-import heapq
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -20,6 +19,9 @@ NO_PATH = -(2**60)
 # A fallback byte scores this much below the rarest piece, as an unknown character does in SentencePiece.
 _FALLBACK_PENALTY = 10.0
 
+# All words advance together for so many bytes. Too few are longer for that to pay, so those go on edge by edge.
+_PLACES_IN_STEP = 64
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -130,16 +132,18 @@ class Lattice:
         return [*edges, (1, unknown, self.vocabulary.byte_ids[self._data[unknown]])]
 
     def _forward(self) -> None:
-        places = np.arange(self._places.max(initial=0) + 2)
+        places = np.arange(_PLACES_IN_STEP + 1)
         groups = []
         for length, ends, pieces in self._edges():
             origins = np.where(self._places[ends] >= length, ends - length, self._start)
             bounds = np.searchsorted(self._places[ends], places).tolist()
             groups.append((bounds, ends, origins, pieces, self.vocabulary.scores[pieces]))
-        for place in range(len(places) - 1):
+        for place in range(_PLACES_IN_STEP):
             for bounds, *columns in groups:
                 if bounds[place] < bounds[place + 1]:
                     self._relax(*(column[bounds[place] : bounds[place + 1]] for column in columns))
+        beyond = ([column[bounds[-1] :] for column in columns] for bounds, *columns in groups)
+        self._relax_in_turn(*map(np.concatenate, zip(*beyond)))
 
     def _relax(self, ends: np.ndarray, origins: np.ndarray, pieces: np.ndarray, scores: np.ndarray) -> None:
         offered, held = self._best[origins] + scores, self._best[ends]
@@ -149,6 +153,17 @@ class Lattice:
         ends = ends[better]
         self._best[ends], self._piece[ends], self._previous[ends] = offered[better], pieces[better], origins[better]
 
+    def _relax_in_turn(self, *edges: np.ndarray) -> None:
+        """:meth:`_relax` for edges that build on one another."""
+        ends, origins, pieces, scores = map(memoryview, edges)
+        best, second, piece, previous = map(memoryview, (self._best, self._second, self._piece, self._previous))
+        for edge in memoryview(np.argsort(ends, kind="stable")):
+            end, origin, score = ends[edge], origins[edge], scores[edge]
+            offered, held = best[origin] + score, best[end]
+            second[end] = max(min(offered, held), second[end], second[origin] + score)
+            if offered > held:
+                best[end], piece[end], previous[end] = offered, pieces[edge], origin
+
     @property
     def scores(self) -> np.ndarray:
         """The score of each word's best path."""
@@ -172,16 +187,16 @@ class Lattice:
         """Score and pieces of a word's ``n`` best paths, best first, by A* search from its end to its start.
 
         The forward score of a node is exactly what the rest of a path can gain, so complete paths leave the queue in
-        the order of their scores. Of equal candidates the one nearest the start goes first, or a run of one letter
-        would have all of its many ties explored side by side.
+        the order of their scores, and it need hold no more candidates than paths are wanted. Of equal candidates the
+        one nearest the start goes first, or a run of one letter would have its many ties explored side by side.
         """
         first, last = self._offsets[word : word + 2]
         spelling, has_piece = self._data[first:last].tobytes(), self._has_piece[first:last]
         forward = [0, *self._best[first:last].tolist()]
         vocabulary, order, paths = self.vocabulary, count(), []
         queue = [(-forward[-1], len(spelling), next(order), 0, None)]
-        while queue and len(paths) < n:
-            _, end, _, score, tail = heapq.heappop(queue)
+        while queue:
+            _, end, _, score, tail = queue.pop(0)
             if end == 0:
                 paths.append((score, _unlinked(tail)))
                 continue
@@ -192,7 +207,8 @@ class Lattice:
             for start, piece in edges:
                 if piece is not None:
                     longer = score + int(vocabulary.scores[piece])
-                    heapq.heappush(queue, (-longer - forward[start], start, next(order), longer, (piece, tail)))
+                    queue.append((-longer - forward[start], start, next(order), longer, (piece, tail)))
+            queue = sorted(queue)[: n - len(paths)]
         return paths
 
     @cached_property
