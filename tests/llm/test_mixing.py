@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
-from tests.support.results import by_key, plan_of, rows_of
+from tests.support.results import by_key, plan_of, rows_of, settings
 from tillhouse.llm.inputs import read_table
 from tillhouse.llm.mixing import mix_sources, schedule
 from tillhouse.llm.queries import low_discrepancy_mix, training_mix
+from tillhouse.llm.rows import BROADCAST_ROWS_SETTING
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -78,6 +79,22 @@ def test_blocks_are_full_and_depend_on_the_seed_alone(spark):
     assert spans(docs.repartition(7), 0) == found != spans(docs, 1)
 
 
+def test_whole_rows_follow_the_taken_words_and_are_not_shuffled(spark, never_broadcast):
+    rng = random.Random(0)
+    sources = ["hot"] * 15 + [None, "", *map(str, range(28))]
+    rows = [(at, rng.choice(sources), " w" * rng.randint(0, 9) + " ") for at in range(600)] + [(600, "mute", None)]
+    clashing = {name: F.lit("clash") for name in ("key", "row", "epoch", "end")}
+    docs = table(spark, SCHEMA, [*rows, rows[0], (None, "hot", "no id")]).withColumns(clashing)
+    mix = mix_sources(docs, F.col("source_rank") % 5, budget_share=1.2, max_epochs=3.5, seed=7)
+    taken = rows_of(mix.taken().where("size > 0"), "doc_id", "size", "taken")
+    expected = [rows[at] for at, size, words in taken for _ in range((2 * words + size) // (2 * size))]
+    assert rows_of(mix.resample(docs), "doc_id", "source", "text") == expected
+    with settings(spark, {BROADCAST_ROWS_SETTING: "40"}):
+        in_place = mix.resample(docs)
+    assert in_place.columns == docs.columns and rows_of(in_place, "doc_id", "source", "text") == expected
+    assert "Exchange hashpartitioning" not in plan_of(in_place)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     assert by_key(training_mix(table(spark, SCHEMA, rows)).taken(), "doc_id", "taken") == {row[0]: 0 for row in rows}

@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import attach, one_per_id, repeat_documents, sums_before
+from tillhouse.llm.rows import attach, one_per_id, sums_before
 from tillhouse.llm.texts import WORD_PATTERN
 from tillhouse.sources.scratch import checkpoint
 
@@ -30,11 +30,13 @@ class Mix:
     * ``documents``: ``doc_id`` and ``size``, with the rank, size, target and words of the source.
     * ``spans``: the training order. Block ``slot`` holds, from its ``position`` on, ``words`` words of ``doc_id``
       from ``first_word`` on. All three count from 0. Only a source's last block can be short.
+    * ``seed``: decides the order of the documents in each epoch.
     """
 
     sources: DataFrame
     documents: DataFrame
     spans: DataFrame
+    seed: int
 
     def taken(self) -> DataFrame:
         """``documents`` with the words ``taken`` from each, repeats counted."""
@@ -42,9 +44,21 @@ class Mix:
         return self.documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """The whole rows of the mixed ``docs``, once for each time that at least half of their words are taken."""
-        copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).alias("copies")
-        return repeat_documents(one_per_id(docs, "doc_id", ["text", "source"]), self.taken().select("doc_id", copies))
+        """The whole rows of the mixed ``docs``, once for each time that at least half of their words are taken.
+
+        A source gives whole epochs and then the start of one more. Only the place at which that one ends is sent to
+        the texts, a row per source, so they are not shuffled however many there are.
+        """
+        size, epoch, place = F.col("size"), F.col("epoch"), F.struct(_draw(self.seed), "doc_id")
+        taken = self.taken().where(size > 0).withColumn("epoch", _div(F.col("words"), F.col("source_size")))
+        is_in_last_epoch = 2 * (F.col("taken") - epoch * size) >= size
+        ends = taken.groupBy("source_rank", "epoch").agg(F.max(F.when(is_in_last_epoch, place)).alias("end"))
+        ends = ends.join(self.sources, "source_rank").select(_source_key(), "epoch", "end")
+
+        docs = one_per_id(docs, "doc_id", ["text", "source"]).where(F.col("text").rlike(WORD_PATTERN))
+        rows = attach(docs.select("doc_id", _source_key(), F.struct("*").alias("row")), ends, "key")
+        copies = epoch + F.when(place <= F.col("end"), 1).otherwise(0)
+        return rows.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
 def mix_sources(
@@ -78,11 +92,21 @@ def mix_sources(
     sources = checkpoint(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     sources = _with_targets(sources, budget_share, max_epochs)
 
-    key = F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("key")
-    figures = sources.select(key, "source_rank", "source_size", "target", "words")
-    documents = attach(sizes.select("doc_id", "size", key), figures, "key").drop("key")
+    figures = sources.select(_source_key(), "source_rank", "source_size", "target", "words")
+    documents = attach(sizes.select("doc_id", "size", _source_key()), figures, "key").drop("key")
     spans = _blocks(documents, block_words, seed).join(schedule(sources, block_words), ["source_rank", "block"])
-    return Mix(sources, documents, spans.select("slot", "position", "source_rank", "doc_id", "first_word", "words"))
+    spans = spans.select("slot", "position", "source_rank", "doc_id", "first_word", "words")
+    return Mix(sources, documents, spans, seed)
+
+
+def _source_key() -> Column:
+    """A join key of fixed width that the null source has too."""
+    return F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("key")
+
+
+def _draw(seed: int) -> Column:
+    """What orders the documents within an ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", "doc_id").alias("draw")
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
@@ -110,8 +134,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Lay each source's shuffled epochs end to end up to its words, and cut them into numbered blocks."""
     epochs = F.sequence(F.lit(0), _div(F.col("words") - 1, F.col("source_size")))
     passes = documents.where((F.col("size") > 0) & (F.col("words") > 0)).withColumn("epoch", F.explode(epochs))
-    draw = F.xxhash64(F.lit(seed), "epoch", "doc_id").alias("draw")
-    passes = passes.select("source_rank", "epoch", draw, "doc_id", "size", "words")
+    passes = passes.select("source_rank", "epoch", _draw(seed), "doc_id", "size", "words")
     laid = sums_before(passes, ["epoch", "draw", "doc_id"], ["source_rank"], start=F.col("size"))
 
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), "words")
