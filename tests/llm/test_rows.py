@@ -14,6 +14,13 @@ def test_one_row_per_id_is_the_greatest(spark):
     assert rows_of(one_per_id(docs, "doc_id", ["text"])) == [(1, "b", "clash"), (2, None, "clash")]
 
 
+def test_a_repeated_id_does_not_shuffle_the_other_rows(spark, never_broadcast):
+    rows = [(at, "a") for at in range(200)]
+    result = one_per_id(documents(spark, [*rows, (199, "b")], "hash", "bits"), "doc_id", ["text"])
+    assert rows_of(result, "doc_id", "text") == [*rows[:-1], (199, "b")]
+    assert "Exchange hashpartitioning" not in plan_of(result)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_documents_are_repeated_with_all_columns(spark, request, is_large):
     if is_large:

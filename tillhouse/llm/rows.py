@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import runs
-from tillhouse.operators.grouping import repeated_keys
+from tillhouse.llm.key_filter import split_by_keys
+from tillhouse.operators.grouping import repeated_keys, stack
 from tillhouse.operators.hot_keys import shuffle_tasks
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import running_sliced
@@ -27,23 +28,29 @@ def one_per_id(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """One row per id, for results that refer to rows by id.
 
     Rows without an id are left out. Of rows that share one, that with the greatest ``content`` counts. Where all
-    ids differ, this only reads the id column.
+    ids differ, this only reads the id column. Otherwise the rows of repeated ids are shuffled, with few others, and
+    the choice among them is checkpointed, so that every later scan sees the same rows.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if repeated_keys(rows, [key]).isEmpty():
+    repeated = repeated_keys(rows, [key]).select(key)
+    if repeated.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
+    suspects, single = split_by_keys(rows, checkpoint(repeated), key)
+    greatest = suspects.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
+    return single.union(checkpoint(greatest))
 
 
 def attach(rows: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
     """Left join to a table with one row of fixed width per key.
 
-    The table is counted. A small one is broadcast; beyond that the rows are shuffled, all but those of hot keys.
+    The table is counted, and a small one is broadcast. Beyond that, the rows that a filter of its keys lets pass are
+    shuffled, all but those of hot keys.
     """
     narrow = checkpoint(narrow)
     if narrow.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(narrow), key, "left")
-    return lookup(rows, narrow, [key], max_bytes=-1)
+    likely, unmatched = split_by_keys(rows, narrow, key)
+    return stack(lookup(likely, narrow, [key], max_bytes=-1), unmatched)
 
 
 def repeat_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
