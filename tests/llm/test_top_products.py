@@ -16,7 +16,8 @@ SCHEMA = "vec_id long, vector array<long>"
 
 def by_all_pairs(vectors, queries, k):
     for query_id, query in queries:
-        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        products = [(sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-min(max(product, -(2**63)), 2**63 - 1), vec_id) for product, vec_id in products]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -28,10 +29,11 @@ def made_up_vectors(kind):
         "tight clusters": lambda: 1000 * np.sign(rng.normal(size=(30, 8)))[rng.integers(0, 30, 900)] + 5 * noise,
         "mostly ties": lambda: np.where(np.arange(900)[:, None] % 3, noise.round(), 2)[:, :3],
         "beyond doubles": lambda: 2**29 + 3 * noise,
+        "beyond longs": lambda: noise * 2.0 ** rng.integers(1, 45, (900, 1)),
     }[kind]().astype(np.int64)
 
 
-@pytest.mark.parametrize("kind", ["lengths differ", "tight clusters", "mostly ties", "beyond doubles"])
+@pytest.mark.parametrize("kind", ["lengths differ", "tight clusters", "mostly ties", "beyond doubles", "beyond longs"])
 def test_pruning_loses_nothing(spark, kind):
     rows = list(enumerate(made_up_vectors(kind).tolist()))
     vectors = table(spark, SCHEMA, rows)
@@ -41,13 +43,15 @@ def test_pruning_loses_nothing(spark, kind):
 
 def test_odd_rows(spark, never_broadcast):
     usable = [(1, [3, 4]), (2, [-3, -4]), (3, [0, 0]), (4, []), (5, [1]), (6, [1, 1, 7]), (7, [-1, -1])]
-    others = [(1, [3, 4]), (5, [0]), (None, [9, 9]), (8, None), (9, [1, None]), (10, [2**40])]
+    usable += [(10, [2**40]), (11, [-(2**63)]), (12, [-(2**50), 2**63 - 1])]
+    others = [(1, [3, 4]), (5, [0]), (None, [9, 9]), (8, None), (9, [1, None])]
     clashing = {name: F.lit(0) for name in ("score", "floor", "slice")}
     vectors = table(spark, SCHEMA, usable + others).withColumns(clashing)
     for k in (2, 10):
         found = top_products(vectors, vectors, k, bucket_rows=2, slice_rows=3)
         assert rows_of(found) == list(by_all_pairs(usable, usable, k))
-    assert rows_of(top_products(vectors, vectors.where("vec_id = 1"), 1, skip_own_id=False)) == [(1, 1, 1, 25)]
+    with_itself = top_products(vectors, vectors.where("vec_id = 1"), 3, skip_own_id=False)
+    assert rows_of(with_itself) == [(1, 1, 12, 2**63 - 1), (1, 2, 10, 3 * 2**40), (1, 3, 1, 25)]
 
 
 def test_an_empty_side(spark):

@@ -9,7 +9,7 @@ Consecutive buckets form slices, and a task takes one slice and one block of que
 goes first; the floors that it yields decide which other slices a block is sent to at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -23,7 +23,7 @@ from tillhouse.llm.rows import map_groups, one_per_id, sums_before
 from tillhouse.operators.grouping import stack
 from tillhouse.sources.scratch import checkpoint
 
-_NO_SCORE = np.iinfo(np.int64).min
+_LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 
 # Bounds are computed in floating point and widened by this much, so that rounding never prunes a tie.
 _MARGIN = 1e-6
@@ -58,9 +58,9 @@ def top_products(
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers, as :func:`quantized` makes it. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``. With ``skip_own_id``, a query never finds the vector of its own id.
 
-    Rows with a null id, vector or component take no part, nor do vectors longer than ``2**31``, whose products could
-    overflow. Of rows that share an id the greatest vector counts. Missing trailing components are 0. Other columns
-    are ignored, and an empty side gives no rows.
+    Rows with a null id, vector or component take no part. A product beyond a 64-bit integer counts as the nearest
+    one. Of rows that share an id the greatest vector counts. Missing trailing components are 0. Other columns are
+    ignored, and an empty side gives no rows.
     """
     if min(k, bucket_rows, slice_rows, block_rows) < 1:
         raise ValueError("k and the numbers of rows must be positive")
@@ -68,7 +68,8 @@ def top_products(
     vectors = checkpoint(ranked.withColumn("slice", F.floor(F.col("place") / slice_rows)).drop("place"))
     queries = checkpoint(_usable(queries))
     blocks = max(-(-queries.count() // block_rows), 1)
-    queries = queries.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "floor": F.lit(_NO_SCORE)})
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    queries = queries.withColumns({"block": block, "floor": F.lit(_LOWEST_SCORE)})
 
     def search_cell(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search(pa.concat_batches(list(batches)), k, bucket_rows, skip_own_id)
@@ -112,7 +113,7 @@ def _promising_cells(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    return one_per_id(rows, "vec_id", ["vector"]).withColumn("length", length).where(F.col("length") <= 2**31)
+    return one_per_id(rows, "vec_id", ["vector"]).withColumn("length", length).where(F.col("length").isNotNull())
 
 
 class _Vectors:
@@ -162,7 +163,8 @@ class _Queries(_Vectors):
 
     def visit(self, bucket: _Vectors) -> None:
         """Take in the scores of a bucket, whose vectors come longest first."""
-        cosines = self.floors / np.maximum(self.lengths * bucket.lengths[0], 1)
+        least = np.where(self.floors == _LOWEST_SCORE, -np.inf, self.floors)
+        cosines = least / np.maximum(self.lengths * bucket.lengths[0], 1)
         active = np.flatnonzero(cosines <= 1 + _MARGIN)
         if not len(active):
             return
@@ -171,7 +173,7 @@ class _Queries(_Vectors):
         axes = self.focus[active]
         angles = self.angles[active[:, None], axes]
         starts, counts = bucket.near(axes, angles, reach)
-        needed = self.floors[active] / np.maximum(self.lengths[active], 1) * (1 - _MARGIN)
+        needed = least[active] / np.maximum(self.lengths[active], 1) * (1 - _MARGIN)
         long_enough = np.searchsorted(-bucket.lengths, -needed, "right")
         by_coordinate = counts.min(axis=1) * _PAIR_COST < long_enough
 
@@ -181,27 +183,30 @@ class _Queries(_Vectors):
         some = np.repeat(some, counts[some, narrowest])
         feasible = (np.abs(bucket.angles[rows[:, None], axes[some]] - angles[some]) <= reach[some]).all(axis=1)
         asking, rows = active[some[feasible]], rows[feasible]
-        self._keep(asking, bucket.ids[rows], np.einsum("ij,ij->i", self.values[asking], bucket.values[rows]))
+        self._keep(asking, bucket.ids[rows], self._products(np.vecdot, asking, bucket, rows))
 
         asking = active[~by_coordinate]
-        scores = self._products(asking, bucket, long_enough[~by_coordinate].max(initial=0))
+        scores = self._products(np.inner, asking, bucket, np.arange(long_enough[~by_coordinate].max(initial=0)))
         floors = self.floors[asking]
         if scores.shape[1] > self.k:
             floors = np.maximum(floors, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
         some, rows = np.nonzero(scores >= floors[:, None])
         self._keep(asking[some], bucket.ids[rows], scores[some, rows])
 
-    def _products(self, asking: np.ndarray, bucket: _Vectors, count: int) -> np.ndarray:
-        """Doubles multiply faster, and exactly as long as every sum stays below ``2**53``."""
-        kind = np.float64 if self.lengths.max() * bucket.lengths[0] < 2**52 else np.int64
-        return (self.values[asking].astype(kind) @ bucket.values[:count].astype(kind).T).astype(np.int64)
+    def _products(self, multiply: Callable, asking: np.ndarray, bucket: _Vectors, rows: np.ndarray) -> np.ndarray:
+        """Exact products, in the fastest type that holds every partial sum: doubles, 64-bit or unbounded integers."""
+        bound = self.lengths[asking].max(initial=0) * bucket.lengths[0]
+        kind = np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
+        products = multiply(self.values[asking].astype(kind), bucket.values[rows].astype(kind))
+        return products.clip(_LOWEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
 
     def _keep(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         wanted = (scores >= self.floors[asking]) & ((ids != self.ids[asking]) | (not self.skip_own_id))
         if not wanted.any():
             return
         asking, ids, scores = (np.append(old, new[wanted]) for old, new in zip(self.best, (asking, ids, scores)))
-        order = np.lexsort((ids, -scores, asking))
+        # Unlike negation, the complement reverses the order of all 64-bit integers, the lowest too.
+        order = np.lexsort((ids, ~scores, asking))
         ranks = ranges(1, runs(asking[order])[1])
         last = order[ranks == self.k]
         self.floors[asking[last]] = scores[last]
