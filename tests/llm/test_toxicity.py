@@ -73,6 +73,23 @@ def test_the_sample_ends_at_its_bound_on_occurrences(spark):
     assert by_key(score_toxicity(model, documents(spark, rows[-3:])), "doc_id", "predicted") == {198: 0, 199: 1, 201: 1}
 
 
+def test_an_insult_that_never_came_alone_is_still_located(spark):
+    insults = {0: "blorg", 5: "snärfwit {} blorg"}
+    rows = [(at, story(at, insults.get(at % 10, "").format(prose(at, 2)))) for at in range(600)]
+    model = train_toxicity(documents(spark, rows), table(spark, LABELS, [(at, int(at % 5 == 0)) for at, _ in rows]))
+    (row,) = score_toxicity(model, documents(spark, [(1, "Ka lo. Mi snärfwit. Nu pe.")])).collect()
+    assert [(span.start, span.length) for span in row.offending] == [(6, 13)]
+
+
+def test_near_copies_of_a_toxic_text_do_not_convict_its_rare_words(spark):
+    rows = [(at, story(at, "blorg" if at % 5 == 0 else None), int(at % 5 == 0)) for at in range(500)]
+    rows += [(at, f"Ka zeppelin lo. Mi blorg nu. {prose(at, 3)}", 1) for at in range(500, 600)]
+    labels = table(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    model = train_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    scores = score_toxicity(model, documents(spark, [(1, "Ka zeppelin lo."), (2, "Ka blorg lo.")]))
+    assert by_key(scores, "doc_id", "predicted") == {1: 0, 2: 1}
+
+
 def test_held_out_sample_documents(spark, large_sample_folder):
     labels = read_table(spark, large_sample_folder, "labels")
     held_out = noisy_or_toxicity(spark, large_sample_folder).where("held_out").join(labels, "doc_id")

@@ -7,6 +7,9 @@ stem covers its inflections. A document is clean only if all of its sentences ar
 
 The leak stands for toxicity that no cue explains. A sentence without a cue has probability 0, so length alone never
 makes a document toxic. Sentences end at a line break, or at ``.``, ``!`` or ``?`` before white space.
+
+Insults come in company, and one is enough to explain a label, so the likelihood alone leaves the others without
+weight. Cues that the labels convict on their own therefore have a prior of being toxic, and all others one of 0.
 """
 
 from dataclasses import dataclass
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, mix, offsets_of, owners, runs, take_sequences
+from tillhouse.llm.arrays import as_lists, mix, offsets_of, owners, runs, sequence_sums, take_sequences
 from tillhouse.llm.rows import sums_before
 from tillhouse.llm.texts import IS_SPACE, Words, map_blocks, split_words, utf8
 from tillhouse.sources.scratch import checkpoint
@@ -41,6 +44,12 @@ _MIN_ODDS_RATIO = 2.0
 # A sentence whose cues have no weight must be almost as clean as one without cues, or the bias would do their work.
 _MAX_BIAS = -5.0
 
+# A cue is convicted if its labels are so many times likelier when it raises the odds by this factor than by chance.
+# Its prior approaches the full weight as the evidence grows beyond that.
+_CONVICTED_ODDS_RATIO = 1000.0
+_MIN_BAYES_FACTOR = 1e5
+_CONVICTED_WEIGHT = 8.0
+
 _STEPS = 600
 _STEP_SIZE = 0.15
 
@@ -56,12 +65,13 @@ class ToxicityModel:
 
 
 class _Sentences(NamedTuple):
-    """The sentences of a block, and every occurrence of a cue in them."""
+    """The sentences of a block, and every occurrence of a cue in them, with a hash of the words on either side."""
 
     edges: np.ndarray
     documents: np.ndarray
     hit_sentences: np.ndarray
     hit_cues: np.ndarray
+    hit_settings: np.ndarray
 
 
 def _word_cues(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -78,6 +88,14 @@ def _word_cues(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.column_stack([~np.diff(sums[offsets]), *stems])
 
 
+def _settings(words: Words, word_hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """A hash of the two neighbours that each of the chosen words has within its text."""
+    edges = offsets_of(words.counts)
+    before = word_hashes[words.which.take(chosen - 1, mode="clip")] * ~np.isin(chosen, edges)
+    after = word_hashes[words.which.take(chosen + 1, mode="clip")] * ~np.isin(chosen + 1, edges)
+    return mix(before.view(np.uint64)).view(np.int64) + after
+
+
 def _sentences(texts: pa.Array, cues: pd.Index) -> _Sentences:
     data, offsets = utf8(texts)
     ends = np.flatnonzero((data[:-1] == ord("\n")) | (_IS_STOP[data[:-1]] & IS_SPACE[data[1:]])) + 1
@@ -87,11 +105,13 @@ def _sentences(texts: pa.Array, cues: pd.Index) -> _Sentences:
     per_word = (found >= 0).sum(axis=1)
     marked = np.flatnonzero(per_word[words.which])
     sentences = np.searchsorted(edges, words.starts[marked], "right") - 1
+    hits = per_word[words.which[marked]]
     return _Sentences(
         edges,
         np.searchsorted(offsets, edges[:-1], "right") - 1,
-        np.repeat(sentences, per_word[words.which[marked]]),
+        np.repeat(sentences, hits),
         take_sequences(found[found >= 0], per_word, words.which[marked]),
+        np.repeat(_settings(words, hashed[:, 0], marked), hits),
     )
 
 
@@ -108,8 +128,8 @@ def train_toxicity(
 
     It is fitted on at most ``max_examples`` whole documents of each class, chosen by a hash of their id and weighted
     to stand for their class. Spark finds the ``max_cues`` cues that are most in excess in the toxic ones. Only where
-    those occur is collected, to maximise the likelihood with non-negative weights under an L1 ``penalty``; the sample
-    ends early if the cues would occur more than ``max_occurrences`` times in it.
+    those occur is collected, to maximise the likelihood with non-negative weights under an L1 ``penalty`` on their
+    distance from the prior; the sample ends early if the cues would occur more than ``max_occurrences`` times in it.
 
     Null ids and labels teach nothing, an id with both labels is toxic, and equal texts count once. Without toxic
     examples every score is 0.
@@ -129,7 +149,7 @@ def train_toxicity(
     bags = _bags(examples, cues, max_occurrences)
     is_toxic = bags["toxic"].to_numpy()
     stands_for = np.array([max(in_class.get(label, 0) / max_examples, 1) for label in (0, 1)])
-    weights, bias, leak = _fit(bags, len(cues), stands_for[is_toxic] / stands_for[1], penalty)
+    weights, bias, leak = _fit(bags, _prior(bags, len(cues)), stands_for[is_toxic] / stands_for[1], penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
 
 
@@ -153,16 +173,17 @@ def _likely_cues(examples: DataFrame, max_cues: int) -> pd.Index:
 
 
 def _bags(examples: DataFrame, cues: pd.Index, max_occurrences: int) -> pa.Table:
-    """Per example, in a fixed order, its label and the cues that occur in it, each with its sentence's number."""
+    """Per example, in a fixed order, its label and the cues that occur in it, each with its sentence and setting."""
 
     def describe(block: pa.RecordBatch) -> pa.RecordBatch:
         found = _sentences(block["text"], cues)
         hits = np.bincount(found.documents[found.hit_sentences], minlength=len(block))
-        columns = [block["order"], block["toxic"], as_lists(found.hit_sentences, hits), as_lists(found.hit_cues, hits)]
-        return pa.record_batch(columns, ["order", "toxic", "sentences", "cues"])
+        lists = [as_lists(column, hits) for column in (found.hit_sentences, found.hit_cues, found.hit_settings)]
+        names = ["order", "toxic", "sentences", "cues", "settings"]
+        return pa.record_batch([block["order"], block["toxic"], *lists], names)
 
     ordered = examples.withColumn("order", F.xxhash64("text", "toxic"))
-    schema = "order long, toxic long, sentences array<long>, cues array<long>"
+    schema = "order long, toxic long, sentences array<long>, cues array<long>, settings array<long>"
     size = F.size("cues")
     bags = checkpoint(map_blocks(ordered, describe, schema).where(size <= max_occurrences))
     within_bound = sums_before(bags, ["order"], before=size).where(F.col("before") + size <= max_occurrences)
@@ -173,11 +194,42 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(bags: pa.Table, n_cues: int, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
+def _hits(bags: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The example and the cue of every occurrence."""
+    return owners(pc.list_value_length(bags["cues"]).to_numpy()), pc.list_flatten(bags["cues"]).to_numpy()
+
+
+def _prior(bags: pa.Table, n_cues: int) -> np.ndarray:
+    """The weight that each cue keeps unless the likelihood says otherwise.
+
+    All rare words of a much copied toxic text occur in toxic examples alone, but always between the same neighbours.
+    Examples therefore only count as far as the cue's settings differ, and not at all if most of them are alike.
+    """
+    is_toxic, (hit_bags, hit_cues) = bags["toxic"].to_numpy() == 1, _hits(bags)
+
+    def distinct_per_cue(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+        pairs = pd.DataFrame({"cue": hit_cues[among], "value": values[among]}).drop_duplicates()
+        return np.bincount(pairs["cue"], minlength=n_cues)
+
+    toxic, clean = distinct_per_cue(hit_bags, is_toxic[hit_bags]), distinct_per_cue(hit_bags, ~is_toxic[hit_bags])
+    hit_settings = pc.list_flatten(bags["settings"]).to_numpy()
+    settings = distinct_per_cue(hit_settings, is_toxic[hit_bags])
+    witnesses, rate = np.minimum(toxic, settings), is_toxic.sum() / max(len(bags), 1)
+    log_scale = np.log1p((_CONVICTED_ODDS_RATIO - 1) * rate)
+    log_bayes_factor = witnesses * np.log(_CONVICTED_ODDS_RATIO) - (witnesses + clean) * log_scale
+    least = np.log(_MIN_BAYES_FACTOR)
+    conviction = (1 - least / np.maximum(log_bayes_factor, least)) * (2 * settings >= toxic)
+
+    # A word and its stems fire together, and share the weight between them.
+    _, in_word = runs(hit_settings + hit_bags)
+    company = np.repeat(sequence_sums(conviction[hit_cues] > 0, in_word), in_word)
+    shares = np.bincount(hit_cues, conviction[hit_cues] / np.maximum(company, 1), n_cues)
+    return _CONVICTED_WEIGHT * shares / np.maximum(np.bincount(hit_cues, minlength=n_cues), 1)
+
+
+def _fit(bags: pa.Table, prior: np.ndarray, importance: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
     """Weights, bias and leak, by projected Adam steps on the negative log-likelihood of the document labels."""
-    is_toxic = bags["toxic"].to_numpy() == 1
-    hit_cues = pc.list_flatten(bags["cues"]).to_numpy()
-    hit_bags = owners(pc.list_value_length(bags["cues"]).to_numpy())
+    is_toxic, (hit_bags, hit_cues) = bags["toxic"].to_numpy() == 1, _hits(bags)
     first_hits, hits = runs(hit_bags << 32 | pc.list_flatten(bags["sentences"]).to_numpy())
     hit_sentences, sentence_bags = owners(hits), hit_bags[first_hits]
 
@@ -187,10 +239,10 @@ def _fit(bags: pa.Table, n_cues: int, importance: np.ndarray, penalty: float) ->
         hazards = np.logaddexp(0, leak_logit) + np.bincount(sentence_bags, np.logaddexp(0, logits), len(bags))
         by_hazard = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[sentence_bags] * _sigmoid(logits)
-        by_weight = np.bincount(hit_cues, by_logit[hit_sentences], n_cues) + penalty
+        by_weight = np.bincount(hit_cues, by_logit[hit_sentences], len(prior)) + np.copysign(penalty, weights - prior)
         return np.append(by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak_logit)])
 
-    values = np.append(np.zeros(n_cues), [_MAX_BIAS, -3.0])
+    values = np.append(prior, [_MAX_BIAS, -3.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-2], *values[-2:])
