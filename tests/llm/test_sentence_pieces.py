@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.unigram_model import write_unigram_model
 from tests.support.results import by_key, rows_of
 from tillhouse.llm.inputs import read_table, tokenizer_file
-from tillhouse.llm.piece_lattice import SCORE_UNIT
+from tillhouse.llm.piece_lattice import SCORE_UNIT, Vocabulary
 from tillhouse.llm.queries import n_best_pieces, piece_vocabulary
 from tillhouse.llm.sentence_pieces import decode_pieces, encode_n_best, segmentation
 
@@ -51,6 +52,23 @@ def test_segmentations_are_the_best_distinct_spellings(spark, vocabulary, n):
         assert row.round_trip and row.n_pieces == len(row.ids)
 
 
+@pytest.mark.parametrize("adds_space", [True, False])
+def test_a_unigram_model_gives_the_n_best_of_the_sentencepiece_library(spark, tmp_path, adds_space):
+    rng = random.Random(1)
+    pieces = [*"▁abcé", *("".join(rng.choices("▁abcé", k=rng.randint(2, 4))) for _ in range(120))]
+    scores = {piece: -rng.randint(2000, 9000) / 1024 for piece in pieces}
+    path = write_unigram_model(tmp_path / "unigram.model", scores, byte_fallback=True, adds_space=adds_space)
+    library, vocabulary = SentencePieceProcessor(model_file=path), Vocabulary.load(path)
+
+    texts = ["".join(rng.choices(" aabbcé漢", k=rng.randint(1, 40))) for _ in range(200)]
+    encoded = encode_n_best(documents(spark, enumerate(texts)), vocabulary, 5)
+    for doc_id, spelt in rows_of(encoded.select("doc_id", F.array_compact(F.array(*map(segmentation, range(1, 6)))))):
+        expected = library.nbest_encode_as_ids(texts[doc_id], 6)
+        totals = [vocabulary.scores[ids].sum() for ids in expected]
+        assert [vocabulary.scores[ids].sum() for ids in spelt] == totals[:5]
+        assert all(ids == wanted for ids, wanted, total in zip(spelt, expected, totals) if totals.count(total) == 1)
+
+
 def test_every_row_decodes_to_its_text(spark, vocabulary):
     rows = [*enumerate(ODD_TEXTS), (50, prose(0, 500_000)), (51, "the" * 100_000)]
     rows += [(52, "twice"), (52, "twice"), (None, "no id")]
