@@ -5,7 +5,7 @@ from tests.support.results import plan_of, rows_of, settings
 from tillhouse.operators import hot_keys as hot_keys_module
 from tillhouse.operators import lookup as lookup_module
 from tillhouse.operators.hot_keys import MIN_ROWS_SETTING, hot_keys, is_listed
-from tillhouse.operators.lookup import lookup, narrowed_to
+from tillhouse.operators.lookup import gathered_lookup, lookup, narrowed_to
 
 ROWS = 24_000
 
@@ -55,6 +55,27 @@ def test_salting_deals_hot_keys_over_all_tasks(facts, names, as_if_large):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * ROWS / 8
 
 
+@pytest.fixture
+def monthly_facts(facts):
+    """Over half of the rows are of month 0."""
+    numbered = facts.withColumn("line", F.monotonically_increasing_id())
+    return numbered.withColumn("month", F.greatest(F.pmod(F.hash("line"), F.lit(7)) - 3, F.lit(0))).checkpoint()
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "line = 1"])
+def test_a_lookup_before_a_write_gives_the_rows_of_a_left_join(monthly_facts, names, either_size, kept):
+    rows = monthly_facts.where(kept)
+    joined = gathered_lookup(rows, names, ["key"], partition_by="month", spread_by="line")
+    assert rows_of(joined) == rows_of(rows.drop("name").join(names, "key", "left"))
+
+
+def test_a_lookup_before_a_write_gives_each_task_a_fair_part_of_one_partition(monthly_facts, names, as_if_large):
+    joined = gathered_lookup(monthly_facts, names, ["key"], partition_by="month", spread_by="line")
+    tasks = rows_of(joined.groupBy(F.spark_partition_id(), "month").count())
+    assert 8 <= len({task for task, _, _ in tasks}) == len(tasks) <= 8 + 4
+    assert max(size for _, _, size in tasks) < 1.2 * ROWS / 8
+
+
 def test_a_dimension_that_would_be_too_large_unpacked_is_not_broadcast(facts, names, monkeypatch):
     monkeypatch.setattr(lookup_module, "MAX_BROADCAST_MEMORY", 50_000)
     assert "Broadcast" not in plan_of(lookup(facts, names, ["key"]))

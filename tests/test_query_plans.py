@@ -99,6 +99,6 @@ def test_the_transaction_fact_shuffles_its_lines_once(spark, folder_of, either_s
     ):
         build_transaction_fact(spark, folder_of(factsales=[{}] * 50))
     above_the_scan, _ = plan_of(replace.call_args.args[1]).split("factsales.parquet")
-    assert above_the_scan.count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r"\bExchange ", above_the_scan)) == 1
     # Where products are not broadcast, their keys are scanned once more.
     assert count.value in (50, 100)

@@ -1,12 +1,14 @@
 """Many-to-one joins that stay balanced whatever the size of the dimension and the skew of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import finest_first, hot_keys, is_listed, shuffle_tasks
+from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks
 from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.stored import gathered
 
 # Stores, rates, events and report runs do not grow with trade. They are broadcast up to this size.
 CODE_TABLE_BYTES = 4 * 1024 * 1024
@@ -21,6 +23,10 @@ MAX_BROADCAST_KEYS = 250_000
 _SALT = "_salt"
 _SALTS_PER_TASK = 8
 
+# Within a partition of a table, a key is spread over several tasks if it would fill more than this share of one.
+_TASK = "_task"
+_HOT_SHARE = 0.1
+
 
 def lookup(
     rows: DataFrame,
@@ -62,6 +68,40 @@ def lookup(
     return _salted_join(rows, dimension, on, hot, spread_by) if spread_by else _split_join(rows, dimension, on, hot)
 
 
+def gathered_lookup(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], *, partition_by: str, spread_by: str
+) -> DataFrame:
+    """:func:`lookup` before a partitioned write: one shuffle of the rows serves both, and every task writes one file.
+
+    Each value of ``partition_by``, which is never null, gets tasks in proportion to its rows. Rows are dealt to those
+    by key, or by ``spread_by`` if the key is hot. A dimension that is too large to broadcast goes just to the tasks
+    that need it, which one more scan of the key columns tells.
+    """
+    if fits(dimension):
+        return lookup(gathered(rows, partition_by), dimension, on)
+    keys = [partition_by, *on]
+    sizes = checkpoint(rows.groupBy(*keys).count())
+    partition_rows = dict(sorted(sizes.groupBy(partition_by).sum("count").collect()))
+    if not partition_rows:
+        return lookup(rows, dimension, on)
+    task_rows = -(-sum(partition_rows.values()) // shuffle_tasks(rows))
+    widths = [-(-count // task_rows) for count in partition_rows.values()]
+    width, end = (
+        F.map_from_arrays(F.lit(list(partition_rows)), F.lit(values))[F.col(partition_by)]
+        for values in (widths, list(accumulate(widths)))
+    )
+    largest = sizes.where((width > 1) & (F.col("count") > _HOT_SHARE * task_rows)).orderBy(F.desc("count"))
+    is_hot = is_listed(keys, [key for (key,) in largest.select(F.xxhash64(*keys)).take(MAX_LISTED)])
+
+    own_task, any_task = (end - 1 - F.pmod(F.hash(*columns), width) for columns in (on, [spread_by]))
+    rows = rows.drop(*(name for name in dimension.columns if name not in on))
+    dealt = rows.withColumn(_TASK, F.when(is_hot, any_task).otherwise(own_task))
+    tasks = F.when(is_hot, F.sequence(end - width, end - 1)).otherwise(F.array(own_task))
+    needed = sizes.select(*on, F.explode(tasks).alias(_TASK)).join(dimension.hint("merge"), list(on))
+    left, right = (side.repartitionById(sum(widths), _TASK) for side in (dealt, needed))
+    return _left_join(left, right.hint("merge"), [_TASK, *on]).drop(_TASK)
+
+
 def fits(dimension: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a dimension is within ``max_bytes``, by default the broadcast threshold, and fits in memory unpacked."""
     limit = _threshold(dimension) if max_bytes is None else max_bytes

@@ -11,10 +11,10 @@ from tillhouse.functions.fiscal import MONTH_KEY, fiscal_week, fiscal_year, last
 from tillhouse.functions.money import margin
 from tillhouse.functions.periods import Period
 from tillhouse.operators.like_for_like import with_like_for_like
-from tillhouse.operators.lookup import fits, lookup
+from tillhouse.operators.lookup import gathered_lookup
 from tillhouse.sources.schemas import conform
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.stored import StoredTable, gathered
+from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import HIERARCHY, PRODUCT, Warehouse
 
 FACT_SCHEMA = """
@@ -53,12 +53,8 @@ def product_attributes(wh: Warehouse) -> DataFrame:
     return wh.products.select(*PRODUCT, "productid", *HIERARCHY, "brand", "vendorgroup", *names)
 
 
-def enrich_sales(lines: DataFrame, products: DataFrame, wh: Warehouse, as_of: date, sized_by: DataFrame) -> DataFrame:
-    """Turn sales lines with their ``MONTH_KEY`` into as many rows of ``FACT_SCHEMA``.
-
-    The lines are read once, and shuffled once if the products are too many to broadcast. Hot products are then
-    looked for in ``sized_by``.
-    """
+def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date) -> DataFrame:
+    """Turn sales lines with their ``MONTH_KEY`` and :func:`product_attributes` into as many rows of ``FACT_SCHEMA``."""
     store = ["warehouseid", "storename", "warehousename", F.col("ltshortname").alias("storeshortname"), "storetype"]
     derived = {
         "finyear": fiscal_year("trans_day"),
@@ -71,8 +67,7 @@ def enrich_sales(lines: DataFrame, products: DataFrame, wh: Warehouse, as_of: da
         "sales_level": sales_level(),
     }
     rows = (
-        lookup(lines, products, PRODUCT, sized_by=sized_by, spread_by="recid")
-        .transform(wh.with_store, *store)
+        lines.transform(wh.with_store, *store)
         .transform(wh.with_rate)
         .transform(with_like_for_like, wh.table("dimlfl"), as_of)
         .withColumns(derived)
@@ -96,14 +91,14 @@ def build_transaction_fact(
     The new rows replace the table's earlier content: all of it, or only the days ``first_day..last_day`` if
     such a range is given. Copies of a sales line stay, so the fact has exactly the rows of its source.
 
-    The lines are shuffled once: by month where the products can be broadcast, and otherwise by product, after
-    which every task writes one file per month.
+    The lines are shuffled once, to tasks that each write one file of one month, however many products there are.
     """
     wh = Warehouse(spark, folder)
     table = StoredTable(spark, target or scratch_path(spark, "transaction_fact"), MONTH_KEY)
     rebuilt = on_days(first_day, last_day)
-    lines, products = wh.sales.where(rebuilt).withColumn(MONTH_KEY, month_key("trans_day")), product_attributes(wh)
-    rows = enrich_sales(gathered(lines, MONTH_KEY) if fits(products) else lines, products, wh, as_of, sized_by=lines)
+    lines = wh.sales.where(rebuilt).withColumn(MONTH_KEY, month_key("trans_day"))
+    lines = gathered_lookup(lines, product_attributes(wh), PRODUCT, partition_by=MONTH_KEY, spread_by="recid")
+    rows = enrich_sales(lines, wh, as_of)
     if table.exists and (first_day or last_day):
         first_month = Period.of(first_day).key if first_day else 0
         last_month = Period.of(last_day or date.max).key

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
 from tillhouse.functions.money import totals, usd, usd_totals
-from tillhouse.operators.lookup import fits, narrowed_to
+from tillhouse.operators.lookup import fits, lookup, narrowed_to
 from tillhouse.operators.merge import unseen_records
 from tillhouse.plans.transaction_fact import enrich_sales, product_attributes
 from tillhouse.sources.stored import StoredTable, gathered
@@ -34,7 +34,8 @@ def follow_transaction_fact(
         products = product_attributes(wh)
         if not fits(products):
             products = narrowed_to(products, batch, PRODUCT)
-        fact.append(gathered(enrich_sales(unseen_records(batch, fact), products, wh, as_of, batch), MONTH_KEY))
+        new_lines = lookup(unseen_records(batch, fact), products, PRODUCT, sized_by=batch, spread_by="recid")
+        fact.append(gathered(enrich_sales(new_lines, wh, as_of), MONTH_KEY))
         fact.fold()
 
     lines = with_company_and_day(landing.read(spark, "factsales")).withColumn(MONTH_KEY, month_key("trans_day"))
