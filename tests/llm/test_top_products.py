@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, rows_of, settings
 from tillhouse.definitions import sql_definition
 from tillhouse.llm.queries import top_inner_products
 from tillhouse.llm.top_products import quantized, top_products
@@ -41,6 +41,15 @@ def test_pruning_loses_nothing(spark, kind):
     assert rows_of(found) == list(by_all_pairs(rows, rows[::10], 3))
 
 
+def test_grown_cells_that_arrive_in_small_batches_with_queries_of_fewer_components(spark):
+    rows = list(enumerate(made_up_vectors("tight clusters").tolist()))
+    queries = [(vec_id, vector[:5]) for vec_id, vector in rows[::10]]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        sides = table(spark, SCHEMA, rows), table(spark, SCHEMA, queries)
+        found = rows_of(top_products(*sides, 3, bucket_rows=16, slice_rows=2, block_rows=1))
+    assert found == list(by_all_pairs(rows, queries, 3))
+
+
 def test_odd_rows(spark, never_broadcast):
     usable = [(1, [3, 4]), (2, [-3, -4]), (3, [0, 0]), (4, []), (5, [1]), (6, [1, 1, 7]), (7, [-1, -1])]
     usable += [(10, [2**40]), (11, [-(2**63)]), (12, [-(2**50), 2**63 - 1])]

@@ -6,11 +6,14 @@ and all shorter ones are skipped. Otherwise the query prunes by length or by coo
 and the products of what is left are computed exactly.
 
 Consecutive buckets form slices, and a task takes one slice and one block of queries. The slice of the longest vectors
-goes first; the floors that it yields decide which other slices a block is sent to at all.
+goes first; the floors that it yields decide which other slices a block is sent to at all. A task holds its block and
+one bucket at a time, so the other slices can grow with the input, and each row is copied to fewer tasks.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import owners, ranges, runs
 from tillhouse.llm.rows import map_groups, one_per_id, sums_before
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.hot_keys import shuffle_tasks
 from tillhouse.sources.scratch import checkpoint
 
 _LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
@@ -36,6 +40,10 @@ _PAIR_COST = 8
 
 _QUERIES_AT_ONCE = 1024
 
+# Blocks and slices grow until there are this many pairs of them to a task, but a block only to this many components.
+_CELLS_PER_TASK = 4
+_BLOCK_COMPONENTS = 1 << 23
+
 
 def quantized(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of every component; null if any is null, not finite or beyond a 64-bit integer."""
@@ -57,6 +65,7 @@ def top_products(
 
     Both inputs have ``vec_id`` and a ``vector`` of whole numbers, as :func:`quantized` makes it. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``. With ``skip_own_id``, a query never finds the vector of its own id.
+    ``slice_rows`` and ``block_rows`` are the least sizes of slices and blocks. No size changes the result.
 
     Rows with a null id, vector or component take no part. A product beyond a 64-bit integer counts as the nearest
     one. Of rows that share an id the greatest vector counts. Missing trailing components are 0. Other columns are
@@ -64,19 +73,24 @@ def top_products(
     """
     if min(k, bucket_rows, slice_rows, block_rows) < 1:
         raise ValueError("k and the numbers of rows must be positive")
-    ranked = sums_before(checkpoint(_usable(vectors)), [F.desc("length"), "vec_id"], place=F.lit(1))
-    vectors = checkpoint(ranked.withColumn("slice", F.floor(F.col("place") / slice_rows)).drop("place"))
-    queries = checkpoint(_usable(queries))
-    blocks = max(-(-queries.count() // block_rows), 1)
+    vectors, queries = checkpoint(_usable(vectors)), checkpoint(_usable(queries))
+    n_queries, width = queries.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    # For a given number of cells, square ones need the fewest copies.
+    side = math.isqrt(n_queries * vectors.count() // (_CELLS_PER_TASK * shuffle_tasks(vectors)))
+    blocks = max(-(-n_queries // max(block_rows, min(side, _BLOCK_COMPONENTS // width))), 1)
+    ranked = sums_before(vectors, [F.desc("length"), "vec_id"], place=F.lit(1))
+    in_slice = F.floor((F.col("place") - slice_rows) / max(slice_rows, side)) + 1
+    vectors = checkpoint(ranked.withColumn("slice", in_slice).drop("place"))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     queries = queries.withColumns({"block": block, "floor": F.lit(_LOWEST_SCORE)})
 
     def search_cell(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search(pa.concat_batches(list(batches)), k, bucket_rows, skip_own_id)
+        return _search(batches, width, k, bucket_rows, skip_own_id)
 
     def search(asking: DataFrame, candidates: DataFrame, cell: str) -> DataFrame:
         schema = "query_id long, vec_id long, score long"
-        return map_groups(stack(asking, candidates), cell, search_cell, schema, [F.desc("length")])
+        order = [F.col("floor").isNull(), F.desc("length")]
+        return map_groups(stack(asking, candidates), cell, search_cell, schema, order)
 
     def best(found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -117,13 +131,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 class _Vectors:
-    """Some rows of a task as a matrix."""
+    """Some rows of a task as a matrix, without the components beyond ``width``, which no query has."""
 
     def __init__(self, rows: pa.RecordBatch, width: int):
         self.ids, self.lengths = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
         sizes = pc.list_value_length(rows["vector"]).to_numpy()
-        self.values = np.zeros((len(rows), width), np.int64)
-        self.values[owners(sizes), ranges(0, sizes)] = rows["vector"].flatten().to_numpy()
+        values = np.zeros((len(rows), sizes.max(initial=width)), np.int64)
+        values[owners(sizes), ranges(0, sizes)] = rows["vector"].flatten().to_numpy()
+        self.values = values[:, :width]
 
     @cached_property
     def angles(self) -> np.ndarray:
@@ -183,10 +198,12 @@ class _Queries(_Vectors):
         some = np.repeat(some, counts[some, narrowest])
         feasible = (np.abs(bucket.angles[rows[:, None], axes[some]] - angles[some]) <= reach[some]).all(axis=1)
         asking, rows = active[some[feasible]], rows[feasible]
-        self._keep(asking, bucket.ids[rows], self._products(np.vecdot, asking, bucket, rows))
+        self._keep(asking, bucket.ids[rows], self._products(np.vecdot, asking, bucket, rows).astype(np.int64))
 
         asking = active[~by_coordinate]
         scores = self._products(np.inner, asking, bucket, np.arange(long_enough[~by_coordinate].max(initial=0)))
+        gains = (scores >= self.floors[asking, None]).any(axis=1)
+        asking, scores = asking[gains], scores[gains].astype(np.int64)
         floors = self.floors[asking]
         if scores.shape[1] > self.k:
             floors = np.maximum(floors, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
@@ -198,7 +215,7 @@ class _Queries(_Vectors):
         bound = self.lengths[asking].max(initial=0) * bucket.lengths[0]
         kind = np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
         products = multiply(self.values[asking].astype(kind), bucket.values[rows].astype(kind))
-        return products.clip(_LOWEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+        return products.clip(_LOWEST_SCORE, _HIGHEST_SCORE).astype(np.int64) if kind is object else products
 
     def _keep(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         wanted = (scores >= self.floors[asking]) & ((ids != self.ids[asking]) | (not self.skip_own_id))
@@ -213,16 +230,32 @@ class _Queries(_Vectors):
         self.best = [column[order[ranks <= self.k]] for column in (asking, ids, scores)]
 
 
-def _search(cell: pa.RecordBatch, k: int, bucket_rows: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
-    """The best scores of a cell's queries, which are the rows with a floor, among its vectors."""
-    width = max(pc.max(pc.list_value_length(cell["vector"])).as_py(), 1)
-    queries, vectors = cell.filter(cell["floor"].is_valid()), cell.filter(cell["floor"].is_null())
-    groups = [
-        _Queries(queries.slice(start, _QUERIES_AT_ONCE), width, k, skip_own_id)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE)
-    ]
-    for start in range(0, len(vectors), bucket_rows):
-        bucket = _Vectors(vectors.slice(start, bucket_rows), width)
+def _rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of so many, and a last one with the rest."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(rest) >= rows:
+            yield rest[:rows]
+            rest = rest[rows:]
+    if rest:
+        yield rest
+
+
+def _search(
+    cell: Iterator[pa.RecordBatch], width: int, k: int, bucket_rows: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """The best scores of a cell's queries, which come first and have a floor, among the vectors that follow."""
+    queries, vectors = [], []
+    for batch in cell:
+        count = len(batch) - batch["floor"].null_count
+        queries.append(batch[:count])
+        if count < len(batch):
+            vectors = chain([batch[count:]], cell)
+            break
+    groups = [_Queries(rows, width, k, skip_own_id) for rows in _rebatched(queries, _QUERIES_AT_ONCE)]
+    for rows in _rebatched(vectors, bucket_rows):
+        bucket = _Vectors(rows, width)
         for group in groups:
             group.visit(bucket)
     for group in groups:
