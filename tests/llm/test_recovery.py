@@ -18,6 +18,8 @@ from tillhouse.llm.packets import PACKETS, Exchange
         queries.best_fit_shards,
         queries.low_discrepancy_mix,
         queries.dart_minhash_classes,
+        queries.noisy_or_toxicity,
+        queries.top_inner_products,
     ],
 )
 def test_results_survive(spark, sample_folder, never_broadcast, job):

@@ -23,7 +23,7 @@ def write_unigram_model(path: Path, scores: dict[str, float], *, byte_fallback:
     """A model of these pieces and log probabilities that leaves texts as they are."""
     pieces = [("<unk>", 0.0, _UNKNOWN), *((piece, score, _NORMAL) for piece, score in scores.items())]
     pieces += [(f"<0x{byte:02X}>", 0.0, _BYTE) for byte in range(256 * byte_fallback)]
-    listed = [_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in pieces]
+    listed = [_field(1, _field(1, text.encode()) + _field(2, score) + _field(3, kind)) for text, score, kind in pieces]
     unigram_trainer = _field(2, _field(3, 1) + _field(35, byte_fallback))
     normalizer = _field(3, _field(1, b"identity") + _field(3, adds_space) + _field(4, False))
     path.write_bytes(b"".join([*listed, unigram_trainer, normalizer]))
