@@ -90,6 +90,12 @@ def test_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id", "class_id") == [(2, "clash"), (5, "clash"), (7, "clash")]
 
 
+def test_a_chain_of_near_copies_is_dropped_when_its_ids_are_too_many_to_broadcast(spark, never_broadcast):
+    words = prose(0, 400).split()
+    chain = [(step, " ".join(words[8 * step :][:150])) for step in range(20)]
+    assert rows_of(drop_near_duplicates(documents(spark, [*chain, (20, prose(1, 100))])), "doc_id") == [(0,), (20,)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 

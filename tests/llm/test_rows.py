@@ -7,6 +7,7 @@ from tests.llm.corpus import documents, table
 from tests.support.results import by_key, plan_of, rows_of
 from tillhouse.llm.components import lowest_connected
 from tillhouse.llm.rows import one_per_id, repeat_documents, sums_before
+from tillhouse.sources.scratch import MAX_ESTIMATED_BYTES, estimated_bytes
 
 
 def test_one_row_per_id_is_the_greatest(spark):
@@ -42,3 +43,9 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (300, 300), (400, 401), (401, 400)]
     found = by_key(lowest_connected(table(spark, "node long, root long", links)), "node", "root")
     assert found == {**dict.fromkeys(range(1, 60), 0), **dict.fromkeys(range(101, 200), 100), 401: 400}
+
+
+def test_size_estimates_do_not_compound_along_a_chain(spark):
+    roots = lowest_connected(spark.range(1, 100).select(F.col("id").alias("node"), (F.col("id") - 1).alias("root")))
+    assert estimated_bytes(roots) <= MAX_ESTIMATED_BYTES
+    assert by_key(roots, "node", "root") == dict.fromkeys(range(1, 100), 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, estimated_bytes
 from tillhouse.sources.stored import gathered
 
 # Stores, rates, events and report runs do not grow with trade. They are broadcast up to this size.
@@ -55,7 +55,7 @@ def lookup(
     rows = rows.drop(*(name for name in dimension.columns if name not in on))
     if fits(dimension, max_bytes):
         return _left_join(rows, F.broadcast(dimension), on)
-    if _estimated_bytes(dimension) <= _threshold(dimension):
+    if estimated_bytes(dimension) <= _threshold(dimension):
         # Spark would broadcast it on the strength of that estimate.
         dimension = dimension.hint("merge")
     if sums:
@@ -105,7 +105,7 @@ def gathered_lookup(
 def fits(dimension: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a dimension is within ``max_bytes``, by default the broadcast threshold, and fits in memory unpacked."""
     limit = _threshold(dimension) if max_bytes is None else max_bytes
-    return _estimated_bytes(dimension) <= min(limit, MAX_BROADCAST_MEMORY / FILE_EXPANSION)
+    return estimated_bytes(dimension) <= min(limit, MAX_BROADCAST_MEMORY / FILE_EXPANSION)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -118,10 +118,6 @@ def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _left_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Unlike a join by column names, this leaves the rows' columns in their order."""
     theirs = {name: f"_dimension_{name}" for name in finest_first(on)}

@@ -1,5 +1,6 @@
 """Working space in the folder that the whole cluster shares, so that losing an executor loses no data."""
 
+import math
 import tempfile
 import uuid
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A checkpoint whose estimated size is beyond this counts as of unknown size instead.
+MAX_ESTIMATED_BYTES = 10**60
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -27,6 +31,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder for the steps that follow."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and keep them in the shared folder for the steps that follow.
+
+    Spark takes the size of a join for the product of its sides, and a checkpoint inherits that estimate. In a loop of
+    joins its digits would multiply with every turn until planning fails, so an absurd estimate is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    if estimated_bytes(kept) <= MAX_ESTIMATED_BYTES:
+        return kept
+    return DataFrame(spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema()), spark)
+
+
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size that Spark assumes for the rows when it plans a join."""
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes()
+    except ValueError:
+        # Python refuses to read a number with thousands of digits.
+        return math.inf
