@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.results import rows_of
+from tests.support.results import rows_of, settings
 from tillhouse.operators import running
+from tillhouse.operators.hot_keys import TASK_ROWS_SETTING
 from tillhouse.operators.running import per_key, running_sliced, running_whole
 
 ROWS = 9000
@@ -54,3 +55,11 @@ def test_all_keys_are_sliced_when_the_hot_ones_cannot_be_listed(rows, as_if_larg
 
     assert rows_of(per_key(rows, ["key"], calculation).drop("task")) == expected
     assert methods == [running_sliced]
+
+
+def test_tasks_stay_small_when_the_rows_outgrow_the_shuffle_partitions(spark, rows, as_if_large):
+    expected = rows_of(running_whole(["key"], rows, ["moment", "id"], F.sum, so_far=F.col("value")))
+    with settings(spark, {TASK_ROWS_SETTING: "300", "spark.sql.shuffle.partitions": "2"}):
+        result = per_key(rows, ["key"], running_sum)
+        assert max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 8
+        assert rows_of(result.drop("task")) == expected

@@ -1,6 +1,8 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 MIN_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_MIN_ROWS = 100_000
 
+# Steps that hold a task's rows in memory use more tasks than the session's rather than exceed about this many rows.
+TASK_ROWS_SETTING = "spark.tillhouse.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 MAX_LISTED = 1000
 
 # Sizes are estimated from about this many rows of the smallest key that matters, which is good to 3%.
@@ -20,20 +26,42 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: float) -> int | None:
+    """How many tasks keep each one's part of ``count`` rows bounded. None if one would, and Spark may choose."""
+    needed = math.ceil(count / int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, shuffle_tasks(rows)) if needed > 1 else None
+
+
+class KeySizes(NamedTuple):
+    """Estimated numbers of rows: in all, and of the largest keys by their hashes, in descending order."""
+
+    total: float
+    largest: dict[int, float]
+
+    def hot(self, tasks: int) -> list[int]:
+        """Hashes of the keys above the fair share of one of so many tasks, ``MAX_LISTED`` at most."""
+        return [key for key, size in self.largest.items() if size > self.total / tasks][:MAX_LISTED]
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone hold more than one task's fair share of the rows, null keys included.
 
     This scans the key columns once and lists the ``MAX_LISTED`` largest keys at most. The list only decides
     which of two exact plans a row takes, so neither its bound nor an error in a size can change a result.
     """
+    return key_sizes(rows, keys).hot(shuffle_tasks(rows))
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Estimate the sizes in one scan of the key columns. Keys that are never worth splitting are not listed."""
     min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     fraction = _ROWS_TO_SEE / max(min_rows, _ROWS_TO_SEE)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
     # Two rows have no key: the sum of all small keys, and the grand total, which sorts first.
     large_key = F.when(F.col("count") > min_rows * fraction, F.col("key"))
     largest = sizes.rollup(large_key).agg(F.sum("count").alias("size")).orderBy(F.desc("size")).take(MAX_LISTED + 2)
-    fair_share = largest[0]["size"] / shuffle_tasks(rows) if largest else 0
-    return [key for key, size in largest if key is not None and size > fair_share][:MAX_LISTED]
+    total = largest[0]["size"] if largest else 0
+    return KeySizes(total / fraction, {key: size / fraction for key, size in largest if key is not None})
 
 
 def is_listed(keys: Sequence[str], hashes: Sequence[int]) -> Column:

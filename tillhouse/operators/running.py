@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks
+from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, is_listed, key_sizes, shuffle_tasks, tasks_for
 from tillhouse.sources.scratch import checkpoint
 
 Aggregate = Callable[[Column | str], Column]
@@ -42,16 +42,26 @@ def per_key(
     """Apply a calculation that treats each key on its own and needs running aggregates.
 
     Key sizes are counted on ``rows``, or on ``sized_by`` if that has the same keys and is cheaper to compute.
+    A task holds its rows once for every sort and grouping of the calculation, so the number of tasks grows with them.
     """
-    whole, sliced = partial(running_whole, keys), partial(running_sliced, keys)
-    hot = hot_keys(rows if sized_by is None else sized_by, keys)
+    sizes = key_sizes(rows if sized_by is None else sized_by, keys)
+    hot = sizes.hot(tasks_for(rows, sizes.total) or shuffle_tasks(rows))
+
+    def whole(part: DataFrame, count: float) -> DataFrame:
+        tasks = tasks_for(part, count)
+        dealt = part.repartition(tasks, *keys) if tasks else part.repartition(*keys)
+        return calculation(dealt, partial(running_whole, keys))
+
+    def sliced(part: DataFrame, count: float) -> DataFrame:
+        return calculation(part, partial(running_sliced, keys, tasks=tasks_for(part, count)))
+
     if not hot:
-        return calculation(rows.repartition(*keys), whole)
+        return whole(rows, sizes.total)
     if len(hot) == MAX_LISTED:
         # More keys may be hot than could be listed, so none is trusted to fit one task.
-        return calculation(rows, sliced)
-    is_hot = is_listed(keys, hot)
-    return stack(calculation(rows.where(~is_hot).repartition(*keys), whole), calculation(rows.where(is_hot), sliced))
+        return sliced(rows, sizes.total)
+    is_hot, hot_count = is_listed(keys, hot), sum(sizes.largest[key] for key in hot)
+    return stack(whole(rows.where(~is_hot), sizes.total - hot_count), sliced(rows.where(is_hot), hot_count))
 
 
 def in_one_shuffle(rows: DataFrame, keys: Sequence[str], calculation: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -72,15 +82,16 @@ def running_whole(
 
 
 def running_sliced(
-    keys: Sequence[str], rows: DataFrame, order: Order, aggregate: Aggregate, **values: Column
+    keys: Sequence[str], rows: DataFrame, order: Order, aggregate: Aggregate, tasks: int | None = None, **values: Column
 ) -> DataFrame:
-    """:class:`Running` with each key spread over as many tasks as its size calls for.
+    """:class:`Running` with each key spread over its share of the ``tasks``, by default of the session's.
 
     Range partitioning cuts the ordered rows into slices of equal size, however they bunch in time. Each slice
     then starts with a carry row that holds the aggregate of the slices before it. Spark may choose other cuts
     each time it evaluates a range partitioning, so the slices are checkpointed before they are used twice.
     """
-    ranged = rows.withColumns(values).repartitionByRange(*keys, *order)
+    valued = rows.withColumns(values)
+    ranged = valued.repartitionByRange(tasks, *keys, *order) if tasks else valued.repartitionByRange(*keys, *order)
     slices = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
@@ -90,7 +101,7 @@ def running_sliced(
     )
     result = running_whole(
         [*keys, _SLICE],
-        stack(slices, carries).repartitionById(shuffle_tasks(rows), _SLICE),
+        stack(slices, carries).repartitionById(tasks or shuffle_tasks(rows), _SLICE),
         [F.asc_nulls_last(_IS_CARRY), *order],
         aggregate,
         **{name: F.col(name) for name in values},
