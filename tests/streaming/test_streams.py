@@ -1,10 +1,12 @@
 """Each stream gets its files one per micro-batch, in both orders, with copies, late rows and stops."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -157,6 +159,14 @@ def test_a_stop_while_folding_loses_nothing(stream, monkeypatch, commit):
     assert stream.deliver([]) == stream.case.expected
 
 
+@pytest.mark.parametrize("stream", ["transaction fact"], indirect=True)
+def test_whole_sales_lines_are_shuffled_once(stream, either_size, capsys):
+    with mock.patch.object(StoredTable, "append", autospec=True, side_effect=StoredTable.append) as append:
+        assert stream.deliver(stream.case.files) == stream.case.expected
+    append.call_args.args[1].explain("formatted")
+    assert len(re.findall(r"\) Exchange\s+Input.*ltclaimsref", capsys.readouterr().out)) == 1
+
+
 def many_keys(table, recids):
     """Rows that each make a row of the job's table; in the ledger it takes a return and a reception."""
     if table == "factsales":

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks
+from tillhouse.operators.hot_keys import MAX_LISTED, finest_first, hot_keys, is_listed, shuffle_tasks, tasks_for
 from tillhouse.sources.scratch import checkpoint, estimated_bytes
 from tillhouse.sources.stored import gathered
 
@@ -69,22 +69,30 @@ def lookup(
 
 
 def gathered_lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], *, partition_by: str, spread_by: str
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    *,
+    partition_by: str,
+    spread_by: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`lookup` before a partitioned write: one shuffle of the rows serves both, and every task writes one file.
 
     Each value of ``partition_by``, which is never null, gets tasks in proportion to its rows. Rows are dealt to those
     by key, or by ``spread_by`` if the key is hot. A dimension that is too large to broadcast goes just to the tasks
-    that need it, which one more scan of the key columns tells.
+    that need it, which one more scan of the key columns tells: those of ``rows``, or of ``sized_by`` if that has all
+    of their keys and is cheaper to compute. Tasks are of bounded size, so each can hash its part of the dimension.
     """
     if fits(dimension):
         return lookup(gathered(rows, partition_by), dimension, on)
     keys = [partition_by, *on]
-    sizes = checkpoint(rows.groupBy(*keys).count())
+    sizes = checkpoint((rows if sized_by is None else sized_by).groupBy(*keys).count())
     partition_rows = dict(sorted(sizes.groupBy(partition_by).sum("count").collect()))
     if not partition_rows:
         return lookup(rows, dimension, on)
-    task_rows = -(-sum(partition_rows.values()) // shuffle_tasks(rows))
+    total = sum(partition_rows.values())
+    task_rows = -(-total // (tasks_for(rows, total) or shuffle_tasks(rows)))
     widths = [-(-count // task_rows) for count in partition_rows.values()]
     width, end = (
         F.map_from_arrays(F.lit(list(partition_rows)), F.lit(values))[F.col(partition_by)]
@@ -97,9 +105,9 @@ def gathered_lookup(
     rows = rows.drop(*(name for name in dimension.columns if name not in on))
     dealt = rows.withColumn(_TASK, F.when(is_hot, any_task).otherwise(own_task))
     tasks = F.when(is_hot, F.sequence(end - width, end - 1)).otherwise(F.array(own_task))
-    needed = sizes.select(*on, F.explode(tasks).alias(_TASK)).join(dimension.hint("merge"), list(on))
+    needed = sizes.select(*on, F.explode(tasks).alias(_TASK)).join(dimension.hint("merge"), finest_first(on))
     left, right = (side.repartitionById(sum(widths), _TASK) for side in (dealt, needed))
-    return _left_join(left, right.hint("merge"), [_TASK, *on]).drop(_TASK)
+    return _left_join(left, right.hint("shuffle_hash"), [_TASK, *on]).drop(_TASK)
 
 
 def fits(dimension: DataFrame, max_bytes: int | None = None) -> bool:

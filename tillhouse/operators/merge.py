@@ -6,35 +6,71 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import latest
+from tillhouse.operators.grouping import latest, repeated_keys
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.stored import StoredTable
 
 # A delivery is small if it has no more records than this; their ids take about 32 MB in memory.
 MAX_BROADCAST_IDS = 1_000_000
 
+_KNOWN_ID = "_known_id"
+
 
 def partitions_of(rows: DataFrame, table: StoredTable) -> set[int]:
     """The table's partitions into which the rows fall."""
     return {value for (value,) in rows.select(table.partition_by).distinct().collect()}
 
 
-def unseen_records(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Each ``recid`` of the rows once, unless the table already holds it. The rows are read once.
+def unseen_records(rows: DataFrame, table: StoredTable, ids: DataFrame | None = None) -> DataFrame:
+    """Each ``recid`` of the rows once, unless the table already holds it.
 
     Should rows of one ``recid`` differ, the greatest by its columns from left to right counts.
 
-    Copies of a record fall into the same partition however late they come, so only the stored ids of the rows'
-    own partitions are read, and of those only the files whose range of ids overlaps that of the rows. The ids
-    of a small delivery are broadcast to them, which spares the stored ids a shuffle.
+    The rows are read once and shuffled. Wide rows are spared that shuffle by ``ids``, a cheap table with the ``recid``
+    and partition of every row: only records that come more than once are then shuffled, after a second scan, as long
+    as the repeated and stored ids among them are few enough to broadcast.
     """
-    records = latest(rows, ["recid"], rows.columns).select(*rows.columns)
+    if ids is not None:
+        known = checkpoint(_known_ids(ids, table))
+        counts = dict(known.groupBy("is_stored").count().collect())
+        if sum(counts.values()) <= MAX_BROADCAST_IDS:
+            is_known = F.col("recid").eqNullSafe(F.col(_KNOWN_ID))
+            single = rows.join(F.broadcast(known), is_known, "left_anti")
+            repeated = rows.join(F.broadcast(known.where(~F.col("is_stored"))), is_known, "left_semi")
+            return single.union(_greatest_rows(repeated)) if False in counts else single
+    records = _greatest_rows(rows)
     if not table.exists:
         return records
     records = checkpoint(records)
-    spans = records.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*")).collect()
+    stored, is_small = _stored_ids(records, table)
+    return records.join(F.broadcast(stored) if is_small else stored, "recid", "left_anti")
+
+
+def _greatest_rows(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["recid"], rows.columns).select(*rows.columns)
+
+
+def _stored_ids(rows: DataFrame, table: StoredTable) -> tuple[DataFrame, bool]:
+    """The table's ids that the rows may repeat, and whether they are few enough to broadcast.
+
+    Copies of a record fall into the same partition however late they come, so only the stored ids of the rows'
+    own partitions are read, and of those only the files whose range of ids overlaps that of the rows. The ids
+    of a small delivery are broadcast to them, which spares the stored ids a shuffle.
+    """
+    spans = rows.groupBy(table.partition_by).agg(F.min("recid"), F.max("recid"), F.count("*")).collect()
     in_spans = reduce(or_, (F.col("recid").between(lowest, highest) for _, lowest, highest, _ in spans), F.lit(False))
     stored = table.read({partition for partition, *_ in spans}).select("recid").where(in_spans)
-    if sum(count for *_, count in spans) <= MAX_BROADCAST_IDS:
-        stored = F.broadcast(stored.join(F.broadcast(records.select("recid")), "recid", "left_semi").distinct())
-    return records.join(stored, "recid", "left_anti")
+    if sum(count for *_, count in spans) > MAX_BROADCAST_IDS:
+        return stored, False
+    return stored.join(F.broadcast(rows.select("recid")), "recid", "left_semi").distinct(), True
+
+
+def _known_ids(ids: DataFrame, table: StoredTable) -> DataFrame:
+    """The delivered ids that come more than once or that the table holds, which ``is_stored`` tells apart."""
+    seen = ids.select("recid", F.lit(False).alias("is_stored"))
+    if table.exists:
+        stored, _ = _stored_ids(ids, table)
+        seen = seen.union(stored.withColumn("is_stored", F.lit(True)))
+    flags = F.max("is_stored").alias("is_stored"), (~F.min("is_stored")).alias("is_delivered")
+    known = repeated_keys(seen, ["recid"], *flags).where("is_delivered")
+    return known.select(F.col("recid").alias(_KNOWN_ID), "is_stored")

@@ -70,6 +70,8 @@ def enrich_sales(lines: DataFrame, wh: Warehouse, as_of: date) -> DataFrame:
         lines.transform(wh.with_store, *store)
         .transform(wh.with_rate)
         .transform(with_like_for_like, wh.table("dimlfl"), as_of)
+        # A write by month needs this order, which is cheaper to make before the rows widen.
+        .sortWithinPartitions(MONTH_KEY)
         .withColumns(derived)
         .withColumns({name: F.col(local) * F.col("rate") for name, local in _IN_USD.items()})
     )

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.codes import REPORTING_DAY
 from tillhouse.functions.fiscal import MONTH_KEY, month_key
 from tillhouse.functions.money import totals, usd, usd_totals
-from tillhouse.operators.lookup import fits, lookup, narrowed_to
+from tillhouse.operators.lookup import fits, gathered_lookup, narrowed_to
 from tillhouse.operators.merge import unseen_records
 from tillhouse.plans.transaction_fact import enrich_sales, product_attributes
-from tillhouse.sources.stored import StoredTable, gathered
+from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import PRODUCT, Warehouse, with_company_and_day
 from tillhouse.streaming.files import Landing
 from tillhouse.streaming.journal import JournalledTable
@@ -26,16 +27,22 @@ _STORE_DAY = ["trans_day", "company", "locationkey"]
 def follow_transaction_fact(
     spark: SparkSession, landing: Landing, *, folder: str, target: str, as_of: date = REPORTING_DAY
 ) -> StreamingQuery:
-    """Enrich arriving sales lines from the dimensions in ``folder``, and append each record to the fact once."""
+    """Enrich arriving sales lines from the dimensions in ``folder``, and append each record to the fact once.
+
+    Copies are found by their ids alone, so the lines are shuffled once, to the tasks that enrich and write them.
+    """
     fact = StoredTable(spark, target, MONTH_KEY)
 
     def append(batch: DataFrame) -> None:
         wh = Warehouse(spark, folder)
+        # Every scan of a micro-batch reads all of its columns, however few are selected.
+        keys = checkpoint(batch.select("recid", MONTH_KEY, *PRODUCT))
         products = product_attributes(wh)
         if not fits(products):
-            products = narrowed_to(products, batch, PRODUCT)
-        new_lines = lookup(unseen_records(batch, fact), products, PRODUCT, sized_by=batch, spread_by="recid")
-        fact.append(gathered(enrich_sales(new_lines, wh, as_of), MONTH_KEY))
+            products = narrowed_to(products, keys, PRODUCT)
+        unseen = unseen_records(batch, fact, keys)
+        new_lines = gathered_lookup(unseen, products, PRODUCT, partition_by=MONTH_KEY, spread_by="recid", sized_by=keys)
+        fact.append(enrich_sales(new_lines, wh, as_of))
         fact.fold()
 
     lines = with_company_and_day(landing.read(spark, "factsales")).withColumn(MONTH_KEY, month_key("trans_day"))
